@@ -304,3 +304,425 @@ FILTER_BATCH = """
 SELECT *, CASE WHEN task_submission_count > 1 THEN 'batch' ELSE 'non_batch' END AS segment
 FROM task_base WHERE task_submission_count >= 1
 """
+
+
+#: Columns of the source tables; floating ones also count NaN as missing.
+_PROFILED_COLUMNS = {
+    "task_base": ["id", "user_id", "item_id", "insert_time", "task_submission_count", "task_acquire_count",
+                  "estimated_task_time", "reviewed_by_rater_in_feedback_portal"],
+    "task_event_raw": ["id", "ix0", "type", "timestamp", "description", "additional_description"],
+    "worker_base": ["id", "type", "ix0", "hire_timestamp", "fire_timestamp", "exam_batch_id", "fire_reason"],
+    "dim_dates": ["date", "year", "quarter", "month", "week", "day_of_week", "day_of_month", "day_name",
+                  "is_weekend", "billing_month", "is_ytd", "is_qtd", "year_month", "age_days"],
+}
+_FLOATING = {("task_base", "estimated_task_time")}
+
+NULL_COUNTS = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, '{c}' AS column_name,
+       count(*) FILTER (WHERE "{c}" IS NULL{f' OR isnan("{c}")' if (t, c) in _FLOATING else ''}) AS null_count,
+       count(*) FILTER (WHERE NOT ("{c}" IS NULL{f' OR isnan("{c}")' if (t, c) in _FLOATING else ''})) AS non_null_count
+FROM {t}"""
+    for t, cols in _PROFILED_COLUMNS.items()
+    for c in cols
+)
+
+SOURCE_MANIFEST = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, true AS present, count(*) AS row_count,
+       CAST((SELECT count(*) FROM information_schema.columns WHERE table_name = '{t}') AS INTEGER) AS column_count
+FROM {t}"""
+    for t in _PROFILED_COLUMNS
+)
+
+MONITOR_SCHEMA_DRIFT = """
+WITH expected(table_name, column_name, expected_type) AS (VALUES
+  ('task_base', 'id', 'bigint'), ('task_base', 'user_id', 'bigint'), ('task_base', 'item_id', 'bigint'),
+  ('task_base', 'insert_time', 'timestamp_ntz'), ('task_base', 'task_submission_count', 'int'),
+  ('task_base', 'task_acquire_count', 'int'), ('task_base', 'estimated_task_time', 'double'),
+  ('task_base', 'reviewed_by_rater_in_feedback_portal', 'boolean'),
+  ('task_event_raw', 'id', 'bigint'), ('task_event_raw', 'ix0', 'int'), ('task_event_raw', 'type', 'string'),
+  ('task_event_raw', 'timestamp', 'string'), ('task_event_raw', 'description', 'string'),
+  ('task_event_raw', 'additional_description', 'string'),
+  ('worker_base', 'id', 'bigint'), ('worker_base', 'type', 'string'), ('worker_base', 'ix0', 'int'),
+  ('worker_base', 'hire_timestamp', 'timestamp_ntz'), ('worker_base', 'fire_timestamp', 'timestamp_ntz'),
+  ('worker_base', 'exam_batch_id', 'bigint'), ('worker_base', 'fire_reason', 'string'),
+  ('dim_dates', 'date', 'date'), ('dim_dates', 'year', 'int'), ('dim_dates', 'quarter', 'int'),
+  ('dim_dates', 'month', 'int'), ('dim_dates', 'week', 'int'), ('dim_dates', 'day_of_week', 'int'),
+  ('dim_dates', 'year_month', 'string'), ('dim_dates', 'billing_month', 'string'),
+  ('dim_dates', 'is_ytd', 'boolean'), ('dim_dates', 'is_qtd', 'boolean'), ('dim_dates', 'age_days', 'int')
+),
+actual AS (
+  SELECT table_name, column_name,
+         CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' WHEN 'DOUBLE' THEN 'double'
+                        WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'DATE' THEN 'date'
+                        WHEN 'TIMESTAMP' THEN 'timestamp_ntz' WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp'
+                        ELSE lower(data_type) END AS actual_type
+  FROM information_schema.columns
+  WHERE table_name IN ('task_base', 'task_event_raw', 'worker_base', 'dim_dates')
+)
+SELECT coalesce(e.table_name, a.table_name) AS table_name, coalesce(e.column_name, a.column_name) AS column_name,
+       CASE WHEN e.expected_type IS NULL THEN 'added' WHEN a.actual_type IS NULL THEN 'missing' ELSE 'retyped' END
+         AS change,
+       e.expected_type, a.actual_type
+FROM expected e FULL JOIN actual a ON e.table_name = a.table_name AND e.column_name = a.column_name
+WHERE e.expected_type IS NULL OR a.actual_type IS NULL OR e.expected_type <> a.actual_type
+"""
+
+DISTINCT_COUNTS = """
+SELECT 'task_base' AS table_name, 'id' AS column_name, count(DISTINCT id) AS distinct_count, count(*) AS row_count FROM task_base
+UNION ALL SELECT 'task_base', 'user_id', count(DISTINCT user_id), count(*) FROM task_base
+UNION ALL SELECT 'task_base', 'item_id', count(DISTINCT item_id), count(*) FROM task_base
+UNION ALL SELECT 'task_event_raw', 'id', count(DISTINCT id), count(*) FROM task_event_raw
+UNION ALL SELECT 'worker_base', 'id', count(DISTINCT id), count(*) FROM worker_base
+UNION ALL SELECT 'dim_dates', 'date', count(DISTINCT date), count(*) FROM dim_dates
+"""
+
+VALUE_COUNTS = """
+SELECT type AS value, count(*) AS count FROM task_event_raw WHERE type IS NOT NULL GROUP BY type
+ORDER BY count DESC
+"""
+
+VALUE_COUNTS_WITH_NULLS = """
+SELECT fire_reason AS value, count(*) AS count FROM worker_base GROUP BY fire_reason ORDER BY count DESC
+"""
+
+FANOUT_SUMMARY = """
+WITH t AS (SELECT user_id, count(DISTINCT id) AS n FROM task_base WHERE user_id IS NOT NULL GROUP BY user_id),
+     w AS (SELECT id, count(DISTINCT ix0) AS n FROM worker_base WHERE id IS NOT NULL GROUP BY id)
+SELECT 'tasks_per_worker' AS measure, count(*) AS keys, min(n) AS min_value,
+       quantile_cont(n, 0.5)::DOUBLE AS median_value, max(n) AS max_value FROM t
+UNION ALL
+SELECT 'cycles_per_worker', count(*), min(n), quantile_cont(n, 0.5)::DOUBLE, max(n) FROM w
+"""
+
+FANOUT_HISTOGRAM = """
+WITH w AS (SELECT id, count(DISTINCT ix0) AS n FROM worker_base WHERE id IS NOT NULL GROUP BY id)
+SELECT n AS cycles, count(*) AS workers FROM w GROUP BY n ORDER BY n
+"""
+
+GROUP_SIZES = """
+SELECT id, count(*) AS events FROM task_event_raw WHERE id IS NOT NULL GROUP BY id
+"""
+
+DESCRIBE_NUMERIC = """
+WITH x AS (SELECT CASE WHEN NOT isnan(estimated_task_time) THEN estimated_task_time END AS v
+           FROM task_base WHERE task_submission_count = 1)
+SELECT count(v) AS count, avg(v)::DOUBLE AS mean, stddev_samp(v)::DOUBLE AS std, min(v)::DOUBLE AS min,
+       quantile_cont(v, 0.25)::DOUBLE AS p25, quantile_cont(v, 0.5)::DOUBLE AS p50,
+       quantile_cont(v, 0.75)::DOUBLE AS p75, max(v)::DOUBLE AS max
+FROM x
+"""
+
+COLUMN_RANGE = """
+SELECT 'task_base' AS table_name, 'insert_time' AS column_name,
+       strftime(min(insert_time), '%Y-%m-%d %H:%M:%S') AS min_value, strftime(max(insert_time), '%Y-%m-%d %H:%M:%S') AS max_value
+FROM task_base
+UNION ALL SELECT 'worker_base', 'hire_timestamp', strftime(min(hire_timestamp), '%Y-%m-%d %H:%M:%S'),
+       strftime(max(hire_timestamp), '%Y-%m-%d %H:%M:%S') FROM worker_base
+UNION ALL SELECT 'worker_base', 'fire_timestamp', strftime(min(fire_timestamp), '%Y-%m-%d %H:%M:%S'),
+       strftime(max(fire_timestamp), '%Y-%m-%d %H:%M:%S') FROM worker_base
+UNION ALL SELECT 'dim_dates', 'date', strftime(min(date), '%Y-%m-%d'), strftime(max(date), '%Y-%m-%d') FROM dim_dates
+"""
+
+BATCH_SHARE = """
+SELECT count(*) FILTER (WHERE task_submission_count > 1) AS batch_tasks, count(*) AS total_tasks,
+       round(100.0 * count(*) FILTER (WHERE task_submission_count > 1) / NULLIF(count(*), 0), 1)::DOUBLE AS batch_pct
+FROM task_base
+"""
+
+REHIRE_SHARE = """
+WITH w AS (SELECT id, count(DISTINCT ix0) AS n FROM worker_base WHERE id IS NOT NULL GROUP BY id)
+SELECT count(*) AS workers, count(*) FILTER (WHERE n > 1) AS rehired_workers,
+       round(100.0 * count(*) FILTER (WHERE n > 1) / NULLIF(count(*), 0), 1)::DOUBLE AS rehired_pct
+FROM w
+"""
+
+ACTIVE_SHARE = """
+WITH ranked AS (
+  SELECT id, fire_reason,
+         row_number() OVER (PARTITION BY id ORDER BY ix0 DESC NULLS LAST, hire_timestamp DESC NULLS LAST,
+                            fire_reason DESC NULLS LAST) AS rn
+  FROM worker_base WHERE id IS NOT NULL
+)
+SELECT count(*) AS workers, count(*) FILTER (WHERE fire_reason IS NULL) AS active_workers,
+       round(100.0 * count(*) FILTER (WHERE fire_reason IS NULL) / NULLIF(count(*), 0), 1)::DOUBLE AS active_pct
+FROM ranked WHERE rn = 1
+"""
+
+SUBMITTED_COVERAGE = """
+WITH s AS (SELECT count(DISTINCT id) AS submitted_ids FROM task_event_raw WHERE type = 'SUBMITTED'),
+     t AS (SELECT count(DISTINCT id) AS task_ids FROM task_base)
+SELECT submitted_ids, task_ids, round(100.0 * submitted_ids / NULLIF(task_ids, 0), 1)::DOUBLE AS coverage_pct FROM s, t
+"""
+
+ORDERED_HISTOGRAM = """
+SELECT task_submission_count AS value, count(*) AS count FROM task_base
+WHERE task_submission_count IS NOT NULL GROUP BY 1 ORDER BY 1
+"""
+
+SORTED_DISTINCT = """
+SELECT DISTINCT id FROM task_event_raw WHERE id IS NOT NULL ORDER BY id
+"""
+
+SAMPLE_VALUES = """
+SELECT CAST(row_number() OVER (ORDER BY insert_time ASC NULLS LAST, id ASC NULLS LAST) AS INTEGER) AS rank,
+       id, insert_time
+FROM task_base ORDER BY insert_time ASC NULLS LAST, id ASC NULLS LAST LIMIT 5
+"""
+
+SAMPLE_DISTINCT = """
+WITH f AS (
+  SELECT estimated_task_time AS value, min(insert_time) AS first_seen FROM task_base
+  WHERE task_submission_count > 1 AND estimated_task_time IS NOT NULL AND NOT isnan(estimated_task_time)
+  GROUP BY 1
+)
+SELECT CAST(row_number() OVER (ORDER BY first_seen ASC NULLS LAST, value ASC) AS INTEGER) AS rank, value, first_seen
+FROM f ORDER BY first_seen ASC NULLS LAST, value ASC LIMIT 5
+"""
+
+TASK_EVENT_OVERLAP = """
+WITH t AS (SELECT DISTINCT id FROM task_base WHERE id IS NOT NULL),
+     e AS (SELECT DISTINCT id FROM task_event_raw WHERE id IS NOT NULL)
+SELECT (SELECT count(*) FROM t) AS task_ids, (SELECT count(*) FROM e) AS event_ids,
+       (SELECT count(*) FROM t WHERE id NOT IN (SELECT id FROM e)) AS tasks_without_events,
+       (SELECT count(*) FROM e WHERE id NOT IN (SELECT id FROM t)) AS events_without_task
+"""
+
+TASK_WORKER_OVERLAP = """
+WITH t AS (SELECT DISTINCT user_id AS id FROM task_base WHERE user_id IS NOT NULL),
+     w AS (SELECT DISTINCT id FROM worker_base WHERE id IS NOT NULL)
+SELECT (SELECT count(*) FROM t) AS task_worker_ids, (SELECT count(*) FROM w) AS worker_ids,
+       (SELECT count(*) FROM t WHERE id NOT IN (SELECT id FROM w)) AS only_in_tasks,
+       (SELECT count(*) FROM w WHERE id NOT IN (SELECT id FROM t)) AS only_in_workers
+"""
+
+CHECK_FIRST_EVENT = """
+SELECT count(*) AS first_rows,
+       count(*) FILTER (WHERE type IS NULL OR type <> 'ACQUIRED') AS other_rows,
+       count(*) FILTER (WHERE type IS NULL OR type <> 'ACQUIRED') = 0 AS passed
+FROM task_event_raw WHERE ix0 = 0
+"""
+
+CHECK_ID_TRUNCATION = """
+SELECT count(DISTINCT id) AS distinct_ids, count(*) AS row_count,
+       count(DISTINCT id) * 10 < count(*) AS warning
+FROM task_event_raw
+"""
+
+CHECK_NULL_ALIGNMENT = """
+SELECT count(*) FILTER (WHERE fire_timestamp IS NULL AND fire_reason IS NULL) AS both_null,
+       count(*) FILTER (WHERE fire_timestamp IS NOT NULL AND fire_reason IS NOT NULL) AS both_present,
+       count(*) FILTER (WHERE (fire_timestamp IS NULL) <> (fire_reason IS NULL)) AS mismatched
+FROM worker_base
+"""
+
+CHECK_UNIQUE = """
+SELECT id AS task_id, count(*) AS rows FROM task_base WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
+"""
+
+CHECK_NOT_NULL = """
+SELECT 'task_id' AS null_column, id AS task_id, user_id AS worker_id, item_id, insert_time FROM task_base WHERE id IS NULL
+UNION ALL
+SELECT 'worker_id', id, user_id, item_id, insert_time FROM task_base WHERE user_id IS NULL
+"""
+
+CHECK_RELATIONSHIP = DIM_CTES + """
+SELECT id AS task_id, user_id AS worker_id, insert_time FROM task_base
+WHERE user_id IS NOT NULL AND user_id NOT IN (SELECT worker_id FROM dim_workers)
+"""
+
+CHECK_ACCEPTED_VALUES = DIM_CTES + """
+SELECT 'worker_status' AS check_name, worker_status AS value, count(*) AS rows FROM dim_workers
+WHERE worker_status IS NOT NULL AND worker_status NOT IN ('active', 'inactive') GROUP BY worker_status
+UNION ALL
+SELECT 'event_type', type, count(*) FROM task_event_raw
+WHERE type IS NOT NULL AND type NOT IN ('ACQUIRED', 'SUBMITTED', 'PROJECT_REGISTRATION', 'RESULTS_RELEASED')
+GROUP BY type
+"""
+
+CHECK_HIRE_BEFORE_FIRE = """
+SELECT id AS worker_id, ix0 AS employment_cycle, hire_timestamp, fire_timestamp, fire_reason FROM worker_base
+WHERE fire_reason IS NOT NULL AND fire_timestamp IS NOT NULL AND hire_timestamp >= fire_timestamp
+"""
+
+CHECK_NO_ORPHAN_EVENTS = """
+SELECT id AS task_id, ix0 AS event_sequence, type AS event_type, "timestamp" AS event_timestamp
+FROM task_event_raw e
+WHERE id IS NULL OR NOT EXISTS (SELECT 1 FROM task_base t WHERE t.id = e.id)
+"""
+
+CHECK_NO_NEGATIVE_DURATIONS = FACT_CTES + """
+SELECT task_id, acquired_at, submitted_at, time_to_submit_minutes FROM fct_tasks WHERE time_to_submit_minutes < 0
+"""
+
+CHECK_GRAIN = """
+SELECT 'task_base' AS table_name, 'id' AS key_columns, count(DISTINCT id) AS distinct_keys, count(*) AS row_count,
+       count(DISTINCT id) = count(*) AS passed FROM task_base
+UNION ALL
+SELECT 'task_event_raw', 'id, ix0, type',
+       count(DISTINCT (id, ix0, type)) FILTER (WHERE id IS NOT NULL AND ix0 IS NOT NULL AND type IS NOT NULL),
+       count(*),
+       count(DISTINCT (id, ix0, type)) FILTER (WHERE id IS NOT NULL AND ix0 IS NOT NULL AND type IS NOT NULL) = count(*)
+FROM task_event_raw
+UNION ALL
+SELECT 'worker_base', 'id, ix0',
+       count(DISTINCT (id, ix0)) FILTER (WHERE id IS NOT NULL AND ix0 IS NOT NULL), count(*),
+       count(DISTINCT (id, ix0)) FILTER (WHERE id IS NOT NULL AND ix0 IS NOT NULL) = count(*)
+FROM worker_base
+UNION ALL
+SELECT 'dim_dates', 'date', count(DISTINCT date), count(*), count(DISTINCT date) = count(*) FROM dim_dates
+"""
+
+CHECK_TIMESTAMP_FORMAT = f"""
+WITH c AS (
+  SELECT CASE WHEN "timestamp" IS NULL THEN 'null'
+              WHEN {is_datetime('"timestamp"')} THEN 'datetime'
+              WHEN {is_time_only('"timestamp"')} THEN 'time_only'
+              ELSE 'invalid' END AS format
+  FROM task_event_raw
+),
+f AS (SELECT * FROM (VALUES ('datetime'), ('time_only'), ('invalid'), ('null')) v(format))
+SELECT f.format, count(c.format) AS rows FROM f LEFT JOIN c ON f.format = c.format GROUP BY f.format
+"""
+
+MONITOR_ROW_COUNTS = """
+WITH daily AS (
+  SELECT CAST(insert_time AS DATE) AS day, count(*) AS rows FROM task_base WHERE insert_time IS NOT NULL GROUP BY 1
+),
+spine AS (
+  SELECT CAST(d AS DATE) AS day FROM (SELECT min(day) AS lo, max(day) AS hi FROM daily),
+       generate_series(lo, hi, INTERVAL 1 DAY) g(d)
+),
+j AS (SELECT s.day, CAST(coalesce(d.rows, 0) AS BIGINT) AS rows FROM spine s LEFT JOIN daily d ON s.day = d.day),
+w AS (
+  SELECT day, rows,
+         CASE WHEN count(*) OVER win = 7 THEN avg(rows) OVER win END AS trailing_avg
+  FROM j WINDOW win AS (ORDER BY day ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)
+)
+SELECT day, rows, trailing_avg::DOUBLE AS trailing_avg,
+       coalesce(trailing_avg IS NOT NULL AND abs(rows - trailing_avg) > 0.3 * trailing_avg, false) AS anomaly
+FROM w ORDER BY day
+"""
+
+MONITOR_NULL_RATES = FACT_CTES + """,
+n AS (
+  SELECT count(*) AS total,
+         count(*) FILTER (WHERE acquired_at IS NULL) AS a,
+         count(*) FILTER (WHERE submitted_at IS NULL) AS s,
+         count(*) FILTER (WHERE time_to_submit_minutes IS NULL) AS m,
+         count(*) FILTER (WHERE project_id IS NULL) AS p
+  FROM fct_tasks
+),
+l AS (
+  SELECT 'acquired_at' AS column_name, a AS null_rows, total FROM n
+  UNION ALL SELECT 'submitted_at', s, total FROM n
+  UNION ALL SELECT 'time_to_submit_minutes', m, total FROM n
+  UNION ALL SELECT 'project_id', p, total FROM n
+)
+SELECT column_name, null_rows, CAST(null_rows AS DOUBLE) / NULLIF(total, 0) AS null_rate,
+       coalesce(CAST(null_rows AS DOUBLE) / NULLIF(total, 0) > 0.5, false) AS alert
+FROM l
+"""
+
+MONITOR_NEW_VALUES = """
+SELECT type AS value, count(*) AS rows FROM task_event_raw
+WHERE type IS NOT NULL AND type NOT IN ('ACQUIRED', 'SUBMITTED', 'PROJECT_REGISTRATION', 'RESULTS_RELEASED')
+GROUP BY type
+"""
+
+ID_INTEGRITY_GATE = """
+WITH e AS (SELECT id, count(*) AS n FROM task_event_raw WHERE id IS NOT NULL GROUP BY id),
+     t AS (SELECT DISTINCT id FROM task_base WHERE id IS NOT NULL),
+     s AS (
+       SELECT (SELECT count(*) FROM e) AS event_ids,
+              (SELECT count(*) FROM task_event_raw) AS event_rows,
+              (SELECT count(*) FROM e WHERE id IN (SELECT id FROM t)) AS matched_ids,
+              (SELECT count(*) FROM e WHERE id NOT IN (SELECT id FROM t)) AS unmatched_ids,
+              (SELECT max(n) FROM e) AS largest_id_rows
+     )
+SELECT event_ids, event_rows, event_ids * 10 < event_rows AS truncation_warning, matched_ids, unmatched_ids,
+       largest_id_rows, NOT (event_ids * 10 < event_rows) AND matched_ids > 0 AS proceed
+FROM s
+"""
+
+LIFECYCLE_PATTERNS = """
+WITH per AS (
+  SELECT id, count(*) AS n,
+         count(*) FILTER (WHERE ix0 = 0 AND type = 'ACQUIRED') AS a0,
+         count(*) FILTER (WHERE ix0 = 1 AND type = 'SUBMITTED') AS s1,
+         count(*) FILTER (WHERE ix0 = 1 AND type = 'PROJECT_REGISTRATION') AS p1,
+         count(*) FILTER (WHERE ix0 = 2 AND type = 'SUBMITTED') AS s2,
+         count(*) FILTER (WHERE ix0 = 2 AND type = 'RESULTS_RELEASED') AS r2
+  FROM task_event_raw WHERE id IS NOT NULL GROUP BY id
+),
+lab AS (
+  SELECT CASE WHEN n = 2 AND a0 = 1 AND s1 = 1 THEN 'simple'
+              WHEN n = 3 AND a0 = 1 AND p1 = 1 AND s2 = 1 THEN 'complex'
+              WHEN n = 3 AND a0 = 1 AND s1 = 1 AND s2 = 1 THEN 'resubmit'
+              WHEN n = 3 AND a0 = 1 AND s1 = 1 AND r2 = 1 THEN 'reviewed'
+              ELSE 'other' END AS pattern
+  FROM per
+),
+names AS (SELECT * FROM (VALUES ('simple'), ('complex'), ('resubmit'), ('reviewed'), ('other')) v(pattern))
+SELECT names.pattern, count(lab.pattern) AS tasks FROM names LEFT JOIN lab ON names.pattern = lab.pattern
+GROUP BY names.pattern
+"""
+
+STAGE_FUNNEL = FACT_CTES + """,
+c AS (
+  SELECT count(*) AS total,
+         count(*) FILTER (WHERE acquired_at IS NOT NULL) AS acquired,
+         count(*) FILTER (WHERE has_project_registration) AS registered,
+         count(*) FILTER (WHERE is_submitted) AS submitted,
+         count(*) FILTER (WHERE is_resubmitted) AS resubmitted,
+         count(*) FILTER (WHERE has_results_released) AS results_released
+  FROM fct_tasks
+),
+l AS (
+  SELECT 'acquired' AS stage, acquired AS tasks, total FROM c
+  UNION ALL SELECT 'registered', registered, total FROM c
+  UNION ALL SELECT 'submitted', submitted, total FROM c
+  UNION ALL SELECT 'resubmitted', resubmitted, total FROM c
+  UNION ALL SELECT 'results_released', results_released, total FROM c
+)
+SELECT stage, tasks, CAST(tasks AS DOUBLE) / NULLIF(total, 0) AS share FROM l
+"""
+
+TRANSITION_TIMES = EVENT_FACT_CTES + """
+SELECT prev_event_type, event_type, count(*) AS transitions,
+       avg(minutes_since_prev_event)::DOUBLE AS mean_minutes,
+       quantile_cont(minutes_since_prev_event, 0.5)::DOUBLE AS median_minutes,
+       max(minutes_since_prev_event) AS max_minutes
+FROM fct_task_events WHERE prev_event_type IS NOT NULL GROUP BY prev_event_type, event_type
+"""
+
+PROJECT_REGISTRATIONS = EVENT_FACT_CTES + """
+SELECT project_id, count(*) AS registrations, count(DISTINCT task_id) AS tasks,
+       avg(minutes_since_prev_event)::DOUBLE AS mean_gap_minutes
+FROM fct_task_events WHERE event_type = 'PROJECT_REGISTRATION' GROUP BY project_id
+"""
+
+STUCK_TASKS = FACT_CTES + """
+SELECT task_id, worker_id, item_id, insert_time, acquired_at,
+       date_diff('minute', insert_time, TIMESTAMP '2026-01-08 00:00:00') AS age_minutes
+FROM fct_tasks
+WHERE acquired_at IS NOT NULL AND NOT is_submitted AND insert_time <= TIMESTAMP '2026-01-01 00:00:00'
+"""
+
+MONITOR_FRESHNESS = f"""
+WITH n AS (
+  SELECT 'task_base' AS table_name, max(insert_time) AS newest FROM task_base
+  UNION ALL
+  SELECT 'task_event_raw', max(CASE WHEN {is_datetime('"timestamp"')}
+                                    THEN strptime("timestamp", '%Y-%m-%d %H:%M:%S') END) FROM task_event_raw
+  UNION ALL
+  SELECT 'worker_base', max(hire_timestamp) FROM worker_base
+)
+SELECT table_name, newest, date_diff('minute', newest, TIMESTAMP '2026-01-08 00:00:00') AS age_minutes,
+       newest IS NULL OR date_diff('minute', newest, TIMESTAMP '2026-01-08 00:00:00') > 1440 AS stale
+FROM n
+"""
+
+CALENDAR_ANCHOR = """
+SELECT min(date) AS date FROM dim_dates WHERE age_days = 0 HAVING min(date) IS NOT NULL
+"""
+
