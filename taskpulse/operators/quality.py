@@ -161,3 +161,38 @@ def check_timestamp_format(df: DataFrame, col: str = "timestamp") -> DataFrame:
     return wide.selectExpr(
         "stack(4, 'datetime', `datetime`, 'time_only', time_only, 'invalid', invalid, 'null', `null`) AS (format, rows)"
     )
+
+
+def data_tests(fct: DataFrame, dim: DataFrame, workers: DataFrame, events: DataFrame) -> dict[str, DataFrame]:
+    """The model tests of the marts, each as the frame of its failing rows.
+
+    ``fct`` is the task fact, ``dim`` the worker dimension, ``workers`` the
+    staged employment cycles and ``events`` the staged events.  The unique
+    tests fail once per repeated value, the others once per row.
+    """
+    status_ok = F.col("worker_status").isin(["active", "inactive"])
+    fact_ids = fct.select("task_id")
+    return {
+        "unique_fct_tasks_task_id": check_unique(fct, "task_id"),
+        "unique_dim_workers_worker_id": check_unique(dim, "worker_id"),
+        "not_null_fct_tasks_task_id": fct.filter(F.col("task_id").isNull()),
+        "not_null_fct_tasks_worker_id": fct.filter(F.col("worker_id").isNull()),
+        "not_null_dim_workers_worker_id": dim.filter(F.col("worker_id").isNull()),
+        "relationships_fct_tasks_worker_id": check_relationship(fct, "worker_id", dim, "worker_id", fct.columns),
+        "accepted_values_dim_workers_worker_status": dim.filter(F.col("worker_status").isNotNull() & ~status_ok),
+        "assert_hire_before_fire": workers.filter(
+            F.col("fire_reason").isNotNull()
+            & F.col("fire_timestamp").isNotNull()
+            & (F.col("hire_timestamp") >= F.col("fire_timestamp"))
+        ),
+        "assert_no_orphan_events": check_no_orphan_events(
+            events.select(
+                F.col("task_id").alias("id"),
+                F.col("event_sequence").alias("ix0"),
+                F.col("event_type").alias("type"),
+                F.col("event_timestamp").alias("timestamp"),
+            ),
+            fact_ids,
+        ),
+        "assert_no_negative_durations": check_no_negative_durations(fct),
+    }

@@ -726,3 +726,45 @@ CALENDAR_ANCHOR = """
 SELECT min(date) AS date FROM dim_dates WHERE age_days = 0 HAVING min(date) IS NOT NULL
 """
 
+
+#: Staged models, both facts' inputs and the worker dimension in one WITH.
+MART_CTES = f"""WITH stg_tasks AS ({STG_TASKS}),
+stg_task_events AS ({STG_TASK_EVENTS}),
+stg_workers AS ({STG_WORKERS}),
+{_FCT_TASKS_BODY},
+{_DIM_WORKERS_BODY}
+"""
+
+QUALITY_TEST_SUITE = MART_CTES + """,
+r(test_name, failures) AS (
+  SELECT 'unique_fct_tasks_task_id',
+         (SELECT count(*) FROM (SELECT task_id FROM fct_tasks WHERE task_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+  UNION ALL SELECT 'unique_dim_workers_worker_id',
+         (SELECT count(*) FROM (SELECT worker_id FROM dim_workers WHERE worker_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+  UNION ALL SELECT 'not_null_fct_tasks_task_id', (SELECT count(*) FROM fct_tasks WHERE task_id IS NULL)
+  UNION ALL SELECT 'not_null_fct_tasks_worker_id', (SELECT count(*) FROM fct_tasks WHERE worker_id IS NULL)
+  UNION ALL SELECT 'not_null_dim_workers_worker_id', (SELECT count(*) FROM dim_workers WHERE worker_id IS NULL)
+  UNION ALL SELECT 'relationships_fct_tasks_worker_id',
+         (SELECT count(*) FROM fct_tasks f WHERE worker_id IS NOT NULL
+            AND NOT EXISTS (SELECT 1 FROM dim_workers d WHERE d.worker_id = f.worker_id))
+  UNION ALL SELECT 'accepted_values_dim_workers_worker_status',
+         (SELECT count(*) FROM dim_workers WHERE worker_status IS NOT NULL AND worker_status NOT IN ('active', 'inactive'))
+  UNION ALL SELECT 'assert_hire_before_fire',
+         (SELECT count(*) FROM stg_workers WHERE fire_reason IS NOT NULL AND fire_timestamp IS NOT NULL
+            AND hire_timestamp >= fire_timestamp)
+  UNION ALL SELECT 'assert_no_orphan_events',
+         (SELECT count(*) FROM stg_task_events e WHERE task_id IS NULL
+            OR NOT EXISTS (SELECT 1 FROM fct_tasks f WHERE f.task_id = e.task_id))
+  UNION ALL SELECT 'assert_no_negative_durations', (SELECT count(*) FROM fct_tasks WHERE time_to_submit_minutes < 0)
+)
+SELECT test_name, CAST(failures AS BIGINT) AS failures, failures = 0 AS passed FROM r
+"""
+
+BUILD_ALL_MARTS = DIM_CTES + """
+SELECT 'stg_tasks' AS model, (SELECT count(*) FROM task_base) AS rows
+UNION ALL SELECT 'stg_task_events', (SELECT count(*) FROM task_event_raw)
+UNION ALL SELECT 'stg_workers', (SELECT count(*) FROM worker_base)
+UNION ALL SELECT 'fct_tasks', (SELECT count(*) FROM task_base)
+UNION ALL SELECT 'fct_task_events', (SELECT count(*) FROM task_event_raw)
+UNION ALL SELECT 'dim_workers', (SELECT count(*) FROM dim_workers)
+"""
