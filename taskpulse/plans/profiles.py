@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taskpulse.operators import profiling
+from taskpulse.plans import checks
 from taskpulse.sources.readers import read_source, read_sources, try_read_source
 from taskpulse.sources.schemas import SOURCE_SCHEMAS
 
@@ -195,3 +196,54 @@ def task_worker_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
         "id",
         ("task_worker_ids", "worker_ids", "only_in_tasks", "only_in_workers"),
     )
+
+
+def _as_report(df: DataFrame, section: str, table: str | None, subject: str | None = None) -> DataFrame:
+    """Long form of a small profile frame: one row per (row, column) with the
+    value as text.  ``subject`` names the column that labels each row."""
+    metrics = [c for c in df.columns if c not in (subject, "table_name")]
+    pairs = ", ".join(f"'{m}', CAST(`{m}` AS STRING)" for m in metrics)
+    table_col = F.col("table_name") if "table_name" in df.columns else F.lit(table)
+    subject_col = F.col(subject).cast("string") if subject else F.lit(None).cast("string")
+    return df.select(
+        F.lit(section).alias("section"),
+        table_col.cast("string").alias("table_name"),
+        subject_col.alias("subject"),
+        F.expr(f"stack({len(metrics)}, {pairs})").alias("metric", "value"),
+    )
+
+
+def profile_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The whole profile of the four sources as one long report with columns
+    (section, table_name, subject, metric, value).
+
+    Every part is a small aggregate (per-id tables such as events per id are
+    left to their own jobs), so the report stays small however large the
+    sources are; Spark runs the parts as one plan.
+    """
+    parts = [
+        _as_report(source_manifest(spark, source_dir), "manifest", None),
+        _as_report(schema_profile(spark, source_dir), "schema", None, "column_name"),
+        _as_report(null_counts(spark, source_dir), "nulls", None, "column_name"),
+        _as_report(distinct_counts(spark, source_dir), "distinct", None, "column_name"),
+        _as_report(checks.check_grain(spark, source_dir), "grain", None, "key_columns"),
+        _as_report(event_type_counts(spark, source_dir), "event_types", "task_event_raw", "value"),
+        _as_report(fire_reason_counts(spark, source_dir), "fire_reasons", "worker_base", "value"),
+        _as_report(submission_count_histogram(spark, source_dir), "submission_counts", "task_base", "value"),
+        _as_report(fanout_summary(spark, source_dir), "fanout", None, "measure"),
+        _as_report(cycle_histogram(spark, source_dir), "cycles_per_worker", "worker_base", "cycles"),
+        _as_report(describe_estimates(spark, source_dir), "non_batch_estimates", "task_base"),
+        _as_report(column_range(spark, source_dir), "time_range", None, "column_name"),
+        _as_report(batch_share(spark, source_dir), "batch_share", "task_base"),
+        _as_report(rehire_share(spark, source_dir), "rehire_share", "worker_base"),
+        _as_report(active_share(spark, source_dir), "active_share", "worker_base"),
+        _as_report(submitted_coverage(spark, source_dir), "submitted_coverage", "task_event_raw"),
+        _as_report(checks.check_first_event(spark, source_dir), "first_event", "task_event_raw"),
+        _as_report(checks.check_id_truncation(spark, source_dir), "id_truncation", "task_event_raw"),
+        _as_report(checks.check_null_alignment(spark, source_dir), "fire_alignment", "worker_base"),
+        _as_report(task_event_overlap(spark, source_dir), "task_event_overlap", "task_base"),
+        _as_report(task_worker_overlap(spark, source_dir), "task_worker_overlap", "task_base"),
+        _as_report(first_tasks(spark, source_dir), "first_tasks", "task_base", "rank"),
+        _as_report(first_batch_estimates(spark, source_dir), "first_batch_estimates", "task_base", "rank"),
+    ]
+    return _union(parts)

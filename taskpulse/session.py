@@ -7,8 +7,7 @@ on large ones), UTC session time and Arrow transfer for the few Python steps.
 
 from __future__ import annotations
 
-import os
-import uuid
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -51,17 +50,21 @@ def build_session(
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
-    It comes from ``spark.checkpoint.dir``.  When the setting is absent (a
-    notebook or a unit test) a folder under the system temp dir is used and
-    recorded in the session, so every job of the session agrees on it.
+    It is ``spark.checkpoint.dir`` (or a checkpoint folder set on the
+    SparkContext).  Without one, a local session (a notebook or a unit test)
+    gets a fresh folder under the system temp dir; a cluster session raises,
+    because a machine-local folder is not shared between executors.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    value = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not value:
-        value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        value = sc.getCheckpointDir()
     if not value:
-        value = os.path.join(os.environ.get("TMPDIR", "/tmp"), f"taskpulse-{uuid.uuid4().hex[:12]}")
-        spark.conf.set("spark.checkpoint.dir", value)
-    spark.sparkContext.setCheckpointDir(value)
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on storage shared by all executors")
+        value = tempfile.mkdtemp(prefix="taskpulse-")
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(value)
     return value.rstrip("/")
 
 
