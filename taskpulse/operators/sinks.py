@@ -81,18 +81,19 @@ def write_version(
 
     ``partition_by`` lays files out in one folder per value, so filters on
     those columns prune whole folders.  ``cluster_by`` sorts rows inside each
-    file, so Parquet row-group statistics skip data on those columns.  Rows are
-    range partitioned on both, which spreads a large partition value over many
-    write tasks instead of one.
+    file, so Parquet row-group statistics skip data on those columns.  Rows
+    are shuffled with a rebalance on the partition columns: adaptive
+    execution sizes the write tasks from the actual data, splitting a large
+    partition value over several tasks and merging small ones, so each folder
+    gets a few well-sized files without a separate sampling pass.
     """
     spark = df.sparkSession
     taken = _all_version_numbers(spark, root)
     path = f"{root.rstrip('/')}/{_VERSION_PREFIX}{(taken[-1] + 1 if taken else 1):06d}"
-    layout = [*partition_by, *cluster_by]
     out = df
-    if layout:
-        out = out.repartitionByRange(*[F.col(c).asc_nulls_first() for c in layout])
-        out = out.sortWithinPartitions(*layout)
+    if partition_by or cluster_by:
+        out = out.hint("rebalance", *partition_by) if partition_by else out.hint("rebalance")
+        out = out.sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in (*partition_by, *cluster_by)])
     writer = out.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
