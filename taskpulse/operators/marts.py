@@ -8,13 +8,14 @@ Plan shapes, chosen for very large inputs with hot keys:
   left-joins that to the tasks.  No event row is joined before it is reduced.
 * ``previous_event`` needs the event before each event of a task.  A plain
   window partitioned by task id would put a hot id (a damaged id can carry a
-  tenth of all rows or more) into one task.  Instead the ordered events are
-  cut into ranges of the full ordering key (split points come from a bounded
-  sample), which splits a hot task over several slices; the lag runs inside
-  each (slice, task) and the first row of a slice takes its predecessor from
-  the last row of the previous slice, a table with one row per slice that is
-  broadcast.  The slice id is a pure function of the row, so recomputing a
-  lost partition gives the same answer.
+  tenth of all rows or more) into one task.  Instead the tasks that hold at
+  least one slice's worth of events (found from a sample bounded by the slice
+  count) are cut into ranges of their ordering key; the lag runs per (slice,
+  task), and the first row of a slice takes its predecessor from the last row
+  of the previous slice of the same task, a table with one row per slice that
+  is broadcast.  Ordinary tasks stay whole and cost one lookup per row.  The
+  slice is a pure function of the row, so recomputing a lost partition gives
+  the same answer.
 * ``dim_workers`` aggregates cycle statistics per worker and joins them back
   to the cycle rows, which lets adaptive execution split a hot worker's rows.
 """
@@ -179,67 +180,90 @@ def _asc(cols):
     return [F.col(c).asc_nulls_first() for c in cols]
 
 
-def slice_bounds(df: DataFrame, key: Sequence[str], slices: int, samples_per_slice: int = 64) -> list[tuple]:
-    """Split points that cut ``df`` into about ``slices`` ranges of ``key``.
+def _nulls_first_key(values: tuple) -> tuple:
+    return tuple((v is not None, v if v is not None else 0) for v in values)
 
-    A Bernoulli sample of the key columns (about ``samples_per_slice`` rows per
-    slice, so its size is bounded by the slice count, not the data) is sorted
-    on the driver and evenly spaced sample keys become the split points.  A
-    key value that holds many rows gets several split points inside it only
-    through the columns after it, which is how a hot task is cut apart.
+
+def hot_task_splits(
+    events: DataFrame,
+    slices: int,
+    samples_per_slice: int = 64,
+    seed: int = 17,
+) -> dict:
+    """Split points inside the tasks that hold at least one slice's worth of
+    events (about ``1/slices`` of all rows).
+
+    A Bernoulli sample of about ``samples_per_slice`` rows per slice is drawn
+    (so its size is bounded by the slice count, not by the data); tasks with
+    at least ``samples_per_slice`` sampled rows are hot, and every
+    ``samples_per_slice``-th of their sorted sample keys becomes a split point.
+    Returns ``{task_id: [split key, ...]}`` with keys over ``EVENT_ORDER``.
     """
     if slices <= 1:
-        return []
-    total = df.count()
+        return {}
+    total = events.count()
     if total == 0:
-        return []
+        return {}
     fraction = min(1.0, samples_per_slice * slices / total)
-    rows = df.select(*key).sample(withReplacement=False, fraction=fraction, seed=17).collect()
-    ordered = sorted((tuple(r) for r in rows), key=_nulls_first_key)
-    if not ordered:
-        return []
-    step = len(ordered) / slices
-    picks = [ordered[int(i * step)] for i in range(1, slices) if int(i * step) < len(ordered)]
-    bounds: list[tuple] = []
-    for p in picks:
-        if not bounds or bounds[-1] != p:
-            bounds.append(p)
-    return bounds
-
-
-def _nulls_first_key(values: tuple) -> tuple:
-    return tuple((v is not None, v if v is not None else 0) for v in values)
-
-
-def slice_index(key: Sequence[str], bounds: list[tuple], schema) -> Column:
-    """Index of the range a row falls in: how many split points are at or
-    below its key, comparing keys as structs (NULL sorts first)."""
-    if not bounds:
-        return F.lit(0)
-    types = {f.name: f.dataType for f in schema.fields}
-    row_key = F.struct(*[F.col(c) for c in key])
-    points = F.array(
-        *[F.struct(*[F.lit(v).cast(types[c]).alias(c) for c, v in zip(key, b)]) for b in bounds]
-    )
-    return F.size(F.filter(points, lambda p: p <= row_key))
-
-
-def previous_event(events: DataFrame, slices: int | None = None) -> DataFrame:
+    sampled = events.select("task_id", *EVENT_ORDER).sample(withReplacement=False, fraction=fraction, seed=seed)
+    hot_ids = sampled.groupBy("task_id").count().filter(F.col("count") >= samples_per_slice).select("task_id")
+    hot_rows = sampled.join(hot_ids, sampled["task_id"].eqNullSafe(hot_ids["task_id"]), "left_semi").collect()
+    by_task: dict = {}
+    for r in hot_rows:
+        by_task.setdefault(r["task_id"], []).append(tuple(r[c] for c in EVENT_ORDER))
+    splits = {}
+    for task, keys in by_task.items():
+        keys.sort(key=_nulls_first_key)
+        points = []
+        for i in range(samples_per_slice, len(keys), samples_per_slice):
+            if not points or points[-1] != keys[i]:
+                points.append(keys[i])
+        if points:
+            splits[task] = points
+    return splits
+
+
+def with_slice(events: DataFrame, splits: dict) -> DataFrame:
+    """Add ``_slice``: -1 for events of ordinary tasks (a task stays whole),
+    and for a hot task a slice number counted from its split points, with the
+    slices of one task numbered consecutively.
+
+    The split points travel as a broadcast table with one row per hot task
+    (bounded by the slice count), so each event looks up only its own task's
+    points.
+    """
+    if not splits:
+        return events.withColumn("_slice", F.lit(-1))
+    spark = events.sparkSession
+    point_type = "struct<event_sequence:int, event_timestamp:string, event_type:string>"
+    rows, base = [], 0
+    for task, points in splits.items():
+        rows.append((task, base, [dict(zip(EVENT_ORDER, p)) for p in points]))
+        base += len(points) + 1
+    hot = spark.createDataFrame(rows, f"_hot_id bigint, _base int, _points array<{point_type}>")
+    joined = events.join(F.broadcast(hot), events["task_id"].eqNullSafe(hot["_hot_id"]), "left")
+    key = F.struct(*[F.col(c) for c in EVENT_ORDER])
+    position = F.size(F.filter(F.col("_points"), lambda p: p <= key))
+    return joined.withColumn(
+        "_slice", F.when(F.col("_hot_id").isNull() & F.col("_base").isNull(), F.lit(-1)).otherwise(F.col("_base") + position)
+    ).drop("_hot_id", "_base", "_points")
+
+
+def previous_event(events: DataFrame, slices: int | None = None, samples_per_slice: int = 64) -> DataFrame:
     """Add ``prev_event_type`` and ``prev_event_timestamp``: the type and
     time text of the preceding event of the same task, ordered by position,
     time text and type with NULLs first (then by the descriptions, so ties
     resolve the same way on every run).  NULL task ids form one task.
 
-    ``slices`` is how many ranges the ordered events are cut into; it defaults
-    to the session's shuffle partition count.  The result does not depend on
-    it.
+    ``slices`` sets the hot-task threshold (a task is cut once it holds about
+    ``1/slices`` of all events); it defaults to the session's shuffle
+    partition count.  ``samples_per_slice`` sets the sample size.  The result
+    depends on neither.
     """
     spark = events.sparkSession
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    range_key = ("task_id",) + EVENT_ORDER
     order = EVENT_ORDER + EVENT_TIEBREAK
-    bounds = slice_bounds(events, range_key, n)
-    sliced = events.withColumn("_slice", slice_index(range_key, bounds, events.schema))
+    sliced = with_slice(events, hot_task_splits(events, n, samples_per_slice))
 
     in_slice = Window.partitionBy("_slice", "task_id").orderBy(*_asc(order))
     local = (
@@ -248,13 +272,17 @@ def previous_event(events: DataFrame, slices: int | None = None) -> DataFrame:
         .withColumn("_slice_head", F.row_number().over(in_slice) == 1)
     )
 
-    # Last event of every non-empty slice, then the one before each slice:
-    # at most one row per slice, so the broadcast is bounded by `n`.
-    tails = sliced.groupBy("_slice").agg(
-        F.max_by(
-            F.struct("task_id", "event_type", "event_timestamp"),
-            F.struct(*[F.col(c) for c in ("task_id",) + order]),
-        ).alias("_tail")
+    # Last event of every slice of a hot task, then the one before each
+    # slice: at most one row per slice, so the broadcast is bounded by `n`.
+    tails = (
+        sliced.filter(F.col("_slice") >= 0)
+        .groupBy("_slice")
+        .agg(
+            F.max_by(
+                F.struct("task_id", "event_type", "event_timestamp"),
+                F.struct(*[F.col(c) for c in ("task_id",) + order]),
+            ).alias("_tail")
+        )
     )
     carried = tails.select(
         "_slice",

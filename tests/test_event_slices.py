@@ -45,11 +45,23 @@ def test_sliced_lag_matches_plain_window(spark, slices):
     assert as_multiset(got.select(*cols).collect()) == as_multiset(_plain(events).select(*cols).collect())
 
 
-def test_hot_task_is_split(spark):
+def test_only_the_hot_task_is_split(spark):
     events = staging.stg_task_events(spark.createDataFrame(_events(5), TASK_EVENT_RAW))
-    bounds = marts.slice_bounds(events, ("task_id",) + marts.EVENT_ORDER, 8)
-    hot = [b for b in bounds if b[0] == 7]
-    assert len(hot) >= 2  # the id holding two thirds of the rows gets several split points
+    splits = marts.hot_task_splits(events, slices=8, samples_per_slice=8)
+    assert list(splits) == [7] and len(splits[7]) >= 2  # the id holding two thirds of the rows
+    sliced = marts.with_slice(events, splits)
+    assert sliced.filter("task_id = 7").select("_slice").distinct().count() >= 2
+    assert sliced.filter("task_id <> 7 OR task_id IS NULL").select("_slice").distinct().collect()[0][0] == -1
+
+
+@pytest.mark.parametrize("samples_per_slice", [1, 2, 5])
+def test_sliced_lag_with_many_small_slices(spark, samples_per_slice):
+    events = staging.stg_task_events(spark.createDataFrame(_events(9), TASK_EVENT_RAW))
+    splits = marts.hot_task_splits(events, slices=40, samples_per_slice=samples_per_slice)
+    assert len(splits) > 1  # several tasks, the NULL id among them, are hot at this threshold
+    got = marts.previous_event(events, slices=40, samples_per_slice=samples_per_slice)
+    cols = ["task_id", "event_sequence", "event_type", "event_timestamp", "description", "prev_event_type", "prev_event_timestamp"]
+    assert as_multiset(got.select(*cols).collect()) == as_multiset(_plain(events).select(*cols).collect())
 
 
 def test_event_fact_on_empty_input(spark):
