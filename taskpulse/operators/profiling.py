@@ -11,17 +11,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from taskpulse.functions.expressions import nan_to_null, percent
 
 
-def _spark(df: DataFrame) -> SparkSession:
-    return df.sparkSession
-
-
 def _is_missing(df: DataFrame, name: str) -> Column:
     c = F.col(name)
     if isinstance(df.schema[name].dataType, (DoubleType, FloatType)):
@@ -31,18 +27,28 @@ def _is_missing(df: DataFrame, name: str) -> Column:
 
 def schema_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per column of each table: position, name, Spark SQL type,
-    and the table's row and column counts."""
+    and the table's row and column counts.  The column list comes from the
+    schema; the one-row count is spread over it with ``inline``."""
     parts = []
     for name, df in tables.items():
-        spark = _spark(df)
-        columns = spark.createDataFrame(
-            [(name, i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields)],
-            "table_name string, position int, column_name string, data_type string",
+        columns = F.array(
+            *[
+                F.struct(
+                    F.lit(i + 1).alias("position"),
+                    F.lit(f.name).alias("column_name"),
+                    F.lit(f.dataType.simpleString()).alias("data_type"),
+                )
+                for i, f in enumerate(df.schema.fields)
+            ]
         )
-        shape = df.agg(F.count(F.lit(1)).alias("row_count")).withColumn(
-            "column_count", F.lit(len(df.columns)).cast("int")
+        parts.append(
+            df.agg(F.count(F.lit(1)).alias("row_count")).select(
+                F.lit(name).alias("table_name"),
+                F.inline(columns),
+                "row_count",
+                F.lit(len(df.columns)).cast("int").alias("column_count"),
+            )
         )
-        parts.append(columns.crossJoin(F.broadcast(shape)))
     return _union(parts)
 
 
@@ -232,12 +238,22 @@ def active_share(worker_base: DataFrame) -> DataFrame:
 
 def submitted_coverage(task_base: DataFrame, task_event_raw: DataFrame) -> DataFrame:
     """Distinct event ids with a submission over distinct task ids.  Orphan
-    event ids count too, so coverage can pass 100%."""
-    submitted = task_event_raw.filter(F.col("type") == F.lit("SUBMITTED")).agg(
-        F.count_distinct("id").alias("submitted_ids")
+    event ids count too, so coverage can pass 100%.
+
+    Both id sets go through one union and one grouped distinct count per
+    side, which keeps the partial aggregation map-side.
+    """
+    ids = task_event_raw.filter(F.col("type") == F.lit("SUBMITTED")).select(
+        F.col("id").alias("_id"), F.lit(1).alias("_side")
+    ).unionByName(task_base.select(F.col("id").alias("_id"), F.lit(0).alias("_side")))
+    per_side = ids.groupBy("_side").agg(F.count_distinct("_id").alias("_n"))
+    return (
+        per_side.agg(
+            F.coalesce(F.max(F.when(F.col("_side") == 1, F.col("_n"))), F.lit(0)).alias("submitted_ids"),
+            F.coalesce(F.max(F.when(F.col("_side") == 0, F.col("_n"))), F.lit(0)).alias("task_ids"),
+        )
+        .withColumn("coverage_pct", percent(F.col("submitted_ids"), F.col("task_ids")))
     )
-    tasks = task_base.agg(F.count_distinct("id").alias("task_ids"))
-    return submitted.crossJoin(tasks).withColumn("coverage_pct", percent(F.col("submitted_ids"), F.col("task_ids")))
 
 
 def key_overlap(left: DataFrame, left_col: str, right: DataFrame, right_col: str, names: Sequence[str]) -> DataFrame:

@@ -122,14 +122,17 @@ def incremental_rows(source: DataFrame, target: DataFrame | None, col: str = "in
     """Source rows strictly newer than the newest ``col`` in the target.
 
     A missing target, an empty one or one without a non-NULL mark loads every
-    source row.  The mark is a one-row aggregate, joined by broadcast.
-    Rows created at or before the mark are not loaded, by design.
+    source row.  The mark is one scalar, read first and applied as a literal
+    filter, so it reaches the source scan as a pushed-down predicate and
+    Parquet skips the row groups that hold only older rows.  Rows created at
+    or before the mark are not loaded, by design.
     """
     if target is None:
         return source
-    mark = target.agg(F.max(col).alias("_mark"))
-    joined = source.crossJoin(F.broadcast(mark))
-    return joined.filter(F.col("_mark").isNull() | (F.col(col) > F.col("_mark"))).drop("_mark")
+    mark = target.agg(F.max(col).alias("_mark")).first()["_mark"]
+    if mark is None:
+        return source
+    return source.filter(F.col(col) > F.lit(mark))
 
 
 def split_upsert_candidates(candidates: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
