@@ -131,6 +131,21 @@ def event_summary(events: DataFrame) -> DataFrame:
     )
 
 
+def submitted_task_ids(events: DataFrame) -> DataFrame:
+    """Distinct non-NULL task ids that the task fact marks submitted: those
+    with a ``SUBMITTED`` event whose time text is not NULL.  A hash
+    aggregate on the id alone, so it is cheaper than the full summary."""
+    return (
+        events.filter(
+            F.col("task_id").isNotNull()
+            & (F.col("event_type") == F.lit("SUBMITTED"))
+            & F.col("event_timestamp").isNotNull()
+        )
+        .select("task_id")
+        .distinct()
+    )
+
+
 def task_status_flags(joined: DataFrame) -> DataFrame:
     """Zero-fill the event counts and derive the status flags."""
     return (

@@ -768,3 +768,25 @@ UNION ALL SELECT 'fct_tasks', (SELECT count(*) FROM task_base)
 UNION ALL SELECT 'fct_task_events', (SELECT count(*) FROM task_event_raw)
 UNION ALL SELECT 'dim_workers', (SELECT count(*) FROM dim_workers)
 """
+
+WORKER_TASK_OUTPUT = MART_CTES + """,
+tagged AS (
+  SELECT f.task_id, f.worker_id, f.is_submitted,
+         CAST(date_trunc('week', f.task_date) AS DATE) AS week_start,
+         CASE WHEN EXISTS (
+           SELECT 1 FROM stg_workers w
+           WHERE w.worker_id = f.worker_id AND w.hire_timestamp <= f.insert_time
+             AND (w.fire_timestamp IS NULL OR f.insert_time < w.fire_timestamp)
+         ) THEN 'employed' ELSE 'not_employed' END AS employment_status
+  FROM fct_tasks f
+),
+cur AS (
+  SELECT worker_id, CASE WHEN bool_or(worker_status = 'active') THEN 'active' ELSE 'inactive' END AS current_status
+  FROM dim_workers GROUP BY worker_id
+)
+SELECT t.worker_id, t.week_start, t.employment_status, c.current_status,
+       count(DISTINCT t.task_id) AS tasks_created,
+       count(DISTINCT CASE WHEN t.is_submitted THEN t.task_id END) AS tasks_submitted
+FROM tagged t LEFT JOIN cur c ON t.worker_id = c.worker_id
+GROUP BY t.worker_id, t.week_start, t.employment_status, c.current_status
+"""

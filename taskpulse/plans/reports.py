@@ -5,8 +5,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from taskpulse.operators import metrics
-from taskpulse.plans.models import calendar, task_fact, worker_dim
+from taskpulse.operators import metrics, workforce
+from taskpulse.plans.models import (
+    calendar,
+    staged_task_events,
+    staged_tasks,
+    staged_workers,
+    task_fact,
+    worker_dim,
+)
 from taskpulse.session import default_output_root
 from taskpulse.operators import sinks
 from taskpulse.sources.readers import read_source
@@ -68,3 +75,16 @@ def daily_task_summary(spark: SparkSession, source_dir: str, output_root: str |
     summary = metrics.daily_task_summary(task_fact(spark, source_dir))
     path = sinks.write_version(summary, root)
     return spark.read.parquet(path).select(*summary.columns)
+
+
+def worker_task_output(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Created and submitted tasks per worker and ISO week, split by whether
+    the worker was employed at each task's creation, with the worker's
+    current status.  Workers holding a large share of all tasks are found
+    first and joined to their cycles by broadcast."""
+    slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = staged_tasks(spark, source_dir)
+    hot = workforce.hot_keys(tasks, "worker_id", slices)
+    return workforce.worker_task_output(
+        tasks, staged_task_events(spark, source_dir), staged_workers(spark, source_dir), worker_dim(spark, source_dir), hot
+    )

@@ -81,6 +81,7 @@ CASES = [
     (lifecycle.stuck_tasks, sql.STUCK_TASKS),
     (marts.quality_test_suite, sql.QUALITY_TEST_SUITE),
     (marts.build_all_marts, sql.BUILD_ALL_MARTS),
+    (reports.worker_task_output, sql.WORKER_TASK_OUTPUT),
 ]
 
 
