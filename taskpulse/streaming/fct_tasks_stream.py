@@ -26,17 +26,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from taskpulse.operators.marts import FCT_TASKS_COLUMNS, fct_tasks
 from taskpulse.operators.staging import stg_task_events, stg_tasks
 from taskpulse.sources.schemas import TASK_BASE, TASK_EVENT_RAW
-
-NULL_BUCKET = -1
-
+from taskpulse.streaming.store import NULL_BUCKET, bucket_of, path_exists, stored_raw_schema, write_buckets
 
 @dataclass(frozen=True)
 class StreamLayout:
@@ -65,27 +62,6 @@ class StreamLayout:
         return f"{self.root}/checkpoint"
 
 
-def bucket_of(task_id: Column, buckets: int) -> Column:
-    """Hash bucket of a task id; NULL ids get a bucket of their own."""
-    return F.when(task_id.isNull(), F.lit(NULL_BUCKET)).otherwise(F.pmod(F.xxhash64(task_id), F.lit(buckets)))
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
-def _write_buckets(df: DataFrame, path: str, by: list[str]) -> None:
-    (
-        df.repartition(*by)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*by)
-        .parquet(path)
-    )
-
-
 class FactStreamWriter:
     """The ``foreachBatch`` function that folds one micro-batch into the
     bucketed task fact."""
@@ -101,19 +77,19 @@ class FactStreamWriter:
 
         tasks = batch.filter(F.col("_source") == "task").select("task.*")
         events = batch.filter(F.col("_source") == "event").select("event.*")
-        _write_buckets(
+        write_buckets(
             tasks.withColumn("bucket", bucket_of(F.col("id"), self.buckets)).withColumn("batch_id", tag),
             lay.raw_tasks,
             ["bucket", "batch_id"],
         )
-        _write_buckets(
+        write_buckets(
             events.withColumn("bucket", bucket_of(F.col("id"), self.buckets)).withColumn("batch_id", tag),
             lay.raw_events,
             ["bucket", "batch_id"],
         )
 
-        raw_tasks = spark.read.schema(_raw_schema(TASK_BASE)).parquet(lay.raw_tasks)
-        raw_events = spark.read.schema(_raw_schema(TASK_EVENT_RAW)).parquet(lay.raw_events)
+        raw_tasks = spark.read.schema(stored_raw_schema(TASK_BASE)).parquet(lay.raw_tasks)
+        raw_events = spark.read.schema(stored_raw_schema(TASK_EVENT_RAW)).parquet(lay.raw_events)
         this_tasks = raw_tasks.filter(F.col("batch_id") == tag)
         this_events = raw_events.filter(F.col("batch_id") == tag)
 
@@ -142,7 +118,7 @@ class FactStreamWriter:
             tag.alias("_batch"),
         )
 
-        if _exists(spark, lay.target):
+        if path_exists(spark, lay.target):
             old = spark.read.parquet(lay.target).filter(F.col("bucket").isin(buckets))
             keep = old.join(ids.withColumnRenamed("id", "task_id"), on="task_id", how="left_anti").filter(
                 F.col("_batch") != tag
@@ -153,11 +129,7 @@ class FactStreamWriter:
 
         staged = f"{lay.staging}/batch={batch_id}"
         content.write.mode("overwrite").parquet(staged)
-        _write_buckets(spark.read.parquet(staged), lay.target, ["bucket"])
-
-
-def _raw_schema(base: StructType) -> StructType:
-    return StructType(list(base.fields) + [StructField("bucket", IntegerType()), StructField("batch_id", LongType())])
+        write_buckets(spark.read.parquet(staged), lay.target, ["bucket"])
 
 
 def arrivals(spark: SparkSession, tasks_dir: str, events_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from taskpulse.operators import marts, sinks, staging
 from taskpulse.plans.loads import incremental_load, read_fact_table
+from taskpulse.streaming.fct_task_events_stream import read_event_stream_target, start_fct_task_events_stream
 from taskpulse.streaming.fct_tasks_stream import read_stream_target, start_fct_tasks_stream
 from tests.conftest import as_multiset
 from tests.fixtures import EVENTS, TASKS, events_df, tasks_df
@@ -92,5 +93,29 @@ def test_stream_equals_batch_fact_after_late_and_early_arrivals(spark, scratch_d
     assert as_multiset(read_stream_target(spark, store).collect()) == as_multiset(expected.collect())
 
 
+def test_event_stream_equals_batch_event_fact(spark, scratch_dir):
+    land, store = os.path.join(scratch_dir, "events"), os.path.join(scratch_dir, "store")
+    # made-up rows: events without a task id, and a late event that lands
+    # between two stored events of task 2, so the later one's link changes
+    null_events = [(None, 0, "ACQUIRED", "08:00:00", None, None), (None, 1, "SUBMITTED", "08:05:00", None, None)]
+    late_middle = (2, 1, "ACQUIRED", "11:00:07", None, None)
+    waves = [
+        EVENTS[:5] + null_events[:1],
+        EVENTS[5:12],
+        EVENTS[12:] + null_events[1:] + [late_middle],
+        [EVENTS[0]],  # an exact repeat arriving late
+    ]
+    for i, rows in enumerate(waves):
+        _land(spark, rows, events_df, f"{land}/wave-{i}")
+        start_fct_task_events_stream(spark, f"{land}/*", store, buckets=4).awaitTermination()
+    everything = [r for wave in waves for r in wave]
+    expected = marts.fct_task_events(staging.stg_task_events(events_df(spark, everything)))
+    got = read_event_stream_target(spark, store)
+    assert got.columns == expected.columns
+    assert as_multiset(got.collect()) == as_multiset(expected.collect())
+    start_fct_task_events_stream(spark, f"{land}/*", store, buckets=4).awaitTermination()
+    assert as_multiset(read_event_stream_target(spark, store).collect()) == as_multiset(expected.collect())
+
+
 def test_timestamps_of_fixture_are_naive():
     assert TASKS[0][3] == "2025-12-01 10:00:00" and dt.datetime.fromisoformat(TASKS[0][3]).tzinfo is None
