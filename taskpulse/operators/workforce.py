@@ -1,5 +1,5 @@
-"""Worker output over time: tasks per worker and week, split by whether the
-worker was employed when each task was created.
+"""Workforce over time: worker output by employment status at task creation,
+and how long employment cycles last by month of hire.
 
 Whether a worker was employed at a task's creation is a range join: the
 task's worker and creation time against the worker's employment cycles
@@ -19,13 +19,21 @@ shared account):
   read once and a hot task id costs one row), and is counted per (worker,
   week, status) with partial aggregation before the current status of each
   worker is attached.
+
+Cohort retention counts cycle rows per month of hire that were still
+running a fixed number of days after hire, in one aggregation over the
+cycles.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from taskpulse.functions.expressions import ratio
 from taskpulse.operators.marts import submitted_task_ids
 from taskpulse.operators.sizing import broadcast_if_small
 
@@ -146,3 +154,62 @@ def worker_task_output(
         ),
     )
     return counts.join(current_status(dim), on="worker_id", how="left").select(*WORKER_TASK_OUTPUT_COLUMNS)
+
+
+#: Days after hire at which cohort retention is measured.
+RETENTION_HORIZONS = (30, 60, 90)
+
+HIRE_COHORT_RETENTION_COLUMNS = (
+    "hire_month",
+    "horizon_days",
+    "cycles_matured",
+    "cycles_retained",
+    "retention_rate",
+)
+
+
+def hire_cohort_retention(
+    cycles: DataFrame,
+    as_of: dt.datetime,
+    horizons: Sequence[int] = RETENTION_HORIZONS,
+) -> DataFrame:
+    """Per month of hire (``yyyy-MM``) and horizon: employment cycle rows
+    whose horizon has passed by ``as_of`` (matured), those of them still
+    running at hire plus the horizon (no fire time, or a later one), and the
+    retained share (NULL when none matured).
+
+    Cycles with a fire reason but no fire time have an unknown end and are
+    counted in neither; a fire at or before hire ends the cycle at once.
+    Every month with a hire gets a row per horizon.  One aggregation over
+    the cycles (partial on the map side, one row per month after it); the
+    horizons are spread into rows only after that.
+    """
+    hire, fire = F.col("hire_timestamp"), F.col("fire_timestamp")
+    known_end = ~(F.col("fire_reason").isNotNull() & fire.isNull())
+    limit = F.lit(as_of).cast("timestamp_ntz")
+    aggs = []
+    for h in horizons:
+        mark = hire + F.make_interval(days=F.lit(h))
+        matured = known_end & (mark <= limit)
+        aggs.append(F.count_if(matured).alias(f"_m{h}"))
+        aggs.append(F.count_if(matured & (fire.isNull() | (fire > mark))).alias(f"_r{h}"))
+    per_month = (
+        cycles.filter(hire.isNotNull())
+        .groupBy(F.date_format(hire, "yyyy-MM").alias("hire_month"))
+        .agg(*aggs)
+    )
+    spread = F.array(
+        *[
+            F.struct(
+                F.lit(h).alias("horizon_days"),
+                F.col(f"_m{h}").alias("cycles_matured"),
+                F.col(f"_r{h}").alias("cycles_retained"),
+            )
+            for h in horizons
+        ]
+    )
+    return (
+        per_month.select("hire_month", F.inline(spread))
+        .withColumn("retention_rate", ratio(F.col("cycles_retained"), F.col("cycles_matured")))
+        .select(*HIRE_COHORT_RETENTION_COLUMNS)
+    )

@@ -790,3 +790,22 @@ SELECT t.worker_id, t.week_start, t.employment_status, c.current_status,
 FROM tagged t LEFT JOIN cur c ON t.worker_id = c.worker_id
 GROUP BY t.worker_id, t.week_start, t.employment_status, c.current_status
 """
+
+HIRE_COHORT_RETENTION = f"""WITH stg_workers AS ({STG_WORKERS}),
+a AS (SELECT CAST(min(date) AS TIMESTAMP) AS t FROM dim_dates WHERE age_days = 0),
+hz(horizon_days) AS (VALUES (30), (60), (90)),
+c AS (
+  SELECT strftime(hire_timestamp, '%Y-%m') AS hire_month, hire_timestamp AS h, fire_timestamp AS f,
+         NOT (fire_reason IS NOT NULL AND fire_timestamp IS NULL) AS known_end
+  FROM stg_workers WHERE hire_timestamp IS NOT NULL
+)
+SELECT c.hire_month, hz.horizon_days,
+       count(*) FILTER (WHERE c.known_end AND c.h + to_days(hz.horizon_days) <= a.t) AS cycles_matured,
+       count(*) FILTER (WHERE c.known_end AND c.h + to_days(hz.horizon_days) <= a.t
+                          AND (c.f IS NULL OR c.f > c.h + to_days(hz.horizon_days))) AS cycles_retained,
+       CAST(count(*) FILTER (WHERE c.known_end AND c.h + to_days(hz.horizon_days) <= a.t
+                          AND (c.f IS NULL OR c.f > c.h + to_days(hz.horizon_days))) AS DOUBLE)
+         / NULLIF(count(*) FILTER (WHERE c.known_end AND c.h + to_days(hz.horizon_days) <= a.t), 0) AS retention_rate
+FROM c CROSS JOIN hz CROSS JOIN a
+GROUP BY c.hire_month, hz.horizon_days
+"""

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from taskpulse.operators import metrics, workforce
+from taskpulse.plans.checks import as_of_from_calendar
 from taskpulse.plans.models import (
     calendar,
     staged_task_events,
@@ -88,3 +89,9 @@ def worker_task_output(spark: SparkSession, source_dir: str) -> DataFrame:
     return workforce.worker_task_output(
         tasks, staged_task_events(spark, source_dir), staged_workers(spark, source_dir), worker_dim(spark, source_dir), hot
     )
+
+
+def hire_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of employment cycles still running 30, 60 and 90 days after
+    hire, per month of hire, as of the calendar's as-of day."""
+    return workforce.hire_cohort_retention(staged_workers(spark, source_dir), as_of_from_calendar(spark, source_dir))

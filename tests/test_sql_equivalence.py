@@ -82,6 +82,7 @@ CASES = [
     (marts.quality_test_suite, sql.QUALITY_TEST_SUITE),
     (marts.build_all_marts, sql.BUILD_ALL_MARTS),
     (reports.worker_task_output, sql.WORKER_TASK_OUTPUT),
+    (reports.hire_cohort_retention, sql.HIRE_COHORT_RETENTION),
 ]
 
 

@@ -145,3 +145,30 @@ def test_job_on_sample_keeps_every_task(spark, small_dir):
     )
     created = out.groupBy().sum("tasks_created").collect()[0][0]
     assert created >= distinct_pairs
+
+
+def test_cohort_retention_by_hand(spark):
+    # made-up cycles, all hired in June 2025, looked at on 2025-09-01
+    rows = [
+        (1, "standard", 0, T(2025, 6, 1), None, 1, None),  # running: retained at every horizon
+        (2, "standard", 0, T(2025, 6, 1), T(2025, 7, 15), 1, "QUIT"),  # ends between day 30 and 60
+        (3, "standard", 0, T(2025, 6, 1), T(2025, 5, 1), 1, "FIRED"),  # fire before hire: never retained
+        (4, "standard", 0, T(2025, 6, 1), None, 1, "UNKNOWN"),  # unknown end: left out
+        (5, "standard", 0, T(2025, 6, 10), T(2025, 7, 10), 1, "QUIT"),  # fired exactly at day 30
+        (6, "standard", 0, None, None, 1, None),  # no hire time: no cohort
+        (7, "standard", 0, T(2025, 8, 20), None, 1, None),  # too recent to mature
+    ]
+    cycles = staging.stg_workers(spark.createDataFrame(rows, WORKER_SCHEMA))
+    out = workforce.hire_cohort_retention(cycles, dt.datetime(2025, 9, 1))
+    assert tuple(out.columns) == workforce.HIRE_COHORT_RETENTION_COLUMNS
+    got = {(r["hire_month"], r["horizon_days"]): (r["cycles_matured"], r["cycles_retained"]) for r in out.collect()}
+    assert got == {
+        ("2025-06", 30): (4, 2),
+        ("2025-06", 60): (4, 1),
+        ("2025-06", 90): (3, 1),
+        ("2025-08", 30): (0, 0),
+        ("2025-08", 60): (0, 0),
+        ("2025-08", 90): (0, 0),
+    }
+    rate = {(r["hire_month"], r["horizon_days"]): r["retention_rate"] for r in out.collect()}
+    assert rate[("2025-06", 30)] == 0.5 and rate[("2025-08", 30)] is None
