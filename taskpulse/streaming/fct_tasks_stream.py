@@ -8,7 +8,9 @@ written by two queries at once.  For each micro-batch:
    with the batch id (overwriting that batch's folders, so a retried batch
    stores them once);
 2. the task ids the batch touches, as task id or event id, are rebuilt from
-   every raw row stored so far, read only from the touched buckets;
+   every raw row stored so far, read only from the touched buckets; touched
+   ids whose events match no stored task are skipped, since they add no
+   rows, so the stored events of a damaged id are never re-read;
 3. the target keeps the same bucket layout; the new content of the touched
    buckets (old rows of untouched ids plus the rebuilt rows) is staged and
    then swapped in by dynamic partition overwrite, so untouched buckets are
@@ -106,8 +108,10 @@ class FactStreamWriter:
         if not buckets:
             return
 
-        ids = touched.select("id")
-        keyed_tasks = raw_tasks.filter(F.col("bucket").isin(buckets)).join(ids, on="id", how="left_semi")
+        # Only ids with a stored task row can have fact rows; an id whose
+        # events match no task (however many it carries) is not re-read.
+        keyed_tasks = raw_tasks.filter(F.col("bucket").isin(buckets)).join(touched.select("id"), on="id", how="left_semi")
+        ids = keyed_tasks.filter(F.col("id").isNotNull()).select("id").distinct()
         keyed_events = raw_events.filter(F.col("bucket").isin(buckets)).join(ids, on="id", how="left_semi")
         rebuilt = fct_tasks(stg_tasks(keyed_tasks), stg_task_events(keyed_events))
         no_events = spark.createDataFrame([], TASK_EVENT_RAW)
