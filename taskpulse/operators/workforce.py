@@ -1,5 +1,5 @@
 """Workforce over time: worker output by employment status at task creation,
-and how long employment cycles last by month of hire.
+how long employment cycles last by month of hire, and daily headcount.
 
 Whether a worker was employed at a task's creation is a range join: the
 task's worker and creation time against the worker's employment cycles
@@ -22,7 +22,10 @@ shared account):
 
 Cohort retention counts cycle rows per month of hire that were still
 running a fixed number of days after hire, in one aggregation over the
-cycles.
+cycles.  Daily headcount never expands cycles into worker-days: each cycle
+adds +1 on its hire day and -1 on its end day, the changes are summed per
+day (one row per day after a partial aggregation) and a running total over
+the day spine gives the count.
 """
 
 from __future__ import annotations
@@ -30,7 +33,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from taskpulse.functions.expressions import ratio
@@ -213,3 +216,58 @@ def hire_cohort_retention(
         .withColumn("retention_rate", ratio(F.col("cycles_retained"), F.col("cycles_matured")))
         .select(*HIRE_COHORT_RETENTION_COLUMNS)
     )
+
+
+DAILY_HEADCOUNT_COLUMNS = ("date", "hires", "ends", "running_cycles")
+
+
+def _counted_spans(cycles: DataFrame) -> DataFrame:
+    """First and end day of each cycle row that runs at the end of at least
+    one day: from its hire day up to, not including, its fire day.  Rows with
+    a fire reason but no fire time (unknown end) and rows without a hire time
+    are left out."""
+    hire_day = F.to_date(F.col("hire_timestamp"))
+    fire_day = F.to_date(F.col("fire_timestamp"))
+    unknown_end = F.col("fire_reason").isNotNull() & F.col("fire_timestamp").isNull()
+    return cycles.filter(
+        F.col("hire_timestamp").isNotNull() & ~unknown_end & (fire_day.isNull() | (fire_day > hire_day))
+    ).select(hire_day.alias("_start"), fire_day.alias("_end"))
+
+
+def daily_headcount(cycles: DataFrame, days: DataFrame) -> DataFrame:
+    """Per day of ``days`` (a ``date`` column): cycle rows hired that day,
+    ended that day, and running at its end, counting hires from before the
+    first day.  A worker with two overlapping cycles counts once per cycle.
+
+    Changes and spine days are summed per day (partial aggregation, one row
+    per distinct day), so the running total's single-partition window holds
+    one row per day, bounded by the date span rather than by the data."""
+    spans = _counted_spans(cycles)
+    changes = spans.select(
+        F.col("_start").alias("day"), F.lit(1).alias("_hire"), F.lit(0).alias("_end"), F.lit(False).alias("_listed")
+    ).unionByName(
+        spans.filter(F.col("_end").isNotNull()).select(
+            F.col("_end").alias("day"), F.lit(0).alias("_hire"), F.lit(1).alias("_end"), F.lit(False).alias("_listed")
+        )
+    )
+    listed = days.select(
+        F.col("date").alias("day"), F.lit(0).alias("_hire"), F.lit(0).alias("_end"), F.lit(True).alias("_listed")
+    )
+    per_day = (
+        changes.unionByName(listed)
+        .filter(F.col("day").isNotNull())
+        .groupBy("day")
+        .agg(
+            F.sum("_hire").cast("bigint").alias("hires"),
+            F.sum("_end").cast("bigint").alias("ends"),
+            F.max("_listed").alias("_listed"),
+        )
+    )
+    running = F.sum(F.col("hires") - F.col("ends")).over(
+        Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return (
+        per_day.withColumn("running_cycles", running.cast("bigint"))
+        .filter(F.col("_listed"))
+        .select(F.col("day").alias("date"), "hires", "ends", "running_cycles")
+    )

@@ -809,3 +809,18 @@ SELECT c.hire_month, hz.horizon_days,
 FROM c CROSS JOIN hz CROSS JOIN a
 GROUP BY c.hire_month, hz.horizon_days
 """
+
+DAILY_HEADCOUNT = f"""WITH stg_workers AS ({STG_WORKERS}),
+c AS (
+  SELECT CAST(hire_timestamp AS DATE) AS s, CAST(fire_timestamp AS DATE) AS e
+  FROM stg_workers
+  WHERE hire_timestamp IS NOT NULL
+    AND NOT (fire_reason IS NOT NULL AND fire_timestamp IS NULL)
+    AND (fire_timestamp IS NULL OR CAST(fire_timestamp AS DATE) > CAST(hire_timestamp AS DATE))
+)
+SELECT d.date,
+       (SELECT count(*) FROM c WHERE c.s = d.date) AS hires,
+       (SELECT count(*) FROM c WHERE c.e = d.date) AS ends,
+       (SELECT count(*) FROM c WHERE c.s <= d.date AND (c.e IS NULL OR c.e > d.date)) AS running_cycles
+FROM (SELECT DISTINCT date FROM dim_dates WHERE age_days >= 0) d
+"""

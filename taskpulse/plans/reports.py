@@ -95,3 +95,10 @@ def hire_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     """Share of employment cycles still running 30, 60 and 90 days after
     hire, per month of hire, as of the calendar's as-of day."""
     return workforce.hire_cohort_retention(staged_workers(spark, source_dir), as_of_from_calendar(spark, source_dir))
+
+
+def daily_headcount(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Employment cycles hired, ended and running at the end of each
+    calendar day up to the as-of day (age 0)."""
+    days = calendar(spark, source_dir).filter("age_days >= 0")
+    return workforce.daily_headcount(staged_workers(spark, source_dir), days)

@@ -83,6 +83,7 @@ CASES = [
     (marts.build_all_marts, sql.BUILD_ALL_MARTS),
     (reports.worker_task_output, sql.WORKER_TASK_OUTPUT),
     (reports.hire_cohort_retention, sql.HIRE_COHORT_RETENTION),
+    (reports.daily_headcount, sql.DAILY_HEADCOUNT),
 ]
 
 

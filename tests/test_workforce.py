@@ -172,3 +172,28 @@ def test_cohort_retention_by_hand(spark):
     }
     rate = {(r["hire_month"], r["horizon_days"]): r["retention_rate"] for r in out.collect()}
     assert rate[("2025-06", 30)] == 0.5 and rate[("2025-08", 30)] is None
+
+
+def test_daily_headcount_by_hand(spark):
+    # made-up cycles around a four-day calendar, 2025-06-02 to 2025-06-05
+    rows = [
+        (1, "standard", 0, T(2025, 5, 1, 9), None, 1, None),  # hired before the calendar, still running
+        (2, "standard", 0, T(2025, 5, 1, 9), T(2025, 6, 3, 12), 1, "QUIT"),  # ends on day 2
+        (3, "standard", 0, T(2025, 6, 4, 9), None, 1, None),  # hired on day 3
+        (4, "standard", 0, T(2025, 6, 4, 9), T(2025, 6, 4, 17), 1, "FAILED_EXAM"),  # same-day end: never counted
+        (5, "standard", 0, T(2025, 6, 2, 9), T(2025, 6, 1), 1, "FIRED"),  # fire before hire: never counted
+        (6, "standard", 0, T(2025, 5, 1, 9), None, 1, "UNKNOWN"),  # unknown end: left out
+        (7, "standard", 0, T(2025, 6, 9, 9), None, 1, None),  # after the calendar
+        (8, "standard", 0, None, None, 1, None),  # no hire time
+    ]
+    cycles = staging.stg_workers(spark.createDataFrame(rows, WORKER_SCHEMA))
+    days = spark.createDataFrame([(dt.date(2025, 6, d),) for d in (2, 3, 4, 5)], "date date")
+    out = workforce.daily_headcount(cycles, days)
+    assert tuple(out.columns) == workforce.DAILY_HEADCOUNT_COLUMNS
+    got = sorted(tuple(r) for r in out.collect())
+    assert got == [
+        (dt.date(2025, 6, 2), 0, 0, 2),
+        (dt.date(2025, 6, 3), 0, 1, 1),
+        (dt.date(2025, 6, 4), 1, 0, 2),
+        (dt.date(2025, 6, 5), 0, 0, 2),
+    ]
