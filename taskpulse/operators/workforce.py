@@ -1,5 +1,6 @@
 """Workforce over time: worker output by employment status at task creation,
-how long employment cycles last by month of hire, and daily headcount.
+how long employment cycles last by month of hire, daily headcount, and the
+outcomes of each onboarding exam batch.
 
 Whether a worker was employed at a task's creation is a range join: the
 task's worker and creation time against the worker's employment cycles
@@ -271,3 +272,36 @@ def daily_headcount(cycles: DataFrame, days: DataFrame) -> DataFrame:
         .filter(F.col("_listed"))
         .select(F.col("day").alias("date"), "hires", "ends", "running_cycles")
     )
+
+
+EXAM_BATCH_OUTCOMES_COLUMNS = (
+    "exam_batch_id",
+    "cycles",
+    "failed_exam",
+    "fail_rate",
+    "running_cycles",
+    "median_days_to_fail",
+)
+
+
+def exam_batch_outcomes(cycles: DataFrame) -> DataFrame:
+    """Per onboarding exam batch (NULL batch ids form one group): cycle rows,
+    rows ended by a failed exam (the exact reason ``FAILED_EXAM``), their
+    share, rows still running (no fire reason), and the exact median of whole
+    days from hire to fire over failed-exam rows with both times.  One
+    aggregation with partial aggregation on the map side, so a large batch
+    costs one row per map task; the median's buffer holds one count per
+    distinct day value, not one entry per row."""
+    failed = F.col("fire_reason") == F.lit("FAILED_EXAM")
+    days = F.when(failed, F.datediff(F.col("fire_timestamp"), F.col("hire_timestamp")))
+    return (
+        cycles.groupBy("exam_batch_id")
+        .agg(
+            F.count(F.lit(1)).alias("cycles"),
+            F.count_if(failed).alias("failed_exam"),
+            F.count_if(F.col("fire_reason").isNull()).alias("running_cycles"),
+            F.percentile(days, F.lit(0.5)).alias("median_days_to_fail"),
+        )
+        .withColumn("fail_rate", ratio(F.col("failed_exam"), F.col("cycles")))
+        .select(*EXAM_BATCH_OUTCOMES_COLUMNS)
+    )

@@ -824,3 +824,15 @@ SELECT d.date,
        (SELECT count(*) FROM c WHERE c.s <= d.date AND (c.e IS NULL OR c.e > d.date)) AS running_cycles
 FROM (SELECT DISTINCT date FROM dim_dates WHERE age_days >= 0) d
 """
+
+EXAM_BATCH_OUTCOMES = f"""WITH stg_workers AS ({STG_WORKERS})
+SELECT exam_batch_id,
+       count(*) AS cycles,
+       count(*) FILTER (WHERE fire_reason = 'FAILED_EXAM') AS failed_exam,
+       CAST(count(*) FILTER (WHERE fire_reason = 'FAILED_EXAM') AS DOUBLE) / count(*) AS fail_rate,
+       count(*) FILTER (WHERE fire_reason IS NULL) AS running_cycles,
+       quantile_cont(date_diff('day', CAST(hire_timestamp AS DATE), CAST(fire_timestamp AS DATE)), 0.5)
+         FILTER (WHERE fire_reason = 'FAILED_EXAM') AS median_days_to_fail
+FROM stg_workers
+GROUP BY exam_batch_id
+"""

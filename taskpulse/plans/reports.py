@@ -102,3 +102,9 @@ def daily_headcount(spark: SparkSession, source_dir: str) -> DataFrame:
     calendar day up to the as-of day (age 0)."""
     days = calendar(spark, source_dir).filter("age_days >= 0")
     return workforce.daily_headcount(staged_workers(spark, source_dir), days)
+
+
+def exam_batch_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Failed-exam counts and rates, running cycles and median days to a
+    failed exam per onboarding exam batch."""
+    return workforce.exam_batch_outcomes(staged_workers(spark, source_dir))

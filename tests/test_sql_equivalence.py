@@ -84,6 +84,7 @@ CASES = [
     (reports.worker_task_output, sql.WORKER_TASK_OUTPUT),
     (reports.hire_cohort_retention, sql.HIRE_COHORT_RETENTION),
     (reports.daily_headcount, sql.DAILY_HEADCOUNT),
+    (reports.exam_batch_outcomes, sql.EXAM_BATCH_OUTCOMES),
 ]
 
 

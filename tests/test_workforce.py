@@ -197,3 +197,25 @@ def test_daily_headcount_by_hand(spark):
         (dt.date(2025, 6, 4), 1, 0, 2),
         (dt.date(2025, 6, 5), 0, 0, 2),
     ]
+
+
+def test_exam_batch_outcomes_by_hand(spark):
+    # made-up cycles in two exam batches and one without a batch
+    rows = [
+        (1, "standard", 0, T(2025, 6, 1, 9), T(2025, 6, 3, 8), 7, "FAILED_EXAM"),  # 2 days
+        (2, "standard", 0, T(2025, 6, 1, 9), T(2025, 6, 11, 8), 7, "FAILED_EXAM"),  # 10 days
+        (3, "standard", 0, T(2025, 6, 1, 9), None, 7, "FAILED_EXAM"),  # no fire time: no days
+        (4, "standard", 0, T(2025, 6, 1, 9), None, 7, None),  # running
+        (5, "standard", 0, T(2025, 6, 1, 9), T(2025, 6, 2), 7, "failed_exam"),  # other spelling: not counted
+        (6, "standard", 0, T(2025, 6, 1, 9), None, 8, None),
+        (7, "standard", 0, T(2025, 6, 1, 9), T(2025, 7, 1), None, "QUIT"),
+    ]
+    cycles = staging.stg_workers(spark.createDataFrame(rows, WORKER_SCHEMA))
+    out = workforce.exam_batch_outcomes(cycles)
+    assert tuple(out.columns) == workforce.EXAM_BATCH_OUTCOMES_COLUMNS
+    got = {r["exam_batch_id"]: tuple(r)[1:] for r in out.collect()}
+    assert got == {
+        7: (5, 3, 0.6, 1, 6.0),
+        8: (1, 0, 0.0, 1, None),
+        None: (1, 0, 0.0, 0, None),
+    }
