@@ -14,7 +14,7 @@ feeds one ``foreachBatch``.  For each micro-batch:
 3. the target keeps the same bucket layout; the new content of the touched
    buckets (rows of untouched tasks plus the rebuilt rows) is staged and then
    swapped in by dynamic partition overwrite, so untouched buckets are never
-   rewritten.
+   rewritten; the batch then removes its staged copy.
 
 Rebuilt rows replace every stored row of their task, so a retried batch gives
 the same target.  The streaming checkpoint records which files were
@@ -32,7 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 from taskpulse.operators.marts import FCT_TASK_EVENTS_COLUMNS, fct_task_events
 from taskpulse.operators.staging import stg_task_events
 from taskpulse.sources.schemas import TASK_EVENT_RAW
-from taskpulse.streaming.store import bucket_of, path_exists, stored_raw_schema, write_buckets
+from taskpulse.streaming.store import bucket_of, path_exists, remove_staged, stored_raw_schema, write_buckets
 
 
 @dataclass(frozen=True)
@@ -100,6 +100,7 @@ class EventFactStreamWriter:
         staged = f"{lay.staging}/batch={batch_id}"
         content.write.mode("overwrite").parquet(staged)
         write_buckets(spark.read.parquet(staged), lay.target, ["bucket"])
+        remove_staged(spark, staged)
 
 
 def start_fct_task_events_stream(

@@ -14,7 +14,7 @@ written by two queries at once.  For each micro-batch:
 3. the target keeps the same bucket layout; the new content of the touched
    buckets (old rows of untouched ids plus the rebuilt rows) is staged and
    then swapped in by dynamic partition overwrite, so untouched buckets are
-   never rewritten.
+   never rewritten; the batch then removes its staged copy.
 
 A task row with a NULL id can match no event, so it is added once, as it
 arrives, to a bucket of its own; its batch id makes a retried batch replace
@@ -35,7 +35,7 @@ from pyspark.sql.streaming import StreamingQuery
 from taskpulse.operators.marts import FCT_TASKS_COLUMNS, fct_tasks
 from taskpulse.operators.staging import stg_task_events, stg_tasks
 from taskpulse.sources.schemas import TASK_BASE, TASK_EVENT_RAW
-from taskpulse.streaming.store import NULL_BUCKET, bucket_of, path_exists, stored_raw_schema, write_buckets
+from taskpulse.streaming.store import NULL_BUCKET, bucket_of, path_exists, remove_staged, stored_raw_schema, write_buckets
 
 @dataclass(frozen=True)
 class StreamLayout:
@@ -134,6 +134,7 @@ class FactStreamWriter:
         staged = f"{lay.staging}/batch={batch_id}"
         content.write.mode("overwrite").parquet(staged)
         write_buckets(spark.read.parquet(staged), lay.target, ["bucket"])
+        remove_staged(spark, staged)
 
 
 def arrivals(spark: SparkSession, tasks_dir: str, events_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:

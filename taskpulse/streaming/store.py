@@ -25,6 +25,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def remove_staged(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder that the calling micro-batch wrote itself,
+    once its content has been swapped into the target."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def write_buckets(df: DataFrame, path: str, by: list[str]) -> None:
     """Replace only the partitions of ``path`` that ``df`` holds rows for."""
     (

@@ -88,6 +88,7 @@ def test_stream_equals_batch_fact_after_late_and_early_arrivals(spark, scratch_d
     all_events = EVENTS + waves[3][1]
     expected = _fact(spark, all_tasks, all_events)
     assert as_multiset(read_stream_target(spark, store).collect()) == as_multiset(expected.collect())
+    assert not os.listdir(os.path.join(store, "staging"))  # every batch removed its staged copy
     # a restart with nothing new changes nothing
     start_fct_tasks_stream(spark, f"{land_t}/*", f"{land_e}/*", store, buckets=4).awaitTermination()
     assert as_multiset(read_stream_target(spark, store).collect()) == as_multiset(expected.collect())
@@ -113,6 +114,7 @@ def test_event_stream_equals_batch_event_fact(spark, scratch_dir):
     got = read_event_stream_target(spark, store)
     assert got.columns == expected.columns
     assert as_multiset(got.collect()) == as_multiset(expected.collect())
+    assert not os.listdir(os.path.join(store, "staging"))
     start_fct_task_events_stream(spark, f"{land}/*", store, buckets=4).awaitTermination()
     assert as_multiset(read_event_stream_target(spark, store).collect()) == as_multiset(expected.collect())
 
