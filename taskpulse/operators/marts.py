@@ -16,6 +16,10 @@ Plan shapes, chosen for very large inputs with hot keys:
   is broadcast.  Ordinary tasks stay whole and cost one lookup per row.  The
   slice is a pure function of the row, so recomputing a lost partition gives
   the same answer.
+* laying the event fact out by its task's date is one join on (task id,
+  salt): rows of hot ids and NULL ids are salted by a hash of the row and
+  the hot ids' date rows repeated per salt, so a damaged id is spread over
+  all partitions and the event fact is computed once.
 * ``dim_workers`` aggregates cycle statistics per worker and joins them back
   to the cycle rows, which lets adaptive execution split a hot worker's rows.
 """
@@ -337,12 +341,33 @@ def first_task_dates(tasks: DataFrame) -> DataFrame:
     return tasks.filter(F.col("task_id").isNotNull()).groupBy("task_id").agg(F.min("task_date").alias("task_date"))
 
 
-def with_task_date(event_fact: DataFrame, tasks: DataFrame) -> DataFrame:
+def with_task_date(
+    event_fact: DataFrame,
+    tasks: DataFrame,
+    hot_ids: Sequence | None = None,
+    salts: int | None = None,
+) -> DataFrame:
     """Event fact rows with the earliest ``task_date`` of their task; events
-    of unknown tasks get NULL."""
-    return event_fact.join(first_task_dates(tasks), on="task_id", how="left").select(
-        *FCT_TASK_EVENTS_COLUMNS, "task_date"
+    of unknown tasks get NULL.
+
+    One shuffle join on (task id, salt).  Events of ``hot_ids`` (ids holding
+    a large share of all events, such as a damaged id) and of NULL ids get a
+    salt in ``[0, salts)`` from a hash of the row, so recomputing a partition
+    gives the same salt; the date row of each hot id is repeated once per
+    salt (at most ``len(hot_ids) * salts`` rows) and every other row takes
+    salt 0.  No id lands in one partition, and the event fact is computed
+    once.  ``salts`` defaults to the session's shuffle partition count.
+    """
+    n = salts or int(event_fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dates = first_task_dates(tasks)
+    hot = F.col("task_id").isin(list(hot_ids)) if hot_ids else F.lit(False)
+    row_hash = F.xxhash64(*[F.col(c) for c in ("task_id",) + EVENT_ORDER + EVENT_TIEBREAK])
+    salted = event_fact.withColumn(
+        "_salt", F.when(F.col("task_id").isNull() | hot, F.pmod(row_hash, F.lit(n))).otherwise(F.lit(0)).cast("bigint")
     )
+    spread = dates.filter(hot).withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n - 1).cast("bigint"))))
+    keyed = dates.filter(~hot).withColumn("_salt", F.lit(0).cast("bigint")).unionByName(spread)
+    return salted.join(keyed, on=["task_id", "_salt"], how="left").select(*FCT_TASK_EVENTS_COLUMNS, "task_date")
 
 
 # --------------------------------------------------------------------------

@@ -1,7 +1,9 @@
-"""Size checks that guard broadcasts.
+"""Size checks that guard broadcasts, and detection of hot keys.
 
 A side is broadcast only when its size has been measured below a bound; past
 the bound the join falls back to a shuffle join, which scales with the data.
+Hot keys (values that hold a large share of the rows) are found from a sample
+whose size is bounded by the requested slice count, never by the data.
 """
 
 from __future__ import annotations
@@ -18,3 +20,24 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     """
     rows = df.limit(max_rows + 1).count()
     return F.broadcast(df) if rows <= max_rows else df
+
+
+def hot_keys(df: DataFrame, key: str, slices: int, samples_per_slice: int = 64, seed: int = 23) -> list:
+    """Non-NULL values of ``key`` that hold about ``1/slices`` of the rows or
+    more, found from a Bernoulli sample of about ``samples_per_slice * slices``
+    rows.  At most about ``slices`` values come back, whatever the data size."""
+    if slices <= 1:
+        return []
+    total = df.count()
+    if total == 0:
+        return []
+    fraction = min(1.0, samples_per_slice * slices / total)
+    counts = (
+        df.select(key)
+        .filter(F.col(key).isNotNull())
+        .sample(withReplacement=False, fraction=fraction, seed=seed)
+        .groupBy(key)
+        .count()
+        .filter(F.col("count") >= samples_per_slice)
+    )
+    return [r[key] for r in counts.collect()]

@@ -39,7 +39,7 @@ from pyspark.sql import functions as F
 
 from taskpulse.functions.expressions import ratio
 from taskpulse.operators.marts import submitted_task_ids
-from taskpulse.operators.sizing import broadcast_if_small
+from taskpulse.operators.sizing import broadcast_if_small, hot_keys
 
 EMPLOYED = "employed"
 NOT_EMPLOYED = "not_employed"
@@ -54,27 +54,6 @@ WORKER_TASK_OUTPUT_COLUMNS = (
 )
 
 
-def hot_keys(df: DataFrame, key: str, slices: int, samples_per_slice: int = 64, seed: int = 23) -> list:
-    """Non-NULL values of ``key`` that hold about ``1/slices`` of the rows or
-    more, found from a Bernoulli sample of about ``samples_per_slice * slices``
-    rows.  At most about ``slices`` values come back, whatever the data size."""
-    if slices <= 1:
-        return []
-    total = df.count()
-    if total == 0:
-        return []
-    fraction = min(1.0, samples_per_slice * slices / total)
-    counts = (
-        df.select(key)
-        .filter(F.col(key).isNotNull())
-        .sample(withReplacement=False, fraction=fraction, seed=seed)
-        .groupBy(key)
-        .count()
-        .filter(F.col("count") >= samples_per_slice)
-    )
-    return [r[key] for r in counts.collect()]
-
-
 def _covers(task_time, hire, fire):
     return (hire <= task_time) & (fire.isNull() | (task_time < fire))
 

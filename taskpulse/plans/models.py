@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from taskpulse.operators import marts, sinks, staging
+from taskpulse.operators import marts, sinks, sizing, staging
 from taskpulse.session import default_output_root
 from taskpulse.sources.readers import read_source
 
@@ -90,8 +90,10 @@ def build_fct_tasks(spark: SparkSession, source_dir: str, output_root: str | Non
 def build_fct_task_events(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
     """Build and store the event fact, laid out by the earliest task_date of
     each event's task (events of unknown tasks under a NULL date)."""
-    events = event_fact(spark, source_dir)
-    dated = marts.with_task_date(events, staged_tasks(spark, source_dir))
+    staged = staged_task_events(spark, source_dir)
+    slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    hot = sizing.hot_keys(staged, "task_id", slices)
+    dated = marts.with_task_date(marts.fct_task_events(staged), staged_tasks(spark, source_dir), hot)
     path = sinks.write_version(
         dated,
         _root(spark, output_root, "fct_task_events"),

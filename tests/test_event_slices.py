@@ -67,3 +67,22 @@ def test_sliced_lag_with_many_small_slices(spark, samples_per_slice):
 def test_event_fact_on_empty_input(spark):
     events = staging.stg_task_events(spark.createDataFrame([], TASK_EVENT_RAW))
     assert marts.fct_task_events(events, slices=4).count() == 0
+
+
+def test_task_dates_with_salted_hot_ids_equal_a_plain_join(spark):
+    events = staging.stg_task_events(spark.createDataFrame(_events(5), TASK_EVENT_RAW))
+    fact = marts.fct_task_events(events)
+    # made-up tasks: id 7 (the hot id) twice with different days, id 1 once,
+    # a NULL id; ids 2, 3, 11 and 12 have no task
+    tasks = spark.createDataFrame(
+        [(7, "2025-06-02"), (7, "2025-06-01"), (1, "2025-06-03"), (None, "2025-06-04")],
+        "task_id bigint, task_date string",
+    ).withColumn("task_date", F.to_date("task_date"))
+    plain = fact.join(marts.first_task_dates(tasks), on="task_id", how="left").select(
+        *marts.FCT_TASK_EVENTS_COLUMNS, "task_date"
+    )
+    expected = as_multiset(plain.collect())
+    for hot in (None, [7], [7, 1, 99]):
+        got = marts.with_task_date(fact, tasks, hot_ids=hot, salts=5)
+        assert got.columns == [*marts.FCT_TASK_EVENTS_COLUMNS, "task_date"]
+        assert as_multiset(got.collect()) == expected
