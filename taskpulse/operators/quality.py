@@ -66,10 +66,39 @@ def check_not_null(df: DataFrame, cols: Sequence[str], keep: Sequence[str]) -> D
     return out
 
 
-def check_relationship(child: DataFrame, col: str, parent: DataFrame, field: str, keep: Sequence[str]) -> DataFrame:
-    """Child rows whose non-NULL ``col`` matches no parent ``field``."""
+def rows_without_parent(child: DataFrame, col: str, keys: DataFrame, hot_values: Sequence | None = None) -> DataFrame:
+    """Rows of ``child`` whose non-NULL ``col`` is not among ``keys`` (one
+    non-NULL column named ``col``).
+
+    Rows of ``hot_values`` (values holding a large share of the rows) never
+    reach the anti join: those values are looked up among the keys, which
+    brings at most ``len(hot_values)`` rows to the driver, and the rows of
+    the missing ones are kept by a literal filter.  Only the other rows are
+    shuffled, so no value lands in one partition.
+    """
+    present = child.filter(F.col(col).isNotNull())
+    if not hot_values:
+        return present.join(keys, on=col, how="left_anti")
+    hot = F.col(col).isin(list(hot_values))
+    known = {r[0] for r in keys.filter(hot).distinct().collect()}
+    missing = [v for v in hot_values if v not in known]
+    hot_rows = present.filter(F.col(col).isin(missing)) if missing else present.filter(F.lit(False))
+    rest = present.filter(~hot).join(keys.filter(~hot), on=col, how="left_anti")
+    return rest.unionByName(hot_rows)
+
+
+def check_relationship(
+    child: DataFrame,
+    col: str,
+    parent: DataFrame,
+    field: str,
+    keep: Sequence[str],
+    hot_values: Sequence | None = None,
+) -> DataFrame:
+    """Child rows whose non-NULL ``col`` matches no parent ``field``;
+    ``hot_values`` are decided without a shuffle (see ``rows_without_parent``)."""
     keys = parent.select(F.col(field).alias(col)).filter(F.col(col).isNotNull()).distinct()
-    return child.filter(F.col(col).isNotNull()).join(keys, on=col, how="left_anti").select(*keep)
+    return rows_without_parent(child, col, keys, hot_values).select(*keep)
 
 
 def check_accepted_values(df: DataFrame, col: str, values: Sequence[str], check_name: str) -> DataFrame:
@@ -101,14 +130,19 @@ def check_hire_before_fire(worker_base: DataFrame) -> DataFrame:
     )
 
 
-def check_no_orphan_events(task_event_raw: DataFrame, task_ids: DataFrame) -> DataFrame:
+def check_no_orphan_events(task_event_raw: DataFrame, task_ids: DataFrame, hot_ids: Sequence | None = None) -> DataFrame:
     """Event rows whose id is no task id; a NULL id is an orphan too.
 
-    ``task_ids`` is a one-column frame of task ids.  Adaptive execution
-    splits the partition of an id that carries many event rows.
+    ``task_ids`` is a one-column frame of task ids.  Rows with a NULL id are
+    orphans without a join, and the ids in ``hot_ids`` (such as a damaged id
+    carrying many rows) are decided by a lookup of those ids alone, so only
+    ordinary ids are shuffled.
     """
     keys = task_ids.select(F.col(task_ids.columns[0]).alias("id")).filter(F.col("id").isNotNull()).distinct()
-    return task_event_raw.join(keys, on="id", how="left_anti").select(
+    orphans = rows_without_parent(task_event_raw, "id", keys, hot_ids).unionByName(
+        task_event_raw.filter(F.col("id").isNull())
+    )
+    return orphans.select(
         F.col("id").alias("task_id"),
         F.col("ix0").alias("event_sequence"),
         F.col("type").alias("event_type"),
@@ -163,12 +197,20 @@ def check_timestamp_format(df: DataFrame, col: str = "timestamp") -> DataFrame:
     )
 
 
-def data_tests(fct: DataFrame, dim: DataFrame, workers: DataFrame, events: DataFrame) -> dict[str, DataFrame]:
+def data_tests(
+    fct: DataFrame,
+    dim: DataFrame,
+    workers: DataFrame,
+    events: DataFrame,
+    hot_workers: Sequence | None = None,
+    hot_event_ids: Sequence | None = None,
+) -> dict[str, DataFrame]:
     """The model tests of the marts, each as the frame of its failing rows.
 
     ``fct`` is the task fact, ``dim`` the worker dimension, ``workers`` the
     staged employment cycles and ``events`` the staged events.  The unique
-    tests fail once per repeated value, the others once per row.
+    tests fail once per repeated value, the others once per row.  Hot worker
+    and event ids, when given, are checked without a shuffle.
     """
     status_ok = F.col("worker_status").isin(["active", "inactive"])
     fact_ids = fct.select("task_id")
@@ -178,7 +220,7 @@ def data_tests(fct: DataFrame, dim: DataFrame, workers: DataFrame, events: DataF
         "not_null_fct_tasks_task_id": fct.filter(F.col("task_id").isNull()),
         "not_null_fct_tasks_worker_id": fct.filter(F.col("worker_id").isNull()),
         "not_null_dim_workers_worker_id": dim.filter(F.col("worker_id").isNull()),
-        "relationships_fct_tasks_worker_id": check_relationship(fct, "worker_id", dim, "worker_id", fct.columns),
+        "relationships_fct_tasks_worker_id": check_relationship(fct, "worker_id", dim, "worker_id", fct.columns, hot_workers),
         "accepted_values_dim_workers_worker_status": dim.filter(F.col("worker_status").isNotNull() & ~status_ok),
         "assert_hire_before_fire": workers.filter(
             F.col("fire_reason").isNotNull()
@@ -193,6 +235,7 @@ def data_tests(fct: DataFrame, dim: DataFrame, workers: DataFrame, events: DataF
                 F.col("event_timestamp").alias("timestamp"),
             ),
             fact_ids,
+            hot_event_ids,
         ),
         "assert_no_negative_durations": check_no_negative_durations(fct),
     }

@@ -9,10 +9,15 @@ from pyspark.sql import functions as F
 
 from taskpulse.functions.expressions import KNOWN_EVENT_TYPES, parse_datetime_text
 from taskpulse.operators import monitors, quality
+from taskpulse.operators.sizing import hot_keys
 from taskpulse.plans.models import staged_tasks, task_fact, worker_dim
 from taskpulse.sources.readers import read_source, read_sources, try_read_source
 from taskpulse.sources.schemas import SOURCE_KEYS, SOURCE_SCHEMAS, expected_columns
 
+def _slices(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 #: Statuses the worker dimension may hold.
 WORKER_STATUSES = ("active", "inactive")
 
@@ -69,12 +74,14 @@ def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_relationship(spark: SparkSession, source_dir: str) -> DataFrame:
     """Task-fact rows whose worker is missing from the worker dimension."""
+    tasks = staged_tasks(spark, source_dir)
     return quality.check_relationship(
-        staged_tasks(spark, source_dir),
+        tasks,
         "worker_id",
         worker_dim(spark, source_dir),
         "worker_id",
         ("task_id", "worker_id", "insert_time"),
+        hot_keys(tasks, "worker_id", _slices(spark)),
     )
 
 
@@ -94,9 +101,11 @@ def check_hire_before_fire(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_no_orphan_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """Events whose task is not in the task fact (whose ids are the task ids)."""
+    events = read_source(spark, source_dir, "task_event_raw")
     return quality.check_no_orphan_events(
-        read_source(spark, source_dir, "task_event_raw"),
+        events,
         read_source(spark, source_dir, "task_base").select("id"),
+        hot_keys(events, "id", _slices(spark)),
     )
 
 

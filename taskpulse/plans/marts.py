@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taskpulse.operators import quality, sinks
+from taskpulse.operators.sizing import hot_keys
 from taskpulse.plans import models
 from taskpulse.plans.checks import id_integrity_gate
 from taskpulse.session import default_output_root
@@ -55,8 +56,11 @@ def run_quality_suite(
     """Run every model test, store each test's failing rows as a new version
     under ``<output_root>/quality/<test>``, and return one row per test with
     its failure count and verdict."""
+    slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    hot_workers = hot_keys(fct, "worker_id", slices)
+    hot_event_ids = hot_keys(events, "task_id", slices)
     rows = []
-    for name, failing in quality.data_tests(fct, dim, workers, events).items():
+    for name, failing in quality.data_tests(fct, dim, workers, events, hot_workers, hot_event_ids).items():
         try:
             path = sinks.write_version(failing, f"{output_root}/quality/{name}")
             failures = spark.read.parquet(path).count()

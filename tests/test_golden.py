@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from taskpulse.operators import lifecycle, marts, metrics, profiling, quality, staging
 from taskpulse.sources.calendar import dim_dates
+from taskpulse.sources.schemas import TASK_EVENT_RAW
+from tests.conftest import as_multiset
 from tests.fixtures import events_df, tasks_df, workers_df
 
 
@@ -120,3 +122,24 @@ def test_stage_funnel_and_patterns(spark, fct):
     patterns = {r.pattern: r.tasks for r in lifecycle.lifecycle_patterns(events_df(spark)).collect()}
     # 1, 5 and 8 are simple; 3 resubmits; 4 is reviewed; 2 (a tie) and 6 are other
     assert patterns == {"simple": 3, "complex": 0, "resubmit": 1, "reviewed": 1, "other": 2}
+
+
+def test_hot_values_in_anti_joins_give_the_plain_result(spark):
+    # made-up rows: value 1 is frequent and has a parent, value 2 is frequent
+    # and has none, 3 has a parent, 4 has none, and some values are NULL
+    child_rows = [(1, i) for i in range(30)] + [(2, i) for i in range(20)] + [(3, 0), (4, 0), (None, 0), (None, 1)]
+    child = spark.createDataFrame(child_rows, "v bigint, n int")
+    keys = spark.createDataFrame([(1,), (3,), (None,)], "v bigint").filter("v IS NOT NULL")
+    plain = as_multiset(quality.rows_without_parent(child, "v", keys).collect())
+    assert plain == as_multiset([(2, i) for i in range(20)] + [(4, 0)])
+    for hot in ([1], [2], [1, 2, 99]):
+        assert as_multiset(quality.rows_without_parent(child, "v", keys, hot).collect()) == plain
+    events = spark.createDataFrame(
+        [(i, 0, "ACQUIRED", "10:00:00", None, None) for i in (1, 1, 2, 2, 5)] + [(None, 0, "ACQUIRED", None, None, None)],
+        TASK_EVENT_RAW,
+    )
+    task_ids = spark.createDataFrame([(1,), (5,)], "id bigint")
+    expected = as_multiset(quality.check_no_orphan_events(events, task_ids).collect())
+    assert len(expected) == 2 and sum(expected.values()) == 3  # both rows of id 2 and the NULL id
+    for hot in ([1], [2], [1, 2]):
+        assert as_multiset(quality.check_no_orphan_events(events, task_ids, hot).collect()) == expected
