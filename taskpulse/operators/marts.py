@@ -323,11 +323,7 @@ def previous_event(events: DataFrame, slices: int | None = None, samples_per_sli
     )
 
 
-def fct_task_events(events: DataFrame, slices: int | None = None) -> DataFrame:
-    """Event fact: every staged event with its predecessor in the task, the
-    minutes since it (negative values stay) and a first-event flag, which is
-    true whenever the previous type is NULL."""
-    with_prev = previous_event(events, slices)
+def _event_fact_columns(with_prev: DataFrame) -> DataFrame:
     return with_prev.select(
         *[c for c in FCT_TASK_EVENTS_COLUMNS[:9]],
         minutes_between_text("prev_event_timestamp", "event_timestamp").alias("minutes_since_prev_event"),
@@ -335,6 +331,90 @@ def fct_task_events(events: DataFrame, slices: int | None = None) -> DataFrame:
     )
 
 
+def fct_task_events(events: DataFrame, slices: int | None = None) -> DataFrame:
+    """Event fact: every staged event with its predecessor in the task, the
+    minutes since it (negative values stay) and a first-event flag, which is
+    true whenever the previous type is NULL."""
+    return _event_fact_columns(previous_event(events, slices))
+
+
+#: Columns of a staged event, the input of the event fact.
+STAGED_EVENT_COLUMNS = FCT_TASK_EVENTS_COLUMNS[:7]
+
+
+def split_for_new_events(
+    stored: DataFrame,
+    new_events: DataFrame,
+    max_broadcast_tasks: int = 1_000_000,
+) -> tuple[DataFrame, DataFrame]:
+    """Split the event-fact rows ``stored`` for adding the staged
+    ``new_events``: returns ``(kept, to_link)``.
+
+    ``kept`` are the stored rows whose links cannot change: rows of untouched
+    tasks and, per touched task, rows ordered before its earliest new event.
+    ``to_link`` holds staged events to be linked again: the new events, the
+    stored rows at or after that point, and the last kept row of the task
+    (``_anchor`` true) as the predecessor of the first one.  NULL task ids
+    form one task.  The per-task start points (one row per touched task) are
+    broadcast when there are at most ``max_broadcast_tasks`` of them, else
+    joined by shuffle.
+    """
+    order = EVENT_ORDER + EVENT_TIEBREAK
+    key = F.struct(*[F.col(c) for c in order])
+    staged_new = new_events.select(*STAGED_EVENT_COLUMNS)
+    starts = broadcast_if_small(
+        staged_new.groupBy(F.col("task_id").alias("_touched")).agg(F.min(key).alias("_from")),
+        max_broadcast_tasks,
+    )
+    marked = stored.select(*FCT_TASK_EVENTS_COLUMNS).join(
+        starts, F.col("task_id").eqNullSafe(F.col("_touched")), "left"
+    )
+    touched = F.col("_from").isNotNull()
+    relink = touched & (key >= F.col("_from"))
+    kept = marked.filter(~relink)
+    anchors = (
+        kept.filter(touched)
+        .groupBy("task_id")
+        .agg(F.max_by(F.struct(*STAGED_EVENT_COLUMNS[1:]), key).alias("_last"))
+        .select("task_id", "_last.*")
+    )
+    to_link = (
+        marked.filter(relink)
+        .select(*STAGED_EVENT_COLUMNS, F.lit(False).alias("_anchor"))
+        .unionByName(staged_new.withColumn("_anchor", F.lit(False)))
+        .unionByName(anchors.withColumn("_anchor", F.lit(True)))
+    )
+    return kept.select(*FCT_TASK_EVENTS_COLUMNS), to_link
+
+
+def link_events(to_link: DataFrame, slices: int | None = None) -> DataFrame:
+    """Event-fact rows of ``to_link`` (from ``split_for_new_events``), linked
+    with the event fact's own hot-task slicing; anchor rows drop out."""
+    return _event_fact_columns(previous_event(to_link, slices).filter(~F.col("_anchor")))
+
+
+def add_events_to_fact(
+    stored: DataFrame,
+    new_events: DataFrame,
+    slices: int | None = None,
+    max_broadcast_tasks: int = 1_000_000,
+) -> DataFrame:
+    """The event fact after the staged ``new_events`` join the event-fact
+    rows ``stored``; equal to ``fct_task_events`` over both sets of events.
+
+    Per task, only what can change is linked again: every stored row ordered
+    at or after the task's earliest new event, plus the new events, with the
+    last earlier row carried along as their predecessor.  Earlier rows and
+    rows of untouched tasks pass through as they are, so when events arrive
+    in order (the usual case) a long task costs a few rows, not all of its
+    history.  Callers that can store an intermediate (a stream's staging
+    folder) may write ``to_link`` of ``split_for_new_events`` once and pass
+    it to ``link_events``, since the linking reads it several times.
+    """
+    kept, to_link = split_for_new_events(stored, new_events, max_broadcast_tasks)
+    return kept.unionByName(link_events(to_link, slices))
+
+
 def first_task_dates(tasks: DataFrame) -> DataFrame:
     """Earliest creation date per non-NULL task id, used to lay out the event
     fact by the date of its task."""

@@ -14,14 +14,15 @@ from taskpulse.plans.models import staged_tasks, task_fact, worker_dim
 from taskpulse.sources.readers import read_source, read_sources, try_read_source
 from taskpulse.sources.schemas import SOURCE_KEYS, SOURCE_SCHEMAS, expected_columns
 
-def _slices(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 #: Statuses the worker dimension may hold.
 WORKER_STATUSES = ("active", "inactive")
 
 
+def _slices(spark: SparkSession) -> int:
+    """The shuffle partition count, which bounds how many hot keys are split out."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def calendar_anchor(dates: DataFrame) -> DataFrame:
     """The earliest calendar date whose age is 0 (the as-of day), or no row."""
     return dates.filter(F.col("age_days") == 0).agg(F.min("date").alias("date")).filter(F.col("date").isNotNull())

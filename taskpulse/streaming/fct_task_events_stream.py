@@ -5,20 +5,24 @@ feeds one ``foreachBatch``.  For each micro-batch:
 
 1. the new raw rows are stored, bucketed by a hash of the task id and tagged
    with the batch id (overwriting that batch's folders, so a retried batch
-   stores them once);
-2. every task the batch touches (NULL ids form one task, as in the fact) is
-   rebuilt from all raw events stored so far, read only from the touched
-   buckets, so previous-event links are right wherever in a task's order a
-   new event lands; the rebuild uses the event fact's own hot-task slicing,
-   so a task carrying a large share of all events is not one task's work;
+   stores them once); the raw store keeps every arrival, so the fact can be
+   rebuilt from it;
+2. the stored fact rows of the touched buckets are read and the new events
+   are added with ``add_events_to_fact``: per touched task only the rows at
+   or after its earliest new event are re-linked, with the last earlier row
+   as their predecessor, so a late event inserted mid-task relinks its
+   successor while a task's older history is not recomputed (NULL ids form
+   one task, as in the fact);
 3. the target keeps the same bucket layout; the new content of the touched
-   buckets (rows of untouched tasks plus the rebuilt rows) is staged and then
-   swapped in by dynamic partition overwrite, so untouched buckets are never
-   rewritten; the batch then removes its staged copy.
-
-Rebuilt rows replace every stored row of their task, so a retried batch gives
-the same target.  The streaming checkpoint records which files were
-processed, so a restart resumes without loss or double counting.
+   buckets is staged and then swapped in by dynamic partition overwrite, so
+   untouched buckets are never rewritten; a marker then records the batch as
+   applied and the batch removes its staged copy.
+
+Adding events is not idempotent, so a retried batch must not add them twice:
+a batch whose marker exists is skipped, and a batch whose staged copy was
+completely written repeats only the swap from that copy (which gives the same
+target however often it runs).  The streaming checkpoint records which files
+were processed, so a restart resumes without loss or double counting.
 """
 
 from __future__ import annotations
@@ -29,10 +33,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from taskpulse.operators.marts import FCT_TASK_EVENTS_COLUMNS, fct_task_events
+from taskpulse.operators.marts import FCT_TASK_EVENTS_COLUMNS, fct_task_events, link_events, split_for_new_events
 from taskpulse.operators.staging import stg_task_events
 from taskpulse.sources.schemas import TASK_EVENT_RAW
-from taskpulse.streaming.store import bucket_of, path_exists, remove_staged, stored_raw_schema, write_buckets
+from taskpulse.streaming.store import (
+    bucket_of,
+    make_marker,
+    path_exists,
+    remove_staged,
+    stored_raw_schema,
+    write_buckets,
+)
 
 
 @dataclass(frozen=True)
@@ -53,6 +64,10 @@ class EventStreamLayout:
     def staging(self) -> str:
         return f"{self.root}/staging"
 
+    @property
+    def applied(self) -> str:
+        return f"{self.root}/applied"
+
     @property
     def checkpoint(self) -> str:
         return f"{self.root}/checkpoint"
@@ -69,38 +84,53 @@ class EventFactStreamWriter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         lay = self.layout
-        tag = F.lit(batch_id).cast("bigint")
+        done = f"{lay.applied}/batch={batch_id}"
+        staged = f"{lay.staging}/batch={batch_id}"
+        if path_exists(spark, done):
+            if path_exists(spark, staged):
+                remove_staged(spark, staged)
+            return
+        if not path_exists(spark, f"{staged}/complete"):
+            if not self._stage(batch, batch_id, staged):
+                make_marker(spark, done)
+                return
+        write_buckets(spark.read.parquet(f"{staged}/content"), lay.target, ["bucket"])
+        make_marker(spark, done)
+        remove_staged(spark, staged)
 
+    def _stage(self, batch: DataFrame, batch_id: int, staged: str) -> bool:
+        """Store the batch's raw rows and write the new content of the
+        touched target buckets to ``staged``; False when the batch is empty."""
+        spark = batch.sparkSession
+        lay = self.layout
+        tag = F.lit(batch_id).cast("bigint")
         write_buckets(
             batch.withColumn("bucket", bucket_of(F.col("id"), self.buckets)).withColumn("batch_id", tag),
             lay.raw_events,
             ["bucket", "batch_id"],
         )
         raw = spark.read.schema(stored_raw_schema(TASK_EVENT_RAW)).parquet(lay.raw_events)
-        touched = raw.filter(F.col("batch_id") == tag).select("id", "bucket").distinct()
+        arrived = raw.filter(F.col("batch_id") == tag)
         # At most `buckets` + 1 values reach the driver.
-        buckets = [r["bucket"] for r in touched.select("bucket").distinct().collect()]
+        buckets = [r["bucket"] for r in arrived.select("bucket").distinct().collect()]
         if not buckets:
-            return
-
-        ids = touched.select(F.col("id").alias("_touched"))
-        stored = raw.filter(F.col("bucket").isin(buckets))
-        keyed = stored.join(ids, stored["id"].eqNullSafe(ids["_touched"]), "left_semi").drop("bucket", "batch_id")
-        fresh = fct_task_events(stg_task_events(keyed)).select(
-            *FCT_TASK_EVENTS_COLUMNS, bucket_of(F.col("task_id"), self.buckets).alias("bucket")
-        )
+            return False
 
+        new_events = stg_task_events(arrived.drop("bucket", "batch_id"))
         if path_exists(spark, lay.target):
             old = spark.read.parquet(lay.target).filter(F.col("bucket").isin(buckets))
-            keep = old.join(ids, old["task_id"].eqNullSafe(ids["_touched"]), "left_anti")
-            content = keep.select(*fresh.columns).unionByName(fresh)
+            kept, to_link = split_for_new_events(old, new_events)
+            # written once, as the linking reads it several times
+            to_link.write.mode("overwrite").parquet(f"{staged}/to_link")
+            linked = link_events(spark.read.parquet(f"{staged}/to_link"))
+            content = kept.unionByName(linked)
         else:
-            content = fresh
-
-        staged = f"{lay.staging}/batch={batch_id}"
-        content.write.mode("overwrite").parquet(staged)
-        write_buckets(spark.read.parquet(staged), lay.target, ["bucket"])
-        remove_staged(spark, staged)
+            content = fct_task_events(new_events)
+        content.select(
+            *FCT_TASK_EVENTS_COLUMNS, bucket_of(F.col("task_id"), self.buckets).alias("bucket")
+        ).write.mode("overwrite").parquet(f"{staged}/content")
+        make_marker(spark, f"{staged}/complete")
+        return True
 
 
 def start_fct_task_events_stream(

@@ -33,10 +33,21 @@ def remove_staged(spark: SparkSession, path: str) -> None:
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
+def make_marker(spark: SparkSession, path: str) -> None:
+    """Create the empty folder ``path``, a marker that a step has finished."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
+
+
 def write_buckets(df: DataFrame, path: str, by: list[str]) -> None:
-    """Replace only the partitions of ``path`` that ``df`` holds rows for."""
+    """Replace only the partitions of ``path`` that ``df`` holds rows for.
+
+    Rows are gathered by partition value with a rebalance hint, so adaptive
+    execution splits a partition value that holds a large share of the rows
+    over several writer tasks instead of one."""
     (
-        df.repartition(*by)
+        df.hint("rebalance", *by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*by)

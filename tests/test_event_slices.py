@@ -86,3 +86,48 @@ def test_task_dates_with_salted_hot_ids_equal_a_plain_join(spark):
         got = marts.with_task_date(fact, tasks, hot_ids=hot, salts=5)
         assert got.columns == [*marts.FCT_TASK_EVENTS_COLUMNS, "task_date"]
         assert as_multiset(got.collect()) == expected
+
+
+def _fact_rows(df):
+    return as_multiset(df.select(*marts.FCT_TASK_EVENTS_COLUMNS).collect())
+
+
+@pytest.mark.parametrize("slices", [1, 7])
+@pytest.mark.parametrize("seed", [3, 9])
+def test_adding_events_equals_building_from_all(spark, slices, seed):
+    """Events added in three waves (random order, so new rows land before,
+    between and after stored ones) give the fact built from all events."""
+    rows = _events(seed)
+    rng = random.Random(seed)
+    waves = [[], [], []]
+    for r in rows:
+        waves[rng.randrange(3)].append(r)
+
+    def staged(part):
+        return staging.stg_task_events(spark.createDataFrame(part, TASK_EVENT_RAW))
+
+    fact = marts.fct_task_events(staged(waves[0]), slices=slices)
+    for part in waves[1:]:
+        fact = spark.createDataFrame(fact.collect(), fact.schema)
+        fact = marts.add_events_to_fact(fact, staged(part), slices=slices)
+    assert _fact_rows(fact) == _fact_rows(marts.fct_task_events(staged(rows), slices=slices))
+
+
+def test_adding_events_to_an_empty_fact_and_without_new_events(spark):
+    events = staging.stg_task_events(spark.createDataFrame(_events(4), TASK_EVENT_RAW))
+    empty = marts.fct_task_events(events.limit(0))
+    built = marts.fct_task_events(events)
+    assert _fact_rows(marts.add_events_to_fact(empty, events)) == _fact_rows(built)
+    assert _fact_rows(marts.add_events_to_fact(built, events.limit(0))) == _fact_rows(built)
+
+
+def test_in_order_arrivals_relink_only_the_tail(spark):
+    """When new events follow every stored event of their task, the stored
+    rows pass through untouched and only the new rows are linked."""
+    rows = [(5, i, "ACQUIRED" if i == 0 else "SUBMITTED", f"10:{i:02d}:00", None, None) for i in range(30)]
+    stored = marts.fct_task_events(staging.stg_task_events(spark.createDataFrame(rows[:25], TASK_EVENT_RAW)))
+    new = staging.stg_task_events(spark.createDataFrame(rows[25:], TASK_EVENT_RAW))
+    got = marts.add_events_to_fact(stored, new).filter("event_sequence = 25").collect()
+    assert [(r.prev_event_type, r.prev_event_timestamp, r.minutes_since_prev_event, r.is_first_event) for r in got] == [
+        ("SUBMITTED", "10:24:00", 1.0, False)
+    ]

@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 
 from taskpulse.operators import marts, sinks, staging
 from taskpulse.plans.loads import incremental_load, read_fact_table
-from taskpulse.streaming.fct_task_events_stream import read_event_stream_target, start_fct_task_events_stream
+from taskpulse.streaming.fct_task_events_stream import (
+    EventFactStreamWriter,
+    EventStreamLayout,
+    read_event_stream_target,
+    start_fct_task_events_stream,
+)
 from taskpulse.streaming.fct_tasks_stream import read_stream_target, start_fct_tasks_stream
 from tests.conftest import as_multiset
 from tests.fixtures import EVENTS, TASKS, events_df, tasks_df
@@ -119,5 +124,21 @@ def test_event_stream_equals_batch_event_fact(spark, scratch_dir):
     assert as_multiset(read_event_stream_target(spark, store).collect()) == as_multiset(expected.collect())
 
 
+def test_event_stream_batch_retries_add_events_once(spark, scratch_dir):
+    """A micro-batch run again after it was applied, or after its staged copy
+    was written but not swapped in, leaves the same target."""
+    layout = EventStreamLayout(os.path.join(scratch_dir, "store"))
+    writer = EventFactStreamWriter(layout, buckets=4)
+    first, second = events_df(spark, EVENTS[:8]), events_df(spark, EVENTS[8:])
+    writer(first, 0)
+    writer(first, 0)  # retried after it was applied
+    writer._stage(second, 1, f"{layout.staging}/batch=1")  # stopped before the swap
+    writer(second, 1)
+    writer(second, 1)
+    expected = marts.fct_task_events(staging.stg_task_events(events_df(spark, EVENTS)))
+    assert as_multiset(read_event_stream_target(spark, layout.root).collect()) == as_multiset(expected.collect())
+    assert not os.listdir(layout.staging)
+
+
 def test_timestamps_of_fixture_are_naive():
     assert TASKS[0][3] == "2025-12-01 10:00:00" and dt.datetime.fromisoformat(TASKS[0][3]).tzinfo is None
