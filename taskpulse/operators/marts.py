@@ -345,7 +345,7 @@ STAGED_EVENT_COLUMNS = FCT_TASK_EVENTS_COLUMNS[:7]
 def split_for_new_events(
     stored: DataFrame,
     new_events: DataFrame,
-    max_broadcast_tasks: int = 1_000_000,
+    max_broadcast_tasks: int = 100_000,
 ) -> tuple[DataFrame, DataFrame]:
     """Split the event-fact rows ``stored`` for adding the staged
     ``new_events``: returns ``(kept, to_link)``.
@@ -397,7 +397,7 @@ def add_events_to_fact(
     stored: DataFrame,
     new_events: DataFrame,
     slices: int | None = None,
-    max_broadcast_tasks: int = 1_000_000,
+    max_broadcast_tasks: int = 100_000,
 ) -> DataFrame:
     """The event fact after the staged ``new_events`` join the event-fact
     rows ``stored``; equal to ``fct_task_events`` over both sets of events.

@@ -113,6 +113,15 @@ def test_adding_events_equals_building_from_all(spark, slices, seed):
     assert _fact_rows(fact) == _fact_rows(marts.fct_task_events(staged(rows), slices=slices))
 
 
+def test_adding_events_with_shuffled_start_points(spark):
+    """The start points joined by shuffle (bound 0) give the same fact."""
+    rows = _events(6)
+    old = staging.stg_task_events(spark.createDataFrame(rows[::2], TASK_EVENT_RAW))
+    new = staging.stg_task_events(spark.createDataFrame(rows[1::2], TASK_EVENT_RAW))
+    got = marts.add_events_to_fact(marts.fct_task_events(old), new, slices=5, max_broadcast_tasks=0)
+    assert _fact_rows(got) == _fact_rows(marts.fct_task_events(old.unionByName(new), slices=5))
+
+
 def test_adding_events_to_an_empty_fact_and_without_new_events(spark):
     events = staging.stg_task_events(spark.createDataFrame(_events(4), TASK_EVENT_RAW))
     empty = marts.fct_task_events(events.limit(0))
