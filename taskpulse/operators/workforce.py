@@ -284,3 +284,98 @@ def exam_batch_outcomes(cycles: DataFrame) -> DataFrame:
         .withColumn("fail_rate", ratio(F.col("failed_exam"), F.col("cycles")))
         .select(*EXAM_BATCH_OUTCOMES_COLUMNS)
     )
+
+
+FIRST_TASK_RAMP_COLUMNS = (
+    "hire_month",
+    "cycles",
+    "cycles_with_task",
+    "task_start_rate",
+    "median_days_to_first_task",
+)
+
+
+def first_task_ramp(
+    tasks: DataFrame,
+    cycles: DataFrame,
+    max_broadcast_rows: int = 1_000_000,
+) -> DataFrame:
+    """Per month of hire (``yyyy-MM``): employment cycle rows, those in which
+    the worker created at least one task (a task whose creation time the
+    cycle covers: hire inclusive, fire exclusive, a NULL fire open-ended),
+    their share, and the exact median of whole days from hire to the first
+    such task.  Shows how quickly each hiring cohort starts producing.
+
+    ``tasks`` are staged tasks (``worker_id``, ``insert_time``), ``cycles``
+    staged employment cycles; cycle rows without a worker or hire time are
+    left out, and repeated cycle rows count once each.
+
+    No task row meets a cycle in a shuffle keyed by worker alone, so a
+    worker holding a large share of all tasks is not one task's work:
+
+    * tasks are first reduced to the earliest creation time per (worker,
+      day), with partial aggregation; a day after the hire day is covered
+      exactly when its earliest task is before the fire time, so these rows
+      (at most one per worker-day) give the first task after the hire day;
+    * on the hire day itself a task may precede the hire time, so the task
+      rows are matched to the (worker, hire day) of each cycle directly; the
+      distinct cycle spans (dimension-sized) are broadcast when they are at
+      most ``max_broadcast_rows`` rows, else joined by a shuffle on (worker,
+      day), which bounds a group by one worker-day;
+    * the median's buffer holds one count per distinct day value.
+    """
+    worker, hire, fire = F.col("worker_id"), F.col("hire_timestamp"), F.col("fire_timestamp")
+    spans = (
+        cycles.filter(worker.isNotNull() & hire.isNotNull())
+        .groupBy("worker_id", "hire_timestamp", "fire_timestamp")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+    )
+    span_keys = spans.select(
+        F.col("worker_id").alias("_w"),
+        F.col("hire_timestamp").alias("_hire"),
+        F.col("fire_timestamp").alias("_fire"),
+        F.to_date(F.col("hire_timestamp")).alias("_hire_day"),
+    )
+    span_keys = broadcast_if_small(span_keys, max_broadcast_rows)
+    timed = tasks.filter(worker.isNotNull() & F.col("insert_time").isNotNull()).select(
+        "worker_id", "insert_time", F.to_date("insert_time").alias("_day")
+    )
+
+    day_first = timed.groupBy("worker_id", "_day").agg(F.min("insert_time").alias("_t"))
+    later_days = day_first.join(
+        span_keys,
+        (F.col("worker_id") == F.col("_w"))
+        & (F.col("_day") > F.col("_hire_day"))
+        & (F.col("_fire").isNull() | (F.col("_t") < F.col("_fire"))),
+    )
+    hire_day = timed.join(
+        span_keys,
+        (F.col("worker_id") == F.col("_w"))
+        & (F.col("_day") == F.col("_hire_day"))
+        & _covers(F.col("insert_time"), F.col("_hire"), F.col("_fire")),
+    ).select("_w", "_hire", "_fire", F.col("insert_time").alias("_t"))
+
+    candidates = later_days.select("_w", "_hire", "_fire", "_t").unionByName(hire_day)
+    per_span = (
+        spans.select(
+            F.col("worker_id").alias("_w"),
+            F.col("hire_timestamp").alias("_hire"),
+            F.col("fire_timestamp").alias("_fire"),
+            "_rows",
+            F.lit(None).cast(tasks.schema["insert_time"].dataType).alias("_t"),
+        )
+        .unionByName(candidates.withColumn("_rows", F.lit(None).cast("long")))
+        .groupBy("_w", "_hire", "_fire")
+        .agg(F.max("_rows").alias("_rows"), F.min("_t").alias("_first"))
+    )
+    days = F.datediff(F.col("_first"), F.col("_hire"))
+    return (
+        per_span.groupBy(F.date_format("_hire", "yyyy-MM").alias("hire_month"))
+        .agg(
+            F.sum("_rows").alias("cycles"),
+            F.sum(F.when(F.col("_first").isNotNull(), F.col("_rows")).otherwise(F.lit(0))).alias("cycles_with_task"),
+            F.percentile(days, F.lit(0.5), F.col("_rows")).alias("median_days_to_first_task"),
+        )
+        .withColumn("task_start_rate", ratio(F.col("cycles_with_task"), F.col("cycles")))
+        .select(*FIRST_TASK_RAMP_COLUMNS)
+    )

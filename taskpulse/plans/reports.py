@@ -108,3 +108,9 @@ def exam_batch_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Failed-exam counts and rates, running cycles and median days to a
     failed exam per onboarding exam batch."""
     return workforce.exam_batch_outcomes(staged_workers(spark, source_dir))
+
+
+def first_task_ramp(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month of hire: employment cycles, those in which the worker
+    created a task, and the median days from hire to the first such task."""
+    return workforce.first_task_ramp(staged_tasks(spark, source_dir), staged_workers(spark, source_dir))

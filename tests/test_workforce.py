@@ -219,3 +219,55 @@ def test_exam_batch_outcomes_by_hand(spark):
         8: (1, 0, 0.0, 1, None),
         None: (1, 0, 0.0, 0, None),
     }
+
+
+# made-up rows: hire-day tasks before and after the hire time, a worker whose
+# only hire-day task precedes the hire, and a repeated cycle row
+RAMP_TASKS = TASKS + [
+    (20, 20, 9, T(2025, 3, 5, 9), 1, 1, 5.0, None),
+    (21, 20, 9, T(2025, 3, 5, 16), 1, 1, 5.0, None),
+    (22, 21, 9, T(2025, 3, 5, 9), 1, 1, 5.0, None),
+    (23, 21, 9, T(2025, 3, 7, 10), 1, 1, 5.0, None),
+    (24, 22, 9, T(2025, 3, 9, 10), 1, 1, 5.0, None),
+]
+RAMP_WORKERS = WORKERS + [
+    (20, "standard", 0, T(2025, 3, 5, 15), None, 3, None),
+    (21, "standard", 0, T(2025, 3, 5, 15), None, 3, None),
+    (21, "standard", 0, T(2025, 3, 5, 15), None, 3, None),
+    (22, "standard", 0, T(2025, 3, 1), T(2025, 3, 9, 10), 3, "QUIT"),
+]
+
+
+def _ramp_brute_force():
+    months: dict = {}
+    for w in RAMP_WORKERS:
+        worker, hire, fire = w[0], w[3], w[4]
+        if worker is None or hire is None:
+            continue
+        covered = [
+            t[3] for t in RAMP_TASKS
+            if t[1] == worker and t[3] is not None and hire <= t[3] and (fire is None or t[3] < fire)
+        ]
+        cycles, started, days = months.setdefault(hire.strftime("%Y-%m"), [0, 0, []])
+        months[hire.strftime("%Y-%m")][0] += 1
+        if covered:
+            months[hire.strftime("%Y-%m")][1] += 1
+            days.append((min(covered).date() - hire.date()).days)
+    rows = []
+    for month, (cycles, started, days) in months.items():
+        days.sort()
+        n = len(days)
+        median = None if not n else (days[(n - 1) // 2] + days[n // 2]) / 2
+        rows.append((month, cycles, started, started / cycles, median))
+    return Counter(rows)
+
+
+def test_first_task_ramp_matches_brute_force(spark):
+    tasks = staging.stg_tasks(spark.createDataFrame(RAMP_TASKS, TASK_SCHEMA))
+    cycles = staging.stg_workers(spark.createDataFrame(RAMP_WORKERS, WORKER_SCHEMA))
+    want = _ramp_brute_force()
+    assert want[("2025-03", 4, 3, 0.75, 2.0)] == 1  # the hire-day rules are exercised
+    for bound in (1_000_000, 0):  # broadcast spans, then the shuffle join
+        got = workforce.first_task_ramp(tasks, cycles, max_broadcast_rows=bound)
+        assert list(got.columns) == list(workforce.FIRST_TASK_RAMP_COLUMNS)
+        assert _rows(got) == want
