@@ -836,3 +836,29 @@ SELECT exam_batch_id,
 FROM stg_workers
 GROUP BY exam_batch_id
 """
+
+FIRST_TASK_RAMP = f"""WITH stg_workers AS ({STG_WORKERS}),
+stg_tasks AS ({STG_TASKS}),
+cycles AS (
+  SELECT row_number() OVER () AS cycle_row, worker_id, hire_timestamp, fire_timestamp
+  FROM stg_workers
+  WHERE worker_id IS NOT NULL AND hire_timestamp IS NOT NULL
+),
+firsts AS (
+  SELECT c.cycle_row, c.hire_timestamp, min(t.insert_time) AS first_task
+  FROM cycles c
+  LEFT JOIN stg_tasks t
+    ON t.worker_id = c.worker_id
+   AND t.insert_time >= c.hire_timestamp
+   AND (c.fire_timestamp IS NULL OR t.insert_time < c.fire_timestamp)
+  GROUP BY c.cycle_row, c.hire_timestamp
+)
+SELECT strftime(hire_timestamp, '%Y-%m') AS hire_month,
+       count(*) AS cycles,
+       count(first_task) AS cycles_with_task,
+       CAST(count(first_task) AS DOUBLE) / count(*) AS task_start_rate,
+       quantile_cont(date_diff('day', CAST(hire_timestamp AS DATE), CAST(first_task AS DATE)), 0.5)
+         AS median_days_to_first_task
+FROM firsts
+GROUP BY 1
+"""

@@ -85,6 +85,7 @@ CASES = [
     (reports.hire_cohort_retention, sql.HIRE_COHORT_RETENTION),
     (reports.daily_headcount, sql.DAILY_HEADCOUNT),
     (reports.exam_batch_outcomes, sql.EXAM_BATCH_OUTCOMES),
+    (reports.first_task_ramp, sql.FIRST_TASK_RAMP),
 ]
 
 
