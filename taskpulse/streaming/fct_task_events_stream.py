@@ -16,7 +16,8 @@ feeds one ``foreachBatch``.  For each micro-batch:
 3. the target keeps the same bucket layout; the new content of the touched
    buckets is staged and then swapped in by dynamic partition overwrite, so
    untouched buckets are never rewritten; a marker then records the batch as
-   applied and the batch removes its staged copy.
+   applied and the batch removes its staged copy (markers older than the
+   previous batch are removed too, as only the newest batch can be retried).
 
 Adding events is not idempotent, so a retried batch must not add them twice:
 a batch whose marker exists is skipped, and a batch whose staged copy was
@@ -93,10 +94,20 @@ class EventFactStreamWriter:
         if not path_exists(spark, f"{staged}/complete"):
             if not self._stage(batch, batch_id, staged):
                 make_marker(spark, done)
+                self._drop_old_marker(spark, batch_id)
                 return
         write_buckets(spark.read.parquet(f"{staged}/content"), lay.target, ["bucket"])
         make_marker(spark, done)
         remove_staged(spark, staged)
+        self._drop_old_marker(spark, batch_id)
+
+    def _drop_old_marker(self, spark: SparkSession, batch_id: int) -> None:
+        """Only the newest batch can be retried (every earlier one is in the
+        checkpoint's commit log), so the marker of two batches back, which
+        this stream wrote, is no longer needed."""
+        old = f"{self.layout.applied}/batch={batch_id - 2}"
+        if batch_id >= 2 and path_exists(spark, old):
+            remove_staged(spark, old)
 
     def _stage(self, batch: DataFrame, batch_id: int, staged: str) -> bool:
         """Store the batch's raw rows and write the new content of the

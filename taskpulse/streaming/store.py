@@ -26,8 +26,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def remove_staged(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder that the calling micro-batch wrote itself,
-    once its content has been swapped into the target."""
+    """Delete a staging folder or marker that the stream wrote itself, once
+    it is no longer needed."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)

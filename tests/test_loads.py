@@ -138,6 +138,9 @@ def test_event_stream_batch_retries_add_events_once(spark, scratch_dir):
     expected = marts.fct_task_events(staging.stg_task_events(events_df(spark, EVENTS)))
     assert as_multiset(read_event_stream_target(spark, layout.root).collect()) == as_multiset(expected.collect())
     assert not os.listdir(layout.staging)
+    writer(events_df(spark, []), 2)
+    writer(events_df(spark, []), 3)
+    assert sorted(os.listdir(layout.applied)) == ["batch=2", "batch=3"]
 
 
 def test_timestamps_of_fixture_are_naive():
