@@ -2,9 +2,24 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from taskpulse.llm import exact_dedup, mixing, outliers, packing, simhash
+from taskpulse.llm import (
+    exact_dedup,
+    mixing,
+    outliers,
+    packing,
+    pseudonyms,
+    repeated_bytes,
+    repeated_words,
+    simhash,
+    toxicity,
+    warc,
+)
+from taskpulse.session import shared_dir
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -34,3 +49,39 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     """For every piece of every document, its place in a training sequence."""
     return packing.pack_documents(_table(spark, source_dir, "documents"))
+
+
+def pseudonymised_documents(spark: SparkSession, source_dir: str, secret: str = "replace-this-key") -> DataFrame:
+    """Every document with pseudonyms for personal numbers and dates."""
+    return pseudonyms.pseudonymise(_table(spark, source_dir, "documents"), secret)
+
+
+def without_repeated_bytes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every document, the bytes removed as repeated and a digest of the rest."""
+    kept = repeated_bytes.drop_repeated_bytes(_table(spark, source_dir, "documents"))
+    return kept.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def without_repeated_words(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every document, the words removed as repeated and a digest of the rest."""
+    kept = repeated_words.drop_repeated_words(_table(spark, source_dir, "documents"))
+    return kept.withColumn("kept_sha256", F.sha2("kept_text", 256)).drop("kept_text")
+
+
+def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A toxicity score for every document.  Labels of a fifth of the ids are
+    never learnt from, so that the scores can be tested on them."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = _table(spark, source_dir, "labels").filter("toxic is not null").select("doc_id", F.col("toxic").alias("label"))
+    model = toxicity.fit(docs.join(labels.filter(~held_out), "doc_id"))
+    scored = toxicity.score_toxicity(docs, model)
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", "predicted")
+
+
+def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every page as read back from the web archives it was written to."""
+    folder = f"{shared_dir(spark)}/taskpulse/archives-{uuid.uuid4().hex}"
+    archives = warc.write_archives(_table(spark, source_dir, "pages"), folder)
+    whole = warc.read_chunks(archives, with_data=False).filter("last")
+    return whole.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
