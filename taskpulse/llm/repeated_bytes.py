@@ -19,8 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taskpulse.llm.joins import join_salted
-from taskpulse.llm.repeats import Units, merged, repeated_runs
+from taskpulse.llm.repeats import Units, merged, with_runs
 
 WINDOW_BYTES = 400
 
@@ -103,7 +102,7 @@ def equal_neighbours(strings: list[bytes], window: int = WINDOW_BYTES) -> list[n
     return [found[end - 1 - n : end - window] for end, n in zip(ends, lengths)]
 
 
-BYTES = Units(_codes, WINDOW_BYTES, 16, equal_neighbours)
+BYTES = Units(_codes, WINDOW_BYTES, 64, equal_neighbours)
 
 
 def drop_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -126,7 +125,5 @@ def drop_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             out.append((len(raw), int(gone.sum()), spans, np.frombuffer(raw, np.uint8)[~gone].tobytes()))
         return pd.DataFrame(out, columns=["n_bytes", "n_removed", "n_spans", "kept"])
 
-    text = F.col(text_col)
-    rows = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"), F.unhex(F.md5(F.coalesce(text, F.lit("")))).alias("text_id"))
-    found = join_salted(rows, repeated_runs(docs, BYTES, text_col), "text_id", "left", salts=8)
+    found = with_runs(docs, BYTES, id_col, text_col)
     return found.select("doc_id", cut("text", "runs").alias("c")).select("doc_id", "c.*")

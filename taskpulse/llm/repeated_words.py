@@ -7,41 +7,53 @@ removed.  Windows are judged on the input, and never cross documents.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cache
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taskpulse.llm.joins import join_salted
-from taskpulse.llm.repeats import Units, merged, repeated_runs
+from taskpulse.llm.repeats import Units, merged, with_runs
 
 WINDOW_WORDS = 35
-#: Words whose hashes a task remembers.
-KNOWN_WORDS = 500_000
+_BLANK = np.zeros(256, bool)
+_BLANK[list(b" \t\n\r\x0b\x0c")] = True
+_LETTERS = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
+_SLICE_WORDS = 1 << 17
 
 
-class _Hashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > KNOWN_WORDS:
-            self.clear()
-        found = self[word] = xxhash.xxh3_64_intdigest(word)
-        return found
-
-
-_hashes = _Hashes()
+@cache
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of an odd number and of its inverse modulo 2**64."""
+    base = 0x9E3779B97F4A7C15
+    powers = np.full((2, size), [[base], [pow(base, -1, 1 << 64)]], np.uint64)
+    powers[:, 0] = 1
+    return tuple(np.cumprod(powers, axis=1, dtype=np.uint64))
 
 
 def _codes(raw: bytes) -> tuple[np.ndarray, Callable[[int, int], bytes]]:
-    words = raw.split()
-    return np.fromiter(map(_hashes.__getitem__, words), np.uint64, len(words)), lambda a, b: b" ".join(words[a:b])
+    """A hash of every word, from running sums over the bytes.  Different
+    words can share a code, which only means that more windows are compared."""
+    data = np.frombuffer(raw, np.uint8)
+    blank = np.concatenate(([True], _BLANK[data], [True]))
+    edges = np.flatnonzero(blank[1:] != blank[:-1]).reshape(-1, 2)
+    starts, ends = edges[:, 0], edges[:, 1]
+    codes = np.empty(len(starts), np.uint64)
+    for at in range(0, len(starts), _SLICE_WORDS):
+        a, b = starts[at : at + _SLICE_WORDS], ends[at : at + _SLICE_WORDS]
+        part = data[a[0] : b[-1]]
+        up, down = _powers(1 << int(len(part)).bit_length())
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(_LETTERS[part] * up[: len(part)], out=sums[1:])
+        codes[at : at + len(a)] = (sums[b - a[0]] - sums[a - a[0]]) * down[a - a[0]]
+    return codes, lambda i, j: b" ".join(raw[starts[i] : ends[j - 1]].split())
 
 
 def sorted_windows(strings: list[bytes], window: int = WINDOW_WORDS) -> list[np.ndarray]:
     """For each string, which of its windows occur in more than one place.
 
-    Words get numbers, and sorting pairs of numbers names ever longer windows,
+    Words get numbers, and sorting groups of numbers names ever longer windows,
     so equal names mean equal words.
     """
     split = [s.split() for s in strings]
@@ -50,9 +62,15 @@ def sorted_windows(strings: list[bytes], window: int = WINDOW_WORDS) -> list[np.
     names = np.fromiter((known[w] for words in split for w in words), np.int64, lengths.sum())
     width = 1
     while width < window:
+        # Two or, where their numbers fit one integer, three names at once.
+        count = int(names.max()) + 1
         step = min(width, window - width)
-        pairs = names[:-step] * (int(names.max()) + 1) + names[step:]
-        names = np.unique(pairs, return_inverse=True)[1]
+        longer = names[:-step] * count + names[step:]
+        if width + step < window and count < 1 << 21:
+            more = min(width, window - width - step)
+            longer = longer[:-more] * count + names[step + more :]
+            step += more
+        names = np.unique(longer, return_inverse=True)[1]
         width += step
     starts = np.cumsum(lengths) - lengths
     inside = [np.arange(a, a + n - window + 1) for a, n in zip(starts, lengths)]
@@ -83,7 +101,5 @@ def drop_repeated_words(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             out.append((len(words), len(words) - len(kept), b" ".join(kept).decode("utf-8", "surrogatepass")))
         return pd.DataFrame(out, columns=["n_words", "n_removed", "kept_text"])
 
-    text = F.col(text_col)
-    rows = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"), F.unhex(F.md5(F.coalesce(text, F.lit("")))).alias("text_id"))
-    found = join_salted(rows, repeated_runs(docs, WORDS, text_col), "text_id", "left", salts=8)
+    found = with_runs(docs, WORDS, id_col, text_col)
     return found.select("doc_id", cut("text", "runs").alias("c")).select("doc_id", "c.*")

@@ -9,16 +9,17 @@ windows with one key travel together as a single packed string.
    repeated window, so only strings with a repeated key are made, tested
    against a Bloom filter of at most ``FILTER_WORDS`` words.  A fuller filter
    lets more strings through and changes no result.
-2. Equal strings are counted and reduced to one; all windows of a string that
-   occurs twice are repeated.
-3. The distinct strings of a bucket of keys meet in one task, which finds the
-   windows that occur in more than one place.  Keys that hold many strings are
-   split by a second minimiser, so a frequent phrase does not fill one bucket.
+2. Equal strings are counted and reduced to one per map slice before they are
+   shuffled, so a text with very many copies sends few.
+3. The strings of a bucket of keys meet in one task, which finds the windows
+   that occur in more than one place.  Keys that hold many strings are split by
+   a second minimiser, so a frequent phrase does not fill one bucket.
 4. The covered runs return to the texts by a hash of the whole text.
 """
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -34,8 +35,10 @@ from taskpulse.session import shared_dir
 FILTER_WORDS = 1 << 20
 #: Units whose windows are keyed at once; bounds a task's memory for texts of any length.
 SLICE_UNITS = 1 << 20
-#: Bytes of distinct strings in a bucket on average.
+#: Bytes of strings in a bucket on average.
 BUCKET_BYTES = 3_000_000
+#: Runs that are broadcast at most; each takes some 30 bytes.
+BROADCAST_RUNS = 1_000_000
 RUNS = "array<struct<a:int,b:int>>"
 
 
@@ -80,8 +83,10 @@ def _keyed(units: Units, codes: np.ndarray, hot: np.ndarray) -> tuple[np.ndarray
     hashes = _mixed(grams, 1)
     plain = _sliding_min(hashes, width)
     leading = hashes[: len(plain)] == plain
-    if not len(hot) or not (frequent := np.isin(plain, hot)).any():
+    edges = np.flatnonzero(np.concatenate(([True], plain[1:] != plain[:-1])))
+    if not len(hot) or not (frequent := np.isin(plain[edges], hot)).any():
         return plain, plain, leading
+    frequent = np.repeat(frequent, np.diff(np.append(edges, len(plain))))
     second = _sliding_min(_mixed(grams, 2), width)
     return plain, np.where(frequent, _mixed(plain, 3) ^ second, plain), leading
 
@@ -167,27 +172,33 @@ def repeated_runs(docs: DataFrame, units: Units, text_col: str = "text") -> Data
             ids = batch["text_id"]
             for pieces, (piece, first, last, plain, keys, _) in _strings(units, batch["text"], hot):
                 word, mask = _bits(plain)
-                out = []
-                for k in np.flatnonzero(seen[word] & mask == mask):
+                out, known = [], {}
+                for k in np.flatnonzero(seen[word] & mask == mask).tolist():
                     row, start, pack = pieces[piece[k]]
                     a, b = start + int(first[k]), start + int(last[k]) + units.window
-                    out.append((ids[row], a, int(keys[k].view(np.int64)), pack(a, b)))
+                    string = pack(a, b)
+                    string_id = hashlib.md5(string).digest()
+                    if string_id in known:
+                        out[known[string_id]][4] += 1
+                        out.append([ids[row], a, string_id, 0, 0, None])
+                    else:
+                        known[string_id] = len(out)
+                        out.append([ids[row], a, string_id, int(keys[k].view(np.int64)), 1, string])
                 if out:
-                    yield pd.DataFrame(out, columns=["text_id", "start", "key", "string"])
+                    yield pd.DataFrame(out, columns=["text_id", "start", "string_id", "key", "n", "string"])
 
     path = f"{shared_dir(spark)}/taskpulse/strings-{uuid.uuid4().hex}"
     keyed = texts.withColumn("text_id", F.unhex(F.md5(F.coalesce("text", F.lit("")))))
-    keyed.mapInPandas(strings, "text_id binary, start int, key long, string binary").withColumn(
-        "string_id", F.unhex(F.md5("string"))
-    ).write.parquet(path)
+    keyed.mapInPandas(strings, "text_id binary, start int, string_id binary, key long, n int, string binary").write.option(
+        "compression", "zstd"
+    ).parquet(path)
     strings_at = spark.read.parquet(path)
-
-    distinct = strings_at.groupBy("string_id", "key").agg(F.count("*").alias("n"), F.first("string").alias("string"))
-    size = distinct.agg(F.sum(F.length("string"))).first()[0] or 0
-    buckets = int(size // BUCKET_BYTES) + 1
+    packed = strings_at.filter("string is not null").select("string_id", "key", "n", "string")
+    buckets = int((packed.agg(F.sum(F.length("string"))).first()[0] or 0) // BUCKET_BYTES) + 1
 
     def covered(bucket: pd.DataFrame) -> pd.DataFrame:
         out = []
+        bucket = bucket.groupby("string_id", sort=False).agg(n=("n", "sum"), string=("string", "first")).reset_index()
         for string_id, n, mask in zip(bucket["string_id"], bucket["n"], units.repeated(bucket["string"].tolist())):
             if n > 1:
                 mask = np.ones(len(mask), bool)
@@ -197,11 +208,25 @@ def repeated_runs(docs: DataFrame, units: Units, text_col: str = "text") -> Data
         return pd.DataFrame(out, columns=["string_id", "runs"])
 
     bucket = F.pmod(F.xxhash64("key"), F.lit(buckets))
-    runs = distinct.groupBy(bucket.alias("bucket")).applyInPandas(covered, f"string_id binary, runs {RUNS}")
+    runs = packed.groupBy(bucket.alias("bucket")).applyInPandas(covered, f"string_id binary, runs {RUNS}")
     found = join_salted(strings_at.select("text_id", "start", "string_id"), runs, "string_id", salts=8)
     found = found.select("text_id", "start", F.inline("runs"))
     placed = found.select("text_id", (F.col("start") + F.col("a")).alias("a"), (F.col("start") + F.col("b")).alias("b")).distinct()
-    return placed.groupBy("text_id").agg(F.collect_list(F.struct("a", "b")).alias("runs"))
+    return placed.groupBy("text_id").agg(F.collect_list(F.struct("a", "b")).alias("runs")).checkpoint()
+
+
+def with_runs(docs: DataFrame, units: Units, id_col: str, text_col: str) -> DataFrame:
+    """``doc_id``, ``text`` and the ``runs`` that repeated windows cover there.
+
+    The texts only move if the runs are too many to broadcast.
+    """
+    text = F.col(text_col)
+    text_id = F.unhex(F.md5(F.coalesce(text, F.lit(""))))
+    rows = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"), text_id.alias("text_id"))
+    runs = repeated_runs(docs, units, text_col)
+    if (runs.agg(F.sum(F.size("runs"))).first()[0] or 0) <= BROADCAST_RUNS:
+        return rows.join(F.broadcast(runs), "text_id", "left")
+    return join_salted(rows, runs, "text_id", "left", salts=8)
 
 
 def merged(runs: np.ndarray | list | None, size: int) -> np.ndarray:
