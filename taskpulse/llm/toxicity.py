@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 ORDERS = (4, 6, 8)
 FEATURES = 1 << 20
 #: Labelled texts of each class that the regression is fitted to; the log-count ratios use all.
-SAMPLE_ROWS = 3000
+SAMPLE_ROWS = 1500
 #: Features with a smaller absolute log-count ratio tell the classes too little apart to keep.
 MIN_RATIO = 1.0
 #: Features in fewer labelled texts are left out.
@@ -108,10 +108,11 @@ def _regression(rows: list[np.ndarray], label: np.ndarray, ratios: np.ndarray, u
     """Weights of all features from the rows in ``use``, both classes weighing alike."""
     rows, label = [r for r, used in zip(rows, use) if used], label[use]
     lengths = np.array([len(r) for r in rows])
-    row = np.repeat(np.arange(len(rows)), lengths)
-    feature, column = np.unique(np.concatenate([*rows, np.zeros(0, np.int32)]).astype(np.int64), return_inverse=True)
+    row = np.repeat(np.arange(len(rows), dtype=np.int32), lengths)
+    feature, column = np.unique(np.concatenate([*rows, np.zeros(0, np.int32)]), return_inverse=True)
     size = max(np.sqrt(lengths).mean(), 1.0)
-    scaled = ratios[feature][column] / size
+    column = column.astype(np.int32)
+    scaled = (ratios[feature][column] / size).astype(np.float32)
     weight = np.where(label == 1, 0.5 / max(label.sum(), 1), 0.5 / max((1 - label).sum(), 1))
     w, speed, bias, bias_speed = np.zeros(len(feature)), np.zeros(len(feature)), 0.0, 0.0
     for _ in range(STEPS):
