@@ -169,7 +169,9 @@ def fct_tasks(tasks: DataFrame, events: DataFrame) -> DataFrame:
     """Task fact: every staged task row (repeats and NULL ids kept) with the
     lifecycle of its events pivoted in.  Tasks without events keep zero counts
     and NULL times; events of unknown tasks are dropped."""
-    joined = tasks.join(event_summary(events), on="task_id", how="left")
+    # Rows without an id match no event; in the join they would all meet in one partition.
+    known = tasks.filter(F.col("task_id").isNotNull()).join(event_summary(events), on="task_id", how="left")
+    joined = known.unionByName(tasks.filter(F.col("task_id").isNull()), allowMissingColumns=True)
     return task_status_flags(joined).select(*FCT_TASKS_COLUMNS)
 
 

@@ -64,6 +64,12 @@ def _non_batch_submission_rate() -> Column:
     return ratio(F.count_if(_sub() & ~_batch()), F.count_if(~_batch()))
 
 
+def _narrowed(fct: DataFrame, used: Column, by: Sequence[str]) -> DataFrame:
+    """Only the rows that a single total uses, so that the filter runs below
+    the fact's join; with groups all rows stay, to keep groups without any."""
+    return fct if by else fct.filter(used)
+
+
 def tasks_submitted(fct: DataFrame, dates: DataFrame, by: Sequence[str] = ("year_month", "week")) -> DataFrame:
     """Distinct submitted tasks per calendar period of the creation date,
     batch tasks included.  A week spanning two months gives two rows."""
@@ -79,7 +85,7 @@ def time_to_submit(fct: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Mean and median minutes from acquisition to final submission over
     submitted, non-batch tasks with a positive duration."""
     minutes = F.when(_timed(), _minutes())
-    return fct.groupBy(*by).agg(
+    return _narrowed(fct, _timed(), by).groupBy(*by).agg(
         F.avg(minutes).alias("avg_minutes"),
         median(minutes).alias("median_minutes"),
     )
@@ -89,7 +95,7 @@ def tasks_per_active_worker(fct: DataFrame, by: Sequence[str] = ()) -> DataFrame
     """Workers with a submitted task, their distinct submitted tasks (a NULL
     worker's tasks added to the total but the worker not counted) and the
     average per worker."""
-    out = fct.groupBy(*by).agg(
+    out = _narrowed(fct, _sub(), by).groupBy(*by).agg(
         _active_workers().alias("active_workers"),
         _worker_task_pairs().alias("total_tasks"),
     )
@@ -98,7 +104,7 @@ def tasks_per_active_worker(fct: DataFrame, by: Sequence[str] = ()) -> DataFrame
 
 def submission_rate(fct: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Submitted share of non-batch task rows, from 0 to 1."""
-    return fct.groupBy(*by).agg(_non_batch_submission_rate().alias("submission_rate"))
+    return _narrowed(fct, ~_batch(), by).groupBy(*by).agg(_non_batch_submission_rate().alias("submission_rate"))
 
 
 def workforce_status(dim: DataFrame) -> DataFrame:

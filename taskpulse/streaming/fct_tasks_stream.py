@@ -35,7 +35,15 @@ from pyspark.sql.streaming import StreamingQuery
 from taskpulse.operators.marts import FCT_TASKS_COLUMNS, fct_tasks
 from taskpulse.operators.staging import stg_task_events, stg_tasks
 from taskpulse.sources.schemas import TASK_BASE, TASK_EVENT_RAW
-from taskpulse.streaming.store import NULL_BUCKET, bucket_of, path_exists, remove_staged, stored_raw_schema, write_buckets
+from taskpulse.streaming.store import (
+    NULL_BUCKET,
+    bucket_of,
+    make_marker,
+    path_exists,
+    remove_staged,
+    stored_raw_schema,
+    write_buckets,
+)
 
 @dataclass(frozen=True)
 class StreamLayout:
@@ -73,6 +81,25 @@ class FactStreamWriter:
         self.buckets = buckets
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        """Stage the new content of the touched buckets, then swap it in.
+
+        A swap that stops half way leaves buckets missing from the target, so
+        once the staged copy is complete a retry only repeats the swap and
+        never computes from the target again.
+        """
+        spark = batch.sparkSession
+        staged = f"{self.layout.staging}/batch={batch_id}"
+        complete = f"{staged}/complete"
+        if not path_exists(spark, complete):
+            if not self._stage(batch, batch_id, f"{staged}/content"):
+                return
+            make_marker(spark, complete)
+        write_buckets(spark.read.parquet(f"{staged}/content"), self.layout.target, ["bucket"])
+        remove_staged(spark, complete)
+        remove_staged(spark, staged)
+
+    def _stage(self, batch: DataFrame, batch_id: int, path: str) -> bool:
+        """Write the new content of all touched buckets; False if there are none."""
         spark = batch.sparkSession
         lay = self.layout
         tag = F.lit(batch_id).cast("bigint")
@@ -106,7 +133,7 @@ class FactStreamWriter:
         if has_null_tasks:
             buckets.append(NULL_BUCKET)
         if not buckets:
-            return
+            return False
 
         # Only ids with a stored task row can have fact rows; an id whose
         # events match no task (however many it carries) is not re-read.
@@ -131,10 +158,8 @@ class FactStreamWriter:
         else:
             content = fresh
 
-        staged = f"{lay.staging}/batch={batch_id}"
-        content.write.mode("overwrite").parquet(staged)
-        write_buckets(spark.read.parquet(staged), lay.target, ["bucket"])
-        remove_staged(spark, staged)
+        content.write.mode("overwrite").parquet(path)
+        return True
 
 
 def arrivals(spark: SparkSession, tasks_dir: str, events_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from taskpulse.streaming.fct_task_events_stream import (
     read_event_stream_target,
     start_fct_task_events_stream,
 )
-from taskpulse.streaming.fct_tasks_stream import read_stream_target, start_fct_tasks_stream
+from taskpulse.streaming.fct_tasks_stream import FactStreamWriter, StreamLayout, read_stream_target, start_fct_tasks_stream
 from tests.conftest import as_multiset
 from tests.fixtures import EVENTS, TASKS, events_df, tasks_df
 
@@ -145,3 +145,34 @@ def test_event_stream_batch_retries_add_events_once(spark, scratch_dir):
 
 def test_timestamps_of_fixture_are_naive():
     assert TASKS[0][3] == "2025-12-01 10:00:00" and dt.datetime.fromisoformat(TASKS[0][3]).tzinfo is None
+
+
+def test_task_stream_retry_after_an_interrupted_swap(spark, scratch_dir):
+    """A swap that stopped after it had removed target buckets is repeated
+    from the staged copy, and no task is lost."""
+    layout = StreamLayout(os.path.join(scratch_dir, "store"))
+    writer = FactStreamWriter(layout, buckets=2)
+    half = len(TASKS) // 2
+    for number, rows in enumerate((TASKS[:half], TASKS[half:])):
+        tasks, events = tasks_df(spark, rows), events_df(spark, EVENTS if number else [])
+        batch = tasks.select(F.lit("task").alias("_source"), F.struct("*").alias("task")).unionByName(
+            events.select(F.lit("event").alias("_source"), F.struct("*").alias("event")), allowMissingColumns=True
+        )
+        if number:
+            staged = f"{layout.staging}/batch=1"
+            assert writer._stage(batch, 1, f"{staged}/content")
+            os.mkdir(f"{staged}/complete")
+            os.rename(f"{layout.target}/bucket=0", os.path.join(scratch_dir, "lost"))
+        writer(batch, number)
+    writer(batch, 1)  # retried after it was applied
+    expected = marts.fct_tasks(staging.stg_tasks(tasks_df(spark, TASKS)), staging.stg_task_events(events_df(spark, EVENTS)))
+    assert as_multiset(read_stream_target(spark, layout.root).collect()) == as_multiset(expected.collect())
+    assert not os.listdir(layout.staging)
+
+
+def test_tasks_without_id_stay_out_of_the_join(spark):
+    rows = [(None, *t[1:]) for t in TASKS] * 3 + list(TASKS)
+    fact = marts.fct_tasks(staging.stg_tasks(tasks_df(spark, rows)), staging.stg_task_events(events_df(spark, EVENTS)))
+    assert fact.count() == len(rows)
+    without = fact.filter("task_id is null").select("total_event_count", "is_submitted", "acquired_at").distinct().collect()
+    assert [tuple(r) for r in without] == [(0, False, None)]
