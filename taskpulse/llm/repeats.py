@@ -149,7 +149,7 @@ def _repeated_keys(texts: DataFrame, units: Units) -> tuple[np.ndarray, np.ndarr
 
     counted = texts.mapInPandas(keys, "key long").groupBy("key").count().filter("count > 1").checkpoint()
     bits = counted.select("key").mapInPandas(set_bits, "word long, mask long").groupBy("word").agg(F.expr("bit_or(mask)").alias("mask"))
-    found = bits.toPandas()
+    found = bits.toArrow().to_pandas()
     seen = np.zeros(FILTER_WORDS, np.uint64)
     seen[found["word"].to_numpy(np.int64)] = found["mask"].to_numpy(np.int64).view(np.uint64)
     # At most 4,000 keys can each hold over a 4,000th of all strings.

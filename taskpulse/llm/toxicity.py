@@ -64,7 +64,7 @@ def log_count_ratios(labelled: DataFrame) -> np.ndarray:
         yield pd.DataFrame({"feature": at.astype(np.int32), "clean": held[0, at], "toxic": held[1, at]})
 
     counted = labelled.mapInPandas(count, "feature int, clean long, toxic long")
-    total = counted.groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toPandas()
+    total = counted.groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toArrow().to_pandas()
     counts = np.ones((2, FEATURES))
     counts[:, total["feature"].to_numpy(np.int64)] += total[["clean", "toxic"]].to_numpy(float).T
     shares = counts / counts.sum(axis=1, keepdims=True)
@@ -91,7 +91,7 @@ def fit(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Model:
 
     place = F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(1_000_000)) / 1e6
     share = F.when(F.col("label") == 1, sample_rows / sizes[1]).otherwise(sample_rows / sizes[0])
-    sample = labelled.filter(place < share).select("label", telling("text").alias("found")).toPandas()
+    sample = labelled.filter(place < share).select("label", telling("text").alias("found")).toArrow().to_pandas()
     label = sample["label"].to_numpy(float)
     rows = sample["found"].tolist()
     # Scores of texts that a fit has not seen set the scale and the bias.
