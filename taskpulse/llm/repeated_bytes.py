@@ -43,18 +43,18 @@ def suffix_array(values: np.ndarray) -> np.ndarray:
         return np.array(sorted(range(n), key=lambda i: values[i:].tolist()), np.int64)
     s = np.concatenate((values.astype(np.int64), [0, 0, 0]))
     if int(s.max()) >= 1 << 20:
-        s[:n] = _names(s[:n], np.argsort(s[:n], kind="stable"))
+        s[:n] = _names(s[:n], np.argsort(s[:n]))
     # With n of the form 3k + 1, one empty sample keeps the two runs of names apart.
     ones, twos = np.arange(1, n + (n % 3 == 1), 3), np.arange(2, n, 3)
     sample = np.concatenate((ones, twos))
     if int(s.max()) < 1 << 20:
         triples = s[sample] << 42 | s[sample + 1] << 21 | s[sample + 2]
-        order = np.argsort(triples, kind="stable")
+        order = np.argsort(triples)
         names = _names(triples, order)
     else:
         pairs = s[sample] << 31 | s[sample + 1]
-        pairs = _names(pairs, np.argsort(pairs, kind="stable")) << 31 | s[sample + 2]
-        order = np.argsort(pairs, kind="stable")
+        pairs = _names(pairs, np.argsort(pairs)) << 31 | s[sample + 2]
+        order = np.argsort(pairs)
         names = _names(pairs, order)
     if int(names.max()) < len(sample):
         order = suffix_array(names)
@@ -65,13 +65,18 @@ def suffix_array(values: np.ndarray) -> np.ndarray:
     sampled = sampled[sampled < n]
     rest = np.arange(0, n, 3)
     key = s[rest] << 32 | rank[rest + 1]
-    by_key = np.argsort(key, kind="stable")
+    by_key = np.argsort(key)
     rest, key = rest[by_key], key[by_key]
     # Each of the rest comes behind all sampled suffixes that are smaller; the two kinds need different keys.
     first, second = sampled[sampled % 3 == 1], sampled[sampled % 3 == 2]
     smaller = np.searchsorted(s[first] << 32 | rank[first + 1], key)
-    behind = _names(pair := np.concatenate((s[second] << 31 | s[second + 1], s[rest] << 31 | s[rest + 1])), np.argsort(pair, kind="stable"))
-    smaller = smaller + np.searchsorted(behind[: len(second)] << 32 | rank[second + 2], behind[len(second) :] << 32 | rank[rest + 2])
+    bits, rank_bits = int(s.max()).bit_length(), len(sample).bit_length()
+    both = np.concatenate((second, rest))
+    pair = s[both] << bits | s[both + 1]
+    if 2 * bits + rank_bits > 63:
+        pair = _names(pair, np.argsort(pair))
+    pair = pair << rank_bits | rank[both + 2]
+    smaller = smaller + np.searchsorted(pair[: len(second)], pair[len(second) :])
     out = np.empty(n, np.int64)
     place = smaller + np.arange(len(rest))
     free = np.ones(n, bool)

@@ -9,7 +9,7 @@ windows with one key travel together as a single packed string.
    repeated window, so only strings with a repeated key are made, tested
    against a Bloom filter of at most ``FILTER_WORDS`` words.  A fuller filter
    lets more strings through and changes no result.
-2. Equal strings are counted and reduced to one per map slice before they are
+2. Equal strings are counted and reduced to one per batch before they are
    shuffled, so a text with very many copies sends few.
 3. The strings of a bucket of keys meet in one task, which finds the windows
    that occur in more than one place.  Keys that hold many strings are split by
@@ -33,10 +33,12 @@ from taskpulse.llm.joins import join_salted
 from taskpulse.session import shared_dir
 
 FILTER_WORDS = 1 << 20
-#: Units whose windows are keyed at once; bounds a task's memory for texts of any length.
-SLICE_UNITS = 1 << 20
+#: Units whose windows are keyed at once, few enough for the processor's cache.
+SLICE_UNITS = 1 << 16
+#: Rows and bytes of strings that a task holds before it passes them on.
+HELD_ROWS, HELD_BYTES = 50_000, 16_000_000
 #: Bytes of strings in a bucket on average.
-BUCKET_BYTES = 3_000_000
+BUCKET_BYTES = 400_000
 #: Runs that are broadcast at most; each takes some 30 bytes.
 BROADCAST_RUNS = 1_000_000
 RUNS = "array<struct<a:int,b:int>>"
@@ -168,11 +170,12 @@ def repeated_runs(docs: DataFrame, units: Units, text_col: str = "text") -> Data
 
     def strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen, hot = shared.value
+        columns = ["text_id", "start", "string_id", "key", "n", "string"]
+        out, known, held = [], {}, 0
         for batch in batches:
             ids = batch["text_id"]
             for pieces, (piece, first, last, plain, keys, _) in _strings(units, batch["text"], hot):
                 word, mask = _bits(plain)
-                out, known = [], {}
                 for k in np.flatnonzero(seen[word] & mask == mask).tolist():
                     row, start, pack = pieces[piece[k]]
                     a, b = start + int(first[k]), start + int(last[k]) + units.window
@@ -184,8 +187,12 @@ def repeated_runs(docs: DataFrame, units: Units, text_col: str = "text") -> Data
                     else:
                         known[string_id] = len(out)
                         out.append([ids[row], a, string_id, int(keys[k].view(np.int64)), 1, string])
-                if out:
-                    yield pd.DataFrame(out, columns=["text_id", "start", "string_id", "key", "n", "string"])
+                        held += len(string)
+                if len(out) >= HELD_ROWS or held >= HELD_BYTES:
+                    yield pd.DataFrame(out, columns=columns)
+                    out, known, held = [], {}, 0
+        if out:
+            yield pd.DataFrame(out, columns=columns)
 
     path = f"{shared_dir(spark)}/taskpulse/strings-{uuid.uuid4().hex}"
     keyed = texts.withColumn("text_id", F.unhex(F.md5(F.coalesce("text", F.lit("")))))
