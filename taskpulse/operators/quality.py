@@ -7,12 +7,13 @@ return one row with the counts behind their verdict.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taskpulse.functions.expressions import flag, is_datetime_text, is_time_text
+from taskpulse.operators.sizing import hot_keys
 
 
 def check_first_event(task_event_raw: DataFrame) -> DataFrame:
@@ -202,40 +203,42 @@ def data_tests(
     dim: DataFrame,
     workers: DataFrame,
     events: DataFrame,
-    hot_workers: Sequence | None = None,
-    hot_event_ids: Sequence | None = None,
-) -> dict[str, DataFrame]:
-    """The model tests of the marts, each as the frame of its failing rows.
+    slices: int = 1,
+) -> dict[str, Callable[[], DataFrame]]:
+    """The model tests of the marts, each a function that returns its failing
+    rows, so that a test that cannot even be planned stops no other.
 
     ``fct`` is the task fact, ``dim`` the worker dimension, ``workers`` the
     staged employment cycles and ``events`` the staged events.  The unique
-    tests fail once per repeated value, the others once per row.  Hot worker
-    and event ids, when given, are checked without a shuffle.
+    tests fail once per repeated value, the others once per row.  Worker and
+    event ids that hold over one of ``slices`` parts of the rows are checked
+    without a shuffle.
     """
     status_ok = F.col("worker_status").isin(["active", "inactive"])
-    fact_ids = fct.select("task_id")
     return {
-        "unique_fct_tasks_task_id": check_unique(fct, "task_id"),
-        "unique_dim_workers_worker_id": check_unique(dim, "worker_id"),
-        "not_null_fct_tasks_task_id": fct.filter(F.col("task_id").isNull()),
-        "not_null_fct_tasks_worker_id": fct.filter(F.col("worker_id").isNull()),
-        "not_null_dim_workers_worker_id": dim.filter(F.col("worker_id").isNull()),
-        "relationships_fct_tasks_worker_id": check_relationship(fct, "worker_id", dim, "worker_id", fct.columns, hot_workers),
-        "accepted_values_dim_workers_worker_status": dim.filter(F.col("worker_status").isNotNull() & ~status_ok),
-        "assert_hire_before_fire": workers.filter(
+        "unique_fct_tasks_task_id": lambda: check_unique(fct, "task_id"),
+        "unique_dim_workers_worker_id": lambda: check_unique(dim, "worker_id"),
+        "not_null_fct_tasks_task_id": lambda: fct.filter(F.col("task_id").isNull()),
+        "not_null_fct_tasks_worker_id": lambda: fct.filter(F.col("worker_id").isNull()),
+        "not_null_dim_workers_worker_id": lambda: dim.filter(F.col("worker_id").isNull()),
+        "relationships_fct_tasks_worker_id": lambda: check_relationship(
+            fct, "worker_id", dim, "worker_id", fct.columns, hot_keys(fct, "worker_id", slices)
+        ),
+        "accepted_values_dim_workers_worker_status": lambda: dim.filter(F.col("worker_status").isNotNull() & ~status_ok),
+        "assert_hire_before_fire": lambda: workers.filter(
             F.col("fire_reason").isNotNull()
             & F.col("fire_timestamp").isNotNull()
             & (F.col("hire_timestamp") >= F.col("fire_timestamp"))
         ),
-        "assert_no_orphan_events": check_no_orphan_events(
+        "assert_no_orphan_events": lambda: check_no_orphan_events(
             events.select(
                 F.col("task_id").alias("id"),
                 F.col("event_sequence").alias("ix0"),
                 F.col("event_type").alias("type"),
                 F.col("event_timestamp").alias("timestamp"),
             ),
-            fact_ids,
-            hot_event_ids,
+            fct.select("task_id"),
+            hot_keys(events, "task_id", slices),
         ),
-        "assert_no_negative_durations": check_no_negative_durations(fct),
+        "assert_no_negative_durations": lambda: check_no_negative_durations(fct),
     }

@@ -85,15 +85,21 @@ def write_version(
     are shuffled with a rebalance on the partition columns: adaptive
     execution sizes the write tasks from the actual data, splitting a large
     partition value over several tasks and merging small ones, so each folder
-    gets a few well-sized files without a separate sampling pass.
+    gets a few well-sized files without a separate sampling pass.  With
+    ``cluster_by`` alone, rows are range partitioned on it, so every file holds
+    its own key range; a frequent key spreads over several files.
     """
     spark = df.sparkSession
     taken = _all_version_numbers(spark, root)
     path = f"{root.rstrip('/')}/{_VERSION_PREFIX}{(taken[-1] + 1 if taken else 1):06d}"
     out = df
     if partition_by or cluster_by:
-        out = out.hint("rebalance", *partition_by) if partition_by else out.hint("rebalance")
-        out = out.sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in (*partition_by, *cluster_by)])
+        order = [F.col(c).asc_nulls_first() for c in (*partition_by, *cluster_by)]
+        if partition_by:
+            out = out.hint("rebalance", *partition_by)
+        else:
+            out = out.repartitionByRange(*order, F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]))
+        out = out.sortWithinPartitions(*order)
     writer = out.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

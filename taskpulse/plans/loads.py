@@ -4,8 +4,9 @@ Each run reads the newest stored version of the target, takes the source
 rows created strictly after the target's newest ``insert_time`` (all rows on
 a first run or when the target has no time), quarantines candidates whose
 task id is NULL or repeated among the candidates, upserts the rest by task
-id and stores the result as a new version.  A run with no candidates writes
-nothing, so rerunning changes nothing.  Rows created at or before the mark
+id and stores the result as a new version.  The quarantine keeps all rejected
+rows, each once.  A run with nothing new writes nothing, so rerunning changes
+nothing.  Rows created at or before the mark
 are not loaded by design; a full rebuild picks them up.
 """
 
@@ -47,9 +48,13 @@ def incremental_load(
     candidates_ck = candidates.checkpoint(eager=True)
     accepted, quarantined = sinks.split_upsert_candidates(candidates_ck, key)
     n_quarantined = 0
-    if not quarantined.isEmpty():
-        qpath = sinks.write_version(quarantined, f"{target_root.rstrip('/')}_quarantine")
-        n_quarantined = spark.read.parquet(qpath).count()
+    quarantine_root = f"{target_root.rstrip('/')}_quarantine"
+    known = sinks.read_table(spark, quarantine_root)
+    rejected = quarantined if known is None else quarantined.exceptAll(known.select(*quarantined.columns))
+    rejected = rejected.checkpoint(eager=True)
+    if not rejected.isEmpty():
+        n_quarantined = rejected.count()
+        sinks.write_version(rejected if known is None else known.unionByName(rejected), quarantine_root)
     if accepted.isEmpty():
         return LoadResult(sinks.latest_version_path(spark, target_root), 0, n_quarantined)
     merged = sinks.merge_upsert(target.select(*source.columns) if target is not None else None, accepted, key)

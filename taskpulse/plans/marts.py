@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taskpulse.operators import quality, sinks
-from taskpulse.operators.sizing import hot_keys
 from taskpulse.plans import models
 from taskpulse.plans.checks import id_integrity_gate
 from taskpulse.session import default_output_root
@@ -33,8 +32,8 @@ MODEL_DEPENDENCIES = {
     "dim_workers": ("stg_workers",),
 }
 
-#: Models that read event ids and so wait for the id check.
-EVENT_KEYED_MODELS = ("fct_tasks", "fct_task_events")
+#: Stored models; none is built when the id check fails.
+MARTS = ("fct_tasks", "fct_task_events", "dim_workers")
 
 
 class MartBuildError(RuntimeError):
@@ -45,6 +44,15 @@ def _root(spark: SparkSession, output_root: str | None) -> str:
     return (output_root or default_output_root(spark)).rstrip("/")
 
 
+def ids_trusted(spark: SparkSession, source_dir: str) -> bool:
+    """Whether the id check lets the marts be built."""
+    gate = id_integrity_gate(spark, source_dir).first()
+    if gate is not None and not gate["proceed"]:
+        log.warning("event ids failed the integrity check: %s", gate.asDict())
+        return False
+    return True
+
+
 def run_quality_suite(
     spark: SparkSession,
     fct: DataFrame,
@@ -57,12 +65,10 @@ def run_quality_suite(
     under ``<output_root>/quality/<test>``, and return one row per test with
     its failure count and verdict."""
     slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    hot_workers = hot_keys(fct, "worker_id", slices)
-    hot_event_ids = hot_keys(events, "task_id", slices)
     rows = []
-    for name, failing in quality.data_tests(fct, dim, workers, events, hot_workers, hot_event_ids).items():
+    for name, failing in quality.data_tests(fct, dim, workers, events, slices).items():
         try:
-            path = sinks.write_version(failing, f"{output_root}/quality/{name}")
+            path = sinks.write_version(failing(), f"{output_root}/quality/{name}")
             failures = spark.read.parquet(path).count()
         except Exception:  # a broken test is reported as failed; the others still run
             log.exception("data test %s could not run", name)
@@ -75,8 +81,11 @@ def run_quality_suite(
 
 def quality_test_suite(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
     """Build and store the marts from a source folder, then run the tests
-    over the stored tables."""
+    over the stored tables.  Raises when the id check fails, as no mart can be
+    trusted then."""
     root = _root(spark, output_root)
+    if not ids_trusted(spark, source_dir):
+        raise MartBuildError("event ids failed the integrity check; no mart was built")
     fct = models.build_fct_tasks(spark, source_dir, root)
     dim = models.build_dim_workers(spark, source_dir, root)
     return run_quality_suite(
@@ -98,44 +107,40 @@ def build_all_marts(
     """Stage, build, store and test every mart; return rows per model.
 
     Staging models are temporary views.  The facts are stored partitioned by
-    ``task_date`` and the worker dimension is rebuilt in full.  The facts are
-    skipped when the id check says event ids cannot be trusted.  Models that
+    ``task_date`` and the worker dimension is rebuilt in full.  No mart is
+    built when the id check says event ids cannot be trusted; if the check
+    cannot run, only the facts, which need those ids, are skipped.  Models that
     fail or are skipped report NULL rows; with ``strict`` the job raises
     after everything that could run has run.
     """
     root = _root(spark, output_root)
-    gate = id_integrity_gate(spark, source_dir).first()
-    blocked = set() if gate is None or gate["proceed"] else set(EVENT_KEYED_MODELS)
-    if blocked:
-        log.warning("event ids failed the integrity check %s; skipping %s", gate.asDict(), sorted(blocked))
-
-    staged = {
-        "stg_tasks": models.staged_tasks(spark, source_dir),
-        "stg_task_events": models.staged_task_events(spark, source_dir),
-        "stg_workers": models.staged_workers(spark, source_dir),
-    }
+    try:
+        failed = set() if ids_trusted(spark, source_dir) else set(MARTS)
+    except Exception:  # such as a missing source
+        log.exception("the id check could not run")
+        failed = {"fct_tasks", "fct_task_events"}
+
     builders = {
+        "stg_tasks": lambda: sinks.materialize_view(models.staged_tasks(spark, source_dir), "stg_tasks"),
+        "stg_task_events": lambda: sinks.materialize_view(models.staged_task_events(spark, source_dir), "stg_task_events"),
+        "stg_workers": lambda: sinks.materialize_view(models.staged_workers(spark, source_dir), "stg_workers"),
         "fct_tasks": lambda: models.build_fct_tasks(spark, source_dir, root),
         "fct_task_events": lambda: models.build_fct_task_events(spark, source_dir, root),
         "dim_workers": lambda: models.build_dim_workers(spark, source_dir, root),
     }
     built: dict[str, DataFrame] = {}
-    failed: set[str] = set(blocked)
     for name, needs in MODEL_DEPENDENCIES.items():
         if name in failed or any(n in failed for n in needs):
             failed.add(name)
             continue
         try:
-            if name in staged:
-                built[name] = sinks.materialize_view(staged[name], name)
-            else:
-                built[name] = builders[name]()
+            built[name] = builders[name]()
         except Exception:  # stop only the dependents of a failed model
             log.exception("model %s failed", name)
             failed.add(name)
 
     if "fct_tasks" in built and "dim_workers" in built:
-        run_quality_suite(spark, built["fct_tasks"], built["dim_workers"], staged["stg_workers"], staged["stg_task_events"], root)
+        run_quality_suite(spark, built["fct_tasks"], built["dim_workers"], built["stg_workers"], built["stg_task_events"], root)
 
     counts = []
     for name in MODEL_DEPENDENCIES:
