@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 #: Parts that the rows of one key are spread over.
 SALTS = 32
+#: Rows of a lookup table that is broadcast, at some hundred bytes each.
+BROADCAST_ROWS = 20_000
 
 
 def join_salted(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner", salts: int = SALTS) -> DataFrame:
@@ -21,6 +23,12 @@ def join_salted(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     return rows.withColumn("_part", part).join(repeated, [key, "_part"], how).drop("_part")
 
 
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, lookup_rows: int) -> DataFrame:
+    """Join ``rows`` to ``lookup``, which has ``lookup_rows`` rows, one per
+    ``key``: by broadcast up to ``BROADCAST_ROWS``, else salted."""
+    return rows.join(F.broadcast(lookup), key) if lookup_rows <= BROADCAST_ROWS else join_salted(rows, lookup, key)
+
+
 def as_rows(docs: DataFrame) -> DataFrame:
     """Every row packed in one column ``row``, so that columns added beside it
     cannot clash with any name in ``docs``; ``select("row.*")`` unpacks it."""

@@ -6,7 +6,8 @@ rest, the transformed statistics of each language and source are described by
 a minimum-covariance-determinant estimate: centre and covariance of the
 tightest three quarters of its rows, found by concentration steps that start
 from the medians.  Rows too far from the centre in Mahalanobis distance are
-rejected.  All rows take part in every step; a step is one aggregate.
+rejected.  All rows take part in every step; a step is one aggregate, and the
+rows of a large group stay spread over all tasks.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from taskpulse.llm.joins import without_ids
+from taskpulse.llm.joins import join_lookup, without_ids
 from taskpulse.session import shared_dir
 
 MIN_WORDS = 20
@@ -118,7 +119,8 @@ def _with_groups(rows: DataFrame, min_group: int) -> DataFrame:
     small = F.when(F.col("n") < min_group, F.col("n")).otherwise(0)
     sizes = sizes.withColumn("pooled", F.sum(small).over(Window.partitionBy("coarse")))
     grp = F.when(F.col("n") >= min_group, F.col("fine")).when(F.col("pooled") >= min_group, F.col("coarse")).otherwise("all")
-    return rows.withColumn("fine", fine).join(sizes.select("fine", grp.alias("grp")), "fine").drop("fine")
+    groups = sizes.select("fine", grp.alias("grp")).checkpoint()
+    return join_lookup(rows.withColumn("fine", fine), groups, "fine", groups.count()).drop("fine")
 
 
 def _distance() -> Column:
@@ -149,12 +151,13 @@ def estimates(rows: DataFrame) -> DataFrame:
     """``grp``, ``center``, ``inverse`` and ``scale`` from rows with ``grp`` and ``x``."""
     medians = F.array(*[F.percentile_approx(F.col("x")[i], 0.5, 1000) for i in range(_DIM)])
     identity = (np.eye(_DIM) / np.square(list(_FLOORS.values()))).ravel().tolist()
-    found = rows.groupBy("grp").agg(medians.alias("center")).withColumn("inverse", F.array(*map(F.lit, identity)))
+    found = rows.groupBy("grp").agg(medians.alias("center")).withColumn("inverse", F.array(*map(F.lit, identity))).checkpoint()
+    groups = found.count()
     pairs = [(i, j) for i in range(_DIM) for j in range(i, _DIM)]
     for _ in range(CONCENTRATION_STEPS):
-        far = rows.join(found, "grp").withColumn("d", _distance())
+        far = join_lookup(rows, found, "grp", groups).withColumn("d", _distance())
         limits = far.groupBy("grp").agg(F.percentile_approx("d", CORE_SHARE, 1000).alias("limit"))
-        core = far.join(limits, "grp").filter("d <= limit")
+        core = join_lookup(far, limits, "grp", groups).filter("d <= limit")
         sums = core.groupBy("grp").agg(
             F.count("*").alias("n"),
             F.array(*[F.sum(F.col("x")[i]) for i in range(_DIM)]).alias("sums"),
@@ -162,10 +165,10 @@ def estimates(rows: DataFrame) -> DataFrame:
         )
         found = sums.mapInPandas(_inverted, "grp string, center array<double>, inverse array<double>").checkpoint()
     middle = _DIM * (1 - 2 / (9 * _DIM)) ** 3  # median of the chi-squared distribution
-    scale = rows.join(found, "grp").groupBy("grp").agg(
+    scale = join_lookup(rows, found, "grp", groups).groupBy("grp").agg(
         F.greatest(F.percentile_approx(_distance(), 0.5, 1000) / middle, F.lit(1.0)).alias("scale"), F.count("*").alias("size")
     )
-    return found.join(scale, "grp")
+    return found.join(scale, "grp").checkpoint()
 
 
 def judge_quality(
@@ -189,7 +192,8 @@ def judge_quality(
     rows = _with_groups(stats.filter("not base_failed"), min_group).withColumn("x", _transformed())
     limit = _DIM * (1 - 2 / (9 * _DIM) + LIMIT_Z * (2 / (9 * _DIM)) ** 0.5) ** 3  # chi-squared quantile
     share = F.sqrt(_distance() / F.col("scale") / limit)
-    judged = rows.join(estimates(rows.select("grp", "x")), "grp").withColumn("distance", F.when(F.col("size") >= min_group, share))
+    found = estimates(rows.select("grp", "x"))
+    judged = join_lookup(rows, found, "grp", found.count()).withColumn("distance", F.when(F.col("size") >= min_group, share))
     columns = ["doc_id", *_COUNTS[:5], "base_failed"]
     return judged.select(*columns, F.coalesce(F.col("distance") <= 1, F.lit(True)).alias("kept"), "distance").unionByName(
         stats.filter("base_failed").select(*columns, F.lit(False).alias("kept"), F.lit(None).cast("double").alias("distance"))
