@@ -47,13 +47,14 @@ def suffix_array(values: np.ndarray) -> np.ndarray:
     # With n of the form 3k + 1, one empty sample keeps the two runs of names apart.
     ones, twos = np.arange(1, n + (n % 3 == 1), 3), np.arange(2, n, 3)
     sample = np.concatenate((ones, twos))
+    heads, seconds, thirds = (np.concatenate((s[1 + i :: 3][: len(ones)], s[2 + i :: 3][: len(twos)])) for i in range(3))
     if int(s.max()) < 1 << 20:
-        triples = s[sample] << 42 | s[sample + 1] << 21 | s[sample + 2]
+        triples = heads << 42 | seconds << 21 | thirds
         order = np.argsort(triples)
         names = _names(triples, order)
     else:
-        pairs = s[sample] << 31 | s[sample + 1]
-        pairs = _names(pairs, np.argsort(pairs)) << 31 | s[sample + 2]
+        pairs = heads << 31 | seconds
+        pairs = _names(pairs, np.argsort(pairs)) << 31 | thirds
         order = np.argsort(pairs)
         names = _names(pairs, order)
     if int(names.max()) < len(sample):
@@ -61,14 +62,14 @@ def suffix_array(values: np.ndarray) -> np.ndarray:
     rank = np.zeros(n + 3, np.int64)
     rank[sample[order]] = np.arange(1, len(sample) + 1)
 
-    sampled = sample[order]
-    sampled = sampled[sampled < n]
+    order = order[int(n % 3 == 1) :]  # without the empty sample, which comes first
+    sampled, from_ones = sample[order], order < len(ones)
     rest = np.arange(0, n, 3)
-    key = s[rest] << 32 | rank[rest + 1]
+    key = s[:n:3] << 32 | rank[1::3][: len(rest)]
     by_key = np.argsort(key)
     rest, key = rest[by_key], key[by_key]
     # Each of the rest comes behind all sampled suffixes that are smaller; the two kinds need different keys.
-    first, second = sampled[sampled % 3 == 1], sampled[sampled % 3 == 2]
+    first, second = sampled[from_ones], sampled[~from_ones]
     smaller = np.searchsorted(s[first] << 32 | rank[first + 1], key)
     bits, rank_bits = int(s.max()).bit_length(), len(sample).bit_length()
     both = np.concatenate((second, rest))

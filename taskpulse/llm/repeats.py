@@ -12,8 +12,10 @@ windows with one key travel together as a single packed string.
 2. Equal strings are counted and reduced to one per batch before they are
    shuffled, so a text with very many copies sends few.
 3. The strings of a bucket of keys meet in one task, which finds the windows
-   that occur in more than one place.  Keys that hold many strings are split by
-   a second minimiser, so a frequent phrase does not fill one bucket.
+   that occur in more than one place.  A string that shares its key with no
+   other and holds its minimiser once needs no search.  Keys that hold many
+   strings are split by a second minimiser, so a frequent phrase does not fill
+   one bucket.
 4. The covered runs return to the texts by a hash of the whole text.
 """
 
@@ -38,7 +40,7 @@ SLICE_UNITS = 1 << 16
 #: Rows and bytes of strings that a task holds before it passes them on.
 HELD_ROWS, HELD_BYTES = 50_000, 16_000_000
 #: Bytes of strings in a bucket on average.
-BUCKET_BYTES = 400_000
+BUCKET_BYTES = 200_000
 #: Runs that are broadcast at most; each takes some 30 bytes.
 BROADCAST_RUNS = 1_000_000
 RUNS = "array<struct<a:int,b:int>>"
@@ -64,14 +66,13 @@ def _mixed(values: np.ndarray, seed: int) -> np.ndarray:
 
 
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
-    """Smallest of each ``width`` consecutive values, by block-wise running minima."""
-    blocks = np.full(-(-len(values) // width) * width, np.iinfo(np.uint64).max, np.uint64)
-    blocks[: len(values)] = values
-    blocks = blocks.reshape(-1, width)
-    ahead = np.minimum.accumulate(blocks, axis=1).ravel()
-    behind = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
-    count = len(values) - width + 1
-    return np.minimum(behind[:count], ahead[width - 1 : width - 1 + count])
+    """Smallest of each ``width`` consecutive values, by doubling the span."""
+    span = 1
+    while span < width:
+        step = min(span, width - span)
+        values = np.minimum(values[:-step], values[step:])
+        span += step
+    return values
 
 
 def _keyed(units: Units, codes: np.ndarray, hot: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -79,7 +80,7 @@ def _keyed(units: Units, codes: np.ndarray, hot: np.ndarray) -> tuple[np.ndarray
     and whether the window starts with its minimiser."""
     grams, step = codes.astype(np.uint64), 1
     while step < units.gram:
-        grams = grams[:-step] * np.uint64(0x9E3779B97F4A7C15 + 2 * step) + (grams[step:] ^ grams[step:] >> np.uint64(31))
+        grams = grams[:-step] * np.uint64(pow(0x9E3779B97F4A7C15, step + 1, 1 << 64)) + grams[step:]
         step *= 2
     width = units.window - units.gram + 1
     hashes = _mixed(grams, 1)
@@ -104,15 +105,17 @@ def _strings(units: Units, texts: pd.Series, hot: np.ndarray) -> Iterator[tuple[
         lengths = np.array([len(p) for p in parts])
         firsts = np.cumsum(lengths) - lengths
         plain, keys, leading = _keyed(units, codes, hot)
-        piece = np.repeat(np.arange(len(parts)), lengths)[: len(keys)]
-        inside = np.arange(len(keys)) + units.window <= (firsts + lengths)[piece]
-        at, plain, keys, piece, leading = np.flatnonzero(inside), plain[inside], keys[inside], piece[inside], leading[inside]
-        new = np.concatenate(([True], (keys[1:] != keys[:-1]) | (piece[1:] != piece[:-1])))
-        first = np.flatnonzero(new)
-        last = np.append(first[1:], len(at)) - 1
-        twice = np.add.reduceat(leading & ~np.append(new[1:], True), first) > 0
-        starts = firsts[piece[first]]
-        return pieces, [piece[first], at[first] - starts, at[last] - starts, plain[first], keys[first], twice]
+        new = np.concatenate(([True], keys[1:] != keys[:-1], [True]))
+        # Windows that reach into the next piece form runs of their own, which are left out.
+        new[firsts] = new[firsts + lengths - units.window + 1] = True
+        edges = np.flatnonzero(new)
+        first, last = edges[:-1], edges[1:] - 1
+        twice = np.zeros(len(first), bool)
+        twice[np.searchsorted(first, np.flatnonzero(leading & ~new[1:]), "right") - 1] = True
+        piece = np.searchsorted(firsts, first, "right") - 1
+        inside = first + units.window <= (firsts + lengths)[piece]
+        first, last, piece, twice = first[inside], last[inside], piece[inside], twice[inside]
+        return pieces, [piece, first - firsts[piece], last - firsts[piece], plain[first], keys[first], twice]
 
     pieces, parts, held = [], [], 0
     for row, text in enumerate(texts):
@@ -170,11 +173,11 @@ def repeated_runs(docs: DataFrame, units: Units, text_col: str = "text") -> Data
 
     def strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen, hot = shared.value
-        columns = ["text_id", "start", "string_id", "key", "n", "string"]
+        columns = ["text_id", "start", "string_id", "key", "n", "size", "twice", "string"]
         out, known, held = [], {}, 0
         for batch in batches:
             ids = batch["text_id"]
-            for pieces, (piece, first, last, plain, keys, _) in _strings(units, batch["text"], hot):
+            for pieces, (piece, first, last, plain, keys, twice) in _strings(units, batch["text"], hot):
                 word, mask = _bits(plain)
                 for k in np.flatnonzero(seen[word] & mask == mask).tolist():
                     row, start, pack = pieces[piece[k]]
@@ -183,10 +186,10 @@ def repeated_runs(docs: DataFrame, units: Units, text_col: str = "text") -> Data
                     string_id = hashlib.md5(string).digest()
                     if string_id in known:
                         out[known[string_id]][4] += 1
-                        out.append([ids[row], a, string_id, 0, 0, None])
+                        out.append([ids[row], a, string_id, 0, 0, 0, False, None])
                     else:
                         known[string_id] = len(out)
-                        out.append([ids[row], a, string_id, int(keys[k].view(np.int64)), 1, string])
+                        out.append([ids[row], a, string_id, int(keys[k].view(np.int64)), 1, b - a, bool(twice[k]), string])
                         held += len(string)
                 if len(out) >= HELD_ROWS or held >= HELD_BYTES:
                     yield pd.DataFrame(out, columns=columns)
@@ -196,22 +199,24 @@ def repeated_runs(docs: DataFrame, units: Units, text_col: str = "text") -> Data
 
     path = f"{shared_dir(spark)}/taskpulse/strings-{uuid.uuid4().hex}"
     keyed = texts.withColumn("text_id", F.unhex(F.md5(F.coalesce("text", F.lit("")))))
-    keyed.mapInPandas(strings, "text_id binary, start int, string_id binary, key long, n int, string binary").write.option(
-        "compression", "zstd"
-    ).parquet(path)
+    schema = "text_id binary, start int, string_id binary, key long, n int, size int, twice boolean, string binary"
+    keyed.mapInPandas(strings, schema).write.option("compression", "zstd").parquet(path)
     strings_at = spark.read.parquet(path)
-    packed = strings_at.filter("string is not null").select("string_id", "key", "n", "string")
+    packed = strings_at.filter("string is not null").drop("text_id", "start")
     buckets = int((packed.agg(F.sum(F.length("string"))).first()[0] or 0) // BUCKET_BYTES) + 1
 
     def covered(bucket: pd.DataFrame) -> pd.DataFrame:
-        out = []
-        bucket = bucket.groupby("string_id", sort=False).agg(n=("n", "sum"), string=("string", "first")).reset_index()
-        for string_id, n, mask in zip(bucket["string_id"], bucket["n"], units.repeated(bucket["string"].tolist())):
-            if n > 1:
-                mask = np.ones(len(mask), bool)
-            edges = np.flatnonzero(np.diff(np.concatenate(([0], mask.view(np.int8), [0]))))
-            if len(edges):
-                out.append((string_id, [{"a": int(a), "b": int(b) + units.window - 1} for a, b in edges.reshape(-1, 2)]))
+        copies = bucket.groupby("string_id")["n"].sum()
+        bucket = bucket.drop_duplicates("string_id")
+        n = copies.loc[bucket["string_id"]].to_numpy()
+        out = [(i, [{"a": 0, "b": size}]) for i, size in zip(bucket["string_id"][n > 1], bucket["size"][n > 1])]
+        searched = bucket["key"].duplicated(keep=False) | bucket["twice"]
+        if (searched & (n == 1)).any():
+            masks = units.repeated(bucket["string"][searched].tolist())
+            for string_id, copied, mask in zip(bucket["string_id"][searched], n[searched] > 1, masks):
+                edges = np.flatnonzero(np.diff(np.concatenate(([0], mask.view(np.int8), [0]))))
+                if len(edges) and not copied:
+                    out.append((string_id, [{"a": int(a), "b": int(b) + units.window - 1} for a, b in edges.reshape(-1, 2)]))
         return pd.DataFrame(out, columns=["string_id", "runs"])
 
     bucket = F.pmod(F.xxhash64("key"), F.lit(buckets))
