@@ -41,8 +41,6 @@ SLICE_UNITS = 1 << 16
 HELD_ROWS, HELD_BYTES = 50_000, 16_000_000
 #: Bytes of strings in a bucket on average.
 BUCKET_BYTES = 200_000
-#: Runs that are broadcast at most; each takes some 30 bytes.
-BROADCAST_RUNS = 1_000_000
 RUNS = "array<struct<a:int,b:int>>"
 
 
@@ -163,6 +161,15 @@ def _repeated_keys(texts: DataFrame, units: Units) -> tuple[np.ndarray, np.ndarr
     return seen, np.array(hot, np.int64).view(np.uint64)
 
 
+def _joined(runs: np.ndarray) -> list[dict]:
+    """A text's runs in order, with those that touch made one."""
+    a, b = np.array(sorted((r["a"], r["b"]) for r in runs)).T
+    reached = np.maximum.accumulate(b)
+    first = np.flatnonzero(np.concatenate(([True], a[1:] > reached[:-1])))
+    ends = reached[np.append(first[1:], len(a)) - 1]
+    return [{"a": x, "b": y} for x, y in zip(a[first].tolist(), ends.tolist())]
+
+
 def repeated_runs(docs: DataFrame, units: Units, text_col: str = "text") -> DataFrame:
     """``text_id`` (the MD5 of a whole text) and ``runs``, the ranges of units
     that repeated windows cover, for every text that has any."""
@@ -221,23 +228,26 @@ def repeated_runs(docs: DataFrame, units: Units, text_col: str = "text") -> Data
 
     bucket = F.pmod(F.xxhash64("key"), F.lit(buckets))
     runs = packed.groupBy(bucket.alias("bucket")).applyInPandas(covered, f"string_id binary, runs {RUNS}")
-    found = join_salted(strings_at.select("text_id", "start", "string_id"), runs, "string_id", salts=8)
+    found = join_salted(strings_at.select("text_id", "start", "string_id"), runs, "string_id", salts=3)
     found = found.select("text_id", "start", F.inline("runs"))
     placed = found.select("text_id", (F.col("start") + F.col("a")).alias("a"), (F.col("start") + F.col("b")).alias("b")).distinct()
-    return placed.groupBy("text_id").agg(F.collect_list(F.struct("a", "b")).alias("runs")).checkpoint()
+
+    @F.pandas_udf(RUNS)
+    def joined(runs: pd.Series) -> pd.Series:
+        return runs.map(_joined)
+
+    return placed.groupBy("text_id").agg(F.collect_list(F.struct("a", "b")).alias("runs")).withColumn("runs", joined("runs"))
 
 
 def with_runs(docs: DataFrame, units: Units, id_col: str, text_col: str) -> DataFrame:
     """``doc_id``, ``text`` and the ``runs`` that repeated windows cover there.
 
-    The texts only move if the runs are too many to broadcast.
+    The runs grow with the texts, so both are shuffled, at any size.
     """
     text = F.col(text_col)
     text_id = F.unhex(F.md5(F.coalesce(text, F.lit(""))))
     rows = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"), text_id.alias("text_id"))
     runs = repeated_runs(docs, units, text_col)
-    if (runs.agg(F.sum(F.size("runs"))).first()[0] or 0) <= BROADCAST_RUNS:
-        return rows.join(F.broadcast(runs), "text_id", "left")
     return join_salted(rows, runs, "text_id", "left", salts=8)
 
 
