@@ -1,8 +1,9 @@
 """Operational metrics over the task fact and the worker dimension.
 
 Every metric takes optional grouping columns; with none it returns one row.
-All are single aggregations (partial on the map side, final after one
-shuffle), except where a join to the calendar is part of the definition.
+Totals are single aggregations (partial on the map side, final after one
+shuffle).  Tables that count several distinct things per period reduce the
+fact once to tasks and workers and count these (:func:`_counts`).
 
 Counting rules, kept apart on purpose:
 
@@ -16,13 +17,15 @@ Counting rules, kept apart on purpose:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taskpulse.functions.expressions import is_datetime_text, parse_event_time, ratio
 from taskpulse.operators.marts import join_calendar
 
+
 def _sub() -> Column:
     return F.col("is_submitted")
 
@@ -45,10 +48,6 @@ def median(c: Column) -> Column:
     return F.percentile(c, F.lit(0.5))
 
 
-def _distinct_submitted_tasks() -> Column:
-    return F.count_distinct(F.when(_sub(), F.col("task_id")))
-
-
 def _active_workers() -> Column:
     return F.count_distinct(F.when(_sub(), F.col("worker_id")))
 
@@ -128,27 +127,81 @@ def churn_rate(dim: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return dim.groupBy(*by).agg(ratio(inactive, F.count(F.lit(1))).alias("churn_rate"))
 
 
+def _counts(fct: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Distinct tasks and workers and numbers of rows per group of ``by``.
+
+    Rows are reduced to (task, worker) pairs.  A task is counted at its first
+    worker, so the pairs can then be summed per worker and per group; no row
+    is copied for each distinct count.
+    """
+    pairs = fct.groupBy(*by, "task_id", "worker_id").agg(
+        F.bool_or(_sub()).alias("submitted"),
+        F.bool_or(_batch()).alias("batch"),
+        F.count(F.lit(1)).alias("all_rows"),
+        F.count_if(_sub()).alias("submitted_rows"),
+        F.count_if(~_batch()).alias("non_batch_rows"),
+        F.count_if(_sub() & ~_batch()).alias("non_batch_submitted_rows"),
+    )
+    known = F.col("task_id").isNotNull()
+    # Pairs without a task id are no task; keyed by worker they do not meet in one partition.
+    task = Window.partitionBy(*by, "task_id", F.when(~known, F.col("worker_id")))
+    rows = ("all_rows", "submitted_rows", "non_batch_rows", "non_batch_submitted_rows")
+    first = known & (F.row_number().over(task.orderBy("worker_id")) == 1)
+    marked = pairs.select(
+        *by,
+        "worker_id",
+        "submitted",
+        *rows,
+        first.alias("is_task"),
+        (first & F.bool_or("submitted").over(task)).alias("is_submitted_task"),
+        (first & F.bool_or("batch").over(task)).alias("is_batch"),
+        (known & F.col("submitted")).alias("is_pair"),
+    )
+    sums = ("tasks", "submitted_tasks", "batch_tasks", "pairs", *rows)
+    workers = marked.groupBy(*by, "worker_id").agg(
+        F.bool_or("submitted").alias("active"),
+        F.count_if("is_task").alias("tasks"),
+        F.count_if("is_submitted_task").alias("submitted_tasks"),
+        F.count_if("is_batch").alias("batch_tasks"),
+        F.count_if("is_pair").alias("pairs"),
+        *[F.sum(c).alias(c) for c in rows],
+    )
+    return workers.groupBy(*by).agg(
+        F.count_if(F.col("active") & F.col("worker_id").isNotNull()).alias("active_workers"),
+        *[F.sum(c).alias(c) for c in sums],
+    )
+
+
+def _with_minutes(counts: DataFrame, timed: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Add the mean and median minutes of the ``timed`` rows to each group."""
+    minutes = timed.groupBy(*[F.col(c).alias(f"_{c}") for c in by]).agg(
+        F.avg(_minutes()).alias("avg_minutes"), median(_minutes()).alias("median_minutes")
+    )
+    same = reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in by])
+    return counts.join(minutes, same, "left")
+
+
 def segmented_metrics(fct: DataFrame) -> DataFrame:
     """Volume, submission rate and duration per (batch, resubmitted) segment,
     with the batch filter of the headline metrics lifted."""
-    timed = F.when(_sub() & (_minutes() > 0), _minutes())
-    return fct.groupBy("is_batch_task", "is_resubmitted").agg(
-        F.count_distinct("task_id").alias("tasks"),
-        _distinct_submitted_tasks().alias("submitted_tasks"),
-        ratio(F.count_if(_sub()), F.count(F.lit(1))).alias("submission_rate"),
-        F.avg(timed).alias("avg_minutes"),
-        median(timed).alias("median_minutes"),
+    by = ("is_batch_task", "is_resubmitted")
+    return _with_minutes(_counts(fct, by), fct.filter(_sub() & (_minutes() > 0)), by).select(
+        *by,
+        "tasks",
+        "submitted_tasks",
+        ratio(F.col("submitted_rows"), F.col("all_rows")).alias("submission_rate"),
+        "avg_minutes",
+        "median_minutes",
     )
 
 
 def _period_kpis() -> list[Column]:
-    minutes = F.when(_timed(), _minutes())
     return [
-        F.avg(minutes).alias("avg_minutes"),
-        median(minutes).alias("median_minutes"),
-        _active_workers().alias("active_workers"),
-        ratio(_worker_task_pairs(), _active_workers()).alias("tasks_per_worker"),
-        _non_batch_submission_rate().alias("submission_rate"),
+        F.col("avg_minutes"),
+        F.col("median_minutes"),
+        F.col("active_workers"),
+        ratio(F.col("pairs"), F.col("active_workers")).alias("tasks_per_worker"),
+        ratio(F.col("non_batch_submitted_rows"), F.col("non_batch_rows")).alias("submission_rate"),
     ]
 
 
@@ -156,21 +209,17 @@ def daily_task_summary(fct: DataFrame) -> DataFrame:
     """Daily reporting table: volume, submissions, batch tasks, time to
     submit, output per active worker and submission rate per creation date
     (tasks without a date form one row)."""
-    return fct.groupBy("task_date").agg(
-        F.count_distinct("task_id").alias("tasks"),
-        _distinct_submitted_tasks().alias("submitted_tasks"),
-        F.count_distinct(F.when(_batch(), F.col("task_id"))).alias("batch_tasks"),
-        *_period_kpis(),
-    )
+    by = ("task_date",)
+    summary = _with_minutes(_counts(fct, by), fct.filter(_timed()), by)
+    return summary.select(*by, "tasks", "submitted_tasks", "batch_tasks", *_period_kpis())
 
 
 def weekly_kpis(fct: DataFrame, dates: DataFrame) -> DataFrame:
     """The headline metrics per calendar month and ISO week of creation."""
-    return (
-        join_calendar(fct, dates)
-        .groupBy("year_month", "week")
-        .agg(_distinct_submitted_tasks().alias("total_tasks_submitted"), *_period_kpis())
-    )
+    by = ("year_month", "week")
+    rows = join_calendar(fct, dates)
+    kpis = _with_minutes(_counts(rows, by), rows.filter(_timed()), by)
+    return kpis.select(*by, F.col("submitted_tasks").alias("total_tasks_submitted"), *_period_kpis())
 
 
 def reconcile_submitted(fct: DataFrame, task_event_raw: DataFrame) -> DataFrame:
