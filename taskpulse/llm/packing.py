@@ -14,8 +14,9 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
@@ -23,6 +24,7 @@ import pandas as pd
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from taskpulse.session import shared_dir
 
@@ -32,12 +34,30 @@ GROUP_PIECES = 60_000
 #: Split pattern that belongs to the rank file.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Runs of blanks from a length on that is far below what overflows tiktoken's stack.
+LONG_BLANK = re.compile(r"\s{10000}")
+
 
 @cache
-def load_encoding(rank_file: str) -> tiktoken.Encoding:
+def load_encoder(rank_file: str) -> Callable[[str], list[int]]:
+    """A function that gives the token ids of a text.
+
+    The tokenizer is the ``.json`` file beside the rank file.  tiktoken gives
+    the same ids faster, but knows no added tokens and fails on very long runs
+    of blanks, so texts with either are left to the tokenizer itself.
+    """
     with open(rank_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    fast = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    tokenizer = Tokenizer.from_file(os.path.splitext(rank_file)[0] + ".json")
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+
+    def encode(text: str) -> list[int]:
+        if any(token in text for token in added) or LONG_BLANK.search(text):
+            return tokenizer.encode(text, add_special_tokens=False).ids
+        return fast.encode_ordinary(text)
+
+    return encode
 
 
 def default_rank_file() -> str:
@@ -57,12 +77,12 @@ def token_pieces(
     rank_file = rank_file or default_rank_file()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding = load_encoding(rank_file)
+        encode = load_encoder(rank_file)
         for batch in batches:
             for at in range(0, len(batch), 256):
                 out = []
                 for doc_id, text in zip(batch["doc_id"][at : at + 256], batch["text"][at : at + 256]):
-                    ids = np.array([*encoding.encode_ordinary(text or ""), END_OF_TEXT], dtype="<u4")
+                    ids = np.array([*encode(text or ""), END_OF_TEXT], dtype="<u4")
                     edges = [0, *range(len(ids) % size or size, len(ids) + 1, size)] if len(ids) > size else [0, len(ids)]
                     for piece, (a, b) in enumerate(zip(edges, edges[1:])):
                         row = (doc_id, piece, a, b - a, zlib.crc32(ids[a:b]))

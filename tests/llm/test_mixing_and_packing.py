@@ -7,9 +7,10 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from taskpulse.llm.mixing import mix_counts, mix_documents, split_quotas, targets
-from taskpulse.llm.packing import fill, pack_documents, token_pieces
+from taskpulse.llm.packing import default_rank_file, fill, load_encoder, pack_documents, token_pieces
 
 
 @pytest.fixture(scope="module")
@@ -85,3 +86,13 @@ def test_pieces_cover_every_text(docs):
     assert packed.count() == token_pieces(docs, with_ids=False).count()
     assert packed.groupBy("sequence_id").agg({"length": "sum"}).agg({"sum(length)": "max"}).first()[0] == 2048
     assert pack_documents(docs.limit(0)).count() == 0
+
+
+def test_every_text_gets_the_ids_of_the_tokenizer():
+    rng = random.Random(8)
+    parts = [" ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", "\u180e", "\u3000", "a", "The", "é", "中文", "'s", "'", "12", "²", "!", "<|endoftext|>"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(3000)]
+    texts += ["a" + " " * 1_200_000 + "b", "\n" * 3_000_000]
+    whole, encode = Tokenizer.from_file(default_rank_file().replace(".tiktoken", ".json")), load_encoder(default_rank_file())
+    assert all(encode(text) == whole.encode(text, add_special_tokens=False).ids for text in texts)
+    assert encode("<|endoftext|>") == [50256]
