@@ -24,8 +24,14 @@ PATTERNS = {
     "ip": r"(?<![\w.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\.?\d)",
     "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "phone": r"(?<!\w)\+\d{1,3}(?:[ .-]?\(?\d{1,4}\)?){2,5}(?!\w)|(?<!\w)\(\d{3}\) ?\d{3}-\d{4}(?!\w)|(?<![\w-])\d{3}[-.]\d{3}[-.]\d{4}(?![\w-])",
-    "card": r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])",
 }
+#: Numbers side by side, up to a value of another kind.  Cards are looked for
+#: inside, as only the check digit tells a card from the numbers around it.
+_END = r"(?!\w|-(?!\d))"
+PATTERNS["card"] = rf"(?<![\w-])(?=\d(?:[ -]?\d){{12}})\d++{_END}(?:[ -](?!{'|'.join(PATTERNS.values())})\d++{_END})*+"
+#: The usual layouts of a card, from any number on (rows of years look alike), and any other grouping.
+USUAL_CARD = r"(?<!\d)(?=((?:(?!19|20)\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{4}|\d{4}[ -]\d{6}[ -]\d{5}|\d{13,19})(?!\d)))"
+GROUPED_CARD = r"(?<![\w-])(\d(?:[ -]?\d){12,18})(?![\w-])"
 #: Layouts of a date, by the pattern that tells them apart.
 DATE_LAYOUTS = {r"^\d{4}-": "yyyy-MM-dd", r"^\d{4}/": "yyyy/MM/dd", r"^\d\d\.": "dd.MM.yyyy", r"^\d\d/": "dd/MM/yyyy"}
 #: The Gregorian calendar repeats after 146,097 days, which is 189 times 773.
@@ -83,9 +89,31 @@ def _refilled(match: Column, digits: Column) -> Column:
     return F.aggregate(F.split(match, ""), F.struct(F.lit("").alias("out"), F.lit(1).alias("at")), put, lambda s: s["out"])
 
 
+def _with_cards(match: Column, secret: str) -> Column:
+    """``kind``, ``value`` and ``n`` of numbers side by side, of which ``n`` are cards."""
+
+    def is_card(card: Column) -> Column:
+        digits = F.regexp_replace(card, "[^0-9]", "")
+        return (_luhn_sum(digits) % 10 == 0) & (digits > "1")
+
+    def put(state: Column, card: Column) -> Column:
+        digits = F.regexp_replace(card, "[^0-9]", "")
+        payload = _permuted_digits(F.substr(digits, F.lit(2), F.length(digits) - 2), secret, "card")
+        payload = F.concat(F.substr(digits, F.lit(1), F.lit(1)), payload)
+        check = F.pmod(-_luhn_sum(F.concat(payload, F.lit("0"))), F.lit(10)).cast("string")
+        whole = F.concat(F.lit(r"(?<!\d)"), card, F.lit(r"(?!\d)"))
+        value = F.regexp_replace(state["value"], whole, _refilled(card, F.concat(payload, check)))
+        return F.struct(value.alias("value"), (state["n"] + F.regexp_count(state["value"], whole)).alias("n"))
+
+    cards = F.concat(*[F.regexp_extract_all(match, F.lit(pattern), F.lit(1)) for pattern in (USUAL_CARD, GROUPED_CARD)])
+    start = F.struct(match.alias("value"), F.lit(0).alias("n"))
+    kind = lambda s: F.struct(F.when(s["n"] > 0, "card").alias("kind"), s["value"].alias("value"), s["n"].alias("n"))
+    return F.aggregate(F.filter(F.array_distinct(cards), is_card), start, put, kind)
+
+
 def _pseudonym(match: Column, secret: str) -> Column:
-    """``kind`` and replacement of one match; no kind if a check fails."""
-    is_kind = {kind: match.rlike(f"^(?:{pattern})$") for kind, pattern in PATTERNS.items()}
+    """``kind`` and replacement of one match, and how many values it held; no
+    kind if a check fails."""
     digits = F.regexp_replace(match, "[^0-9]", "")
 
     name = F.substr(F.sha2(F.concat_ws("|", F.lit(secret), F.lower(F.substring_index(match, "@", 1))), 256), F.lit(1), F.lit(12))
@@ -112,15 +140,13 @@ def _pseudonym(match: Column, secret: str) -> Column:
     kept, rest = F.substr(digits, F.lit(1), country), F.substr(digits, country + 1, F.length(digits) - country)
     phone = F.when(F.length(digits).between(8, 15), _refilled(match, F.concat(kept, _permuted_digits(rest, secret, "phone"))))
 
-    payload = _permuted_digits(F.substr(digits, F.lit(2), F.length(digits) - 2), secret, "card")
-    payload = F.concat(F.substr(digits, F.lit(1), F.lit(1)), payload)
-    check = F.pmod(-_luhn_sum(F.concat(payload, F.lit("0"))), F.lit(10)).cast("string")
-    card = F.when((_luhn_sum(digits) % 10 == 0) & (digits > "1"), _refilled(match, F.concat(payload, check)))
-
-    out = F.struct(F.lit(None).cast("string").alias("kind"), match.alias("value"))
-    found = {"email": email, "date": date, "ip": ip, "ssn": ssn, "phone": phone, "card": card}
-    for kind in reversed(PATTERNS):
-        out = F.when(is_kind[kind] & found[kind].isNotNull(), F.struct(F.lit(kind).alias("kind"), found[kind].alias("value"))).otherwise(out)
+    out = F.struct(F.lit(None).cast("string").alias("kind"), match.alias("value"), F.lit(0).alias("n"))
+    out = F.when(match.rlike("^[0-9 -]{13,}$"), _with_cards(match, secret)).otherwise(out)
+    found = {"email": email, "date": date, "ip": ip, "ssn": ssn, "phone": phone}
+    for kind in reversed(found):
+        is_kind = match.rlike(f"^(?:{PATTERNS[kind]})$")
+        one = F.struct(F.lit(kind).alias("kind"), found[kind].alias("value"), F.lit(1).alias("n"))
+        out = F.when(is_kind & found[kind].isNotNull(), one).otherwise(out)
     return out
 
 
@@ -140,6 +166,6 @@ def pseudonymise(docs: DataFrame, secret: str, id_col: str = "doc_id", text_col:
     rows = rows.withColumn("found", F.when(F.size("matches") > 0, replaced))
     gaps = F.split("text", pattern, -1)
     joined = F.concat_ws("", F.flatten(F.zip_with(gaps, F.col("found")["value"], lambda gap, value: F.array(gap, F.coalesce(value, F.lit(""))))))
-    count = lambda kind: F.coalesce(F.size(F.array_remove(F.transform("found", lambda f: f["kind"].eqNullSafe(kind)), False)), F.lit(0))
-    counts = [F.greatest(count(kind), F.lit(0)).cast("long").alias(f"n_{kind}") for kind in PATTERNS]
+    count = lambda kind: F.aggregate("found", F.lit(0), lambda n, f: n + F.when(f["kind"] == kind, f["n"]).otherwise(0))
+    counts = [F.coalesce(count(kind), F.lit(0)).cast("long").alias(f"n_{kind}") for kind in PATTERNS]
     return rows.select("doc_id", F.when(F.size("matches") > 0, joined).otherwise(F.col("text")).alias("text"), *counts)

@@ -44,6 +44,27 @@ def test_formats_and_links(spark):
     assert pseudonymise(docs.limit(0), "secret").count() == 0
 
 
+def test_cards_beside_other_numbers(spark):
+    card, amex = "4111 1111 1111 1111", "3782 822463 10005"
+    texts = {
+        f"card {card} 12/27": 1, f"{card} 123": 1, "qty 2 4111111111111111": 1, f"1234 {card}": 1, f"77 {amex} 1234, 5": 1,
+        f"{card} {card} 4111111111111111": 3, f"{card} 555-123-4567 {card} 2024-02-29 {card} 10.0.0.1": 3,
+        "4111 111111 111111 9999": 1, "1990 1991 1992 1993 1994 1995": 0, "1 " * 50_000: None,
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r.doc_id: r for r in pseudonymise(docs, "secret").collect()}
+    for i, (text, n) in enumerate(texts.items()):
+        new = rows[i].text
+        assert re.sub(r"\d+", "0", new) == re.sub(r"\d+", "0", text)
+        if n is not None:
+            assert rows[i].n_card == n and (new == text) == (n == 0), text
+            assert card not in new and amex not in new and "4111111111111111" not in new
+    same = rows[0].text[5:24]
+    assert luhn(same) and rows[0].text.endswith(" 12/27") and rows[1].text == f"{same} 123" and rows[3].text == f"1234 {same}"
+    assert rows[2].text == f"qty 2 {same.replace(' ', '')}"
+    assert (rows[6].n_phone, rows[6].n_date, rows[6].n_ip) == (1, 1, 1)
+
+
 def test_the_permutation_is_one_to_one(spark):
     moved = spark.range(189 * 77).select(feistel(F.col("id"), F.lit(189), F.lit(77), "secret", "test").alias("v"))
     assert moved.agg(F.countDistinct("v"), F.min("v"), F.max("v")).first()[:] == (189 * 77, 0, 189 * 77 - 1)
