@@ -1,7 +1,7 @@
 """Quality filter by robust multivariate outliers.
 
-Every text gets counts of its words, symbols, repeated lines and repeated word
-windows.  Texts that fail plain limits on these are rejected first.  For the
+Every text gets counts of its words, symbols, repeated lines, repeated word
+windows and words that repeat the one before.  Texts that fail plain limits on these are rejected first.  For the
 rest, the transformed statistics of each language and source are described by
 a minimum-covariance-determinant estimate: centre and covariance of the
 tightest three quarters of its rows, found by concentration steps that start
@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import string
 from collections.abc import Iterator
+from operator import eq
 
 import numpy as np
 import pandas as pd
@@ -36,10 +37,10 @@ CONCENTRATION_STEPS = 5
 #: Standard normal quantile of the rejection limit (far out, as short texts spread wider).
 LIMIT_Z = 7.0
 
-_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_marks")
+_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_marks", "n_stutters")
 #: Spread that each transformed statistic has at least; it keeps a group whose
 #: texts hardly vary in it from rejecting ordinary ones.
-_FLOORS = {"word_length": 0.03, "symbols": 0.03, "capitals": 0.03, "marks": 0.03, "repeats": 0.12, "dup_lines": 0.12}
+_FLOORS = {"word_length": 0.03, "symbols": 0.03, "capitals": 0.03, "marks": 0.03, "repeats": 0.07, "dup_lines": 0.06, "stutters": 0.05}
 _DIM = len(_FLOORS)
 
 
@@ -87,6 +88,7 @@ def text_counts(text: str | None) -> tuple[int, ...]:
         repeated_window_words(words),
         _without(raw, string.ascii_uppercase),
         _without(raw, string.punctuation),
+        sum(map(eq, words, words[1:])),
     )
 
 
@@ -108,6 +110,7 @@ def _transformed() -> Column:
     return F.array(
         F.log(F.col("word_chars") / F.col("n_words")), per_char("n_symbols"), per_char("n_capitals"), per_char("n_marks"),
         F.sqrt(F.col("n_repeat_words") / F.col("n_words")), F.sqrt(F.col("n_dup_lines") / F.col("n_words")),
+        F.sqrt(F.col("n_stutters") / F.col("n_words")),
     )
 
 

@@ -41,3 +41,14 @@ def test_planted_outliers_are_rejected(spark):
     kept = drop_low_quality(docs)
     assert kept.columns == docs.columns and kept.count() == len(rows) - 6
     assert judge_quality(docs.limit(0)).count() == 0
+
+
+def test_stuttering_texts_are_rejected(spark):
+    """The stuttering texts are made up for this test."""
+    rng = random.Random(3)
+    stutter = " ".join(w for w in ordinary(rng, 10).split() for _ in range(6))
+    twice = ordinary(rng).replace(" ", " very very ", 1)
+    rows = [(i, ordinary(rng)) for i in range(400)] + [(1000, stutter), (1001, f"{ordinary(rng, 20)} {stutter}"), (1002, twice)]
+    docs = spark.createDataFrame([(*r, "en", "a") for r in rows], "doc_id long, text string, lang string, source string")
+    verdicts = judge_quality(docs).collect()
+    assert {r.doc_id for r in verdicts if not r.kept} == {1000, 1001} and not any(r.base_failed for r in verdicts)
