@@ -8,13 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taskpulse.llm import (
+    alignment,
     exact_dedup,
+    importance,
     mixing,
     outliers,
     packing,
     pseudonyms,
     repeated_bytes,
     repeated_words,
+    sharding,
     simhash,
     toxicity,
     warc,
@@ -85,3 +88,23 @@ def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     archives = warc.write_archives(_table(spark, source_dir, "pages"), folder)
     whole = warc.read_chunks(archives, with_data=False).filter("last")
     return whole.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def resampled_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every document, how well it fits the benchmark texts and its place
+    among the tenth that is drawn to resemble them."""
+    return importance.resample(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
+
+
+def aligned_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every document, how the tokens of two vocabularies line up."""
+    return alignment.align_tokenizers(_table(spark, source_dir, "documents"))
+
+
+def sharded_documents(spark: SparkSession, source_dir: str, shards: int = 8) -> DataFrame:
+    """For every document, its shard and place there; shards are balanced by
+    bytes, so adding a shard moves documents between all of them."""
+    placed = sharding.place_documents(_table(spark, source_dir, "documents"), shards)
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
