@@ -17,8 +17,9 @@ import base64
 import hashlib
 import os
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
 from functools import cache
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -77,9 +78,8 @@ class PieceTokens:
         return self.model.encode(text, num_threads=1)
 
 
-@dataclass(frozen=True)
-class Aligned:
-    """``groups`` as text, how many there are, and the linked id pairs."""
+class Aligned(NamedTuple):
+    """A window's ``groups`` as text, how many there are, and the linked id pairs."""
 
     groups: str
     n_groups: int
@@ -91,7 +91,9 @@ class Aligner:
 
     def __init__(self, a: ByteTokens, b: PieceTokens):
         self.a, self.b = a, b
-        self.sizes = [np.array([len(t) for t in v.tokens], np.int64) for v in (a, b)]
+        self.lengths = [list(map(len, v.tokens)) for v in (a, b)]
+        self.sizes = [np.array(lengths, np.int64) for lengths in self.lengths]
+        self.names = [str(i) for i in range(PAIR_BASE)]
         self.spaced = [np.array([t.startswith(b" ") for t in v.tokens]) for v in (a, b)]
         self.memo: dict[tuple, Aligned] = {}
 
@@ -102,15 +104,13 @@ class Aligner:
             return 0, 0, []
         spaced = b" " + text.encode("utf-8", "replace")
         ids = [v.encode(text) for v in (self.a, self.b)]
-        if any(b"".join(map(v.tokens.__getitem__, found)) != spaced for v, found in zip((self.a, self.b), ids)):
+        if b"".join(map(self.b.tokens.__getitem__, ids[1])) != spaced:  # byte-level tokens always give the text back
             return 0, 0, []
         cuts = [[*at.tolist(), len(found)] for at, found in zip(self._anchors(ids), ids)]
-        a, b = ids
-        windows = [
-            self._window(tuple(a[i:j]), tuple(b[k:m]))
-            for i, j, k, m in zip(cuts[0], cuts[0][1:], cuts[1], cuts[1][1:])
-        ]
-        return len(a), len(b), windows
+        sides = [map(tuple(found).__getitem__, map(slice, cut, cut[1:])) for found, cut in zip(ids, cuts)]
+        windows = list(zip(*sides))
+        known = list(map(self.memo.get, windows))  # most words were met before
+        return len(ids[0]), len(ids[1]), [k or self._aligned(*w) for k, w in zip(known, windows)]
 
     def _anchors(self, ids: list[list[int]]) -> list[np.ndarray]:
         """Per tokenizer, the places of the tokens that start with a space at a
@@ -124,37 +124,42 @@ class Aligner:
         _, in_a, in_b = np.intersect1d(*starts, assume_unique=True, return_indices=True)
         return [places[0][in_a], places[1][in_b]]
 
-    def _window(self, a: tuple[int, ...], b: tuple[int, ...]) -> Aligned:
-        key = (a, b)
-        known = self.memo.get(key)
-        if known is None:
-            known = self._aligned(a, b)
-            if len(a) + len(b) <= MEMO_IDS:
-                if len(self.memo) >= MEMO_WINDOWS:
-                    self.memo.clear()
-                self.memo[key] = known
-        return known
-
     def _aligned(self, a: tuple[int, ...], b: tuple[int, ...]) -> Aligned:
-        """Walk over both windows' tokens, which cover the same bytes."""
-        size_a, size_b = self.sizes
-        groups, pairs = [], []
-        i = j = from_i = from_j = 0
-        end_a, end_b = int(size_a[a[0]]), int(size_b[b[0]])
+        """Walk over both sides' tokens, which cover the same bytes, and remember
+        the outcome unless it was just worked out or the window is long."""
+        if (a, b) in self.memo:
+            return self.memo[a, b]
+        size_a, size_b = self.lengths
+        name = self.names
+        groups, pairs, i, j = [], [], 0, 0
+        x, y = a[0], b[0]
+        end_a, end_b, group_a, group_b = size_a[x], size_b[y], name[x], name[y]
         while True:
-            pairs.append(a[i] * PAIR_BASE + b[j])
-            step_a, step_b = end_a <= end_b, end_b <= end_a
-            if step_a and step_b:
-                groups.append(",".join(map(str, a[from_i : i + 1])) + "|" + ",".join(map(str, b[from_j : j + 1])))
-                from_i, from_j = i + 1, j + 1
-                if from_i == len(a):
-                    return Aligned(";".join(groups), len(groups), tuple(pairs))
-            if step_a:
+            pairs.append(x * PAIR_BASE + y)
+            if end_a < end_b:
+                i += 1
+                x = a[i]
+                end_a += size_a[x]
+                group_a += "," + name[x]
+            elif end_b < end_a:
+                j += 1
+                y = b[j]
+                end_b += size_b[y]
+                group_b += "," + name[y]
+            else:
+                groups.append(group_a + "|" + group_b)
                 i += 1
-                end_a += int(size_a[a[i]])
-            if step_b:
                 j += 1
-                end_b += int(size_b[b[j]])
+                if i == len(a):
+                    break
+                x, y = a[i], b[j]
+                end_a, end_b, group_a, group_b = end_a + size_a[x], end_b + size_b[y], name[x], name[y]
+        aligned = Aligned(";".join(groups), len(groups), tuple(pairs))
+        if len(a) + len(b) <= MEMO_IDS:
+            if len(self.memo) >= MEMO_WINDOWS:
+                self.memo.clear()
+            self.memo[a, b] = aligned
+        return aligned
 
 
 @cache
@@ -184,7 +189,7 @@ def aligned_texts(
                 for doc_id, text in zip(batch["doc_id"][at : at + 256], batch["text"][at : at + 256]):
                     n_a, n_b, windows = aligner.align(text)
                     groups = ";".join([w.groups for w in windows])
-                    links = np.array([p for w in windows for p in w.pairs], "<u4")
+                    links = np.fromiter(chain.from_iterable([w.pairs for w in windows]), "<u4")
                     links.sort()
                     digest = hashlib.sha256(groups.encode()).hexdigest() if windows else ""
                     row = (doc_id, n_a, n_b, sum(w.n_groups for w in windows), len(links), digest, links.tobytes())
