@@ -423,33 +423,44 @@ def first_task_dates(tasks: DataFrame) -> DataFrame:
     return tasks.filter(F.col("task_id").isNotNull()).groupBy("task_id").agg(F.min("task_date").alias("task_date"))
 
 
-def with_task_date(
-    event_fact: DataFrame,
-    tasks: DataFrame,
+def join_per_task(
+    events: DataFrame,
+    per_task: DataFrame,
     hot_ids: Sequence | None = None,
     salts: int | None = None,
 ) -> DataFrame:
-    """Event fact rows with the earliest ``task_date`` of their task; events
-    of unknown tasks get NULL.
+    """Staged events or event fact rows with the columns of ``per_task`` (one
+    row per non-NULL task id); they are NULL where the id is not in it.
 
     One shuffle join on (task id, salt).  Events of ``hot_ids`` (ids holding
     a large share of all events, such as a damaged id) and of NULL ids get a
     salt in ``[0, salts)`` from a hash of the row, so recomputing a partition
-    gives the same salt; the date row of each hot id is repeated once per
-    salt (at most ``len(hot_ids) * salts`` rows) and every other row takes
-    salt 0.  No id lands in one partition, and the event fact is computed
-    once.  ``salts`` defaults to the session's shuffle partition count.
+    gives the same salt; the ``per_task`` row of each hot id is repeated once
+    per salt (at most ``len(hot_ids) * salts`` rows) and every other row takes
+    salt 0.  No id lands in one partition, and the events are computed once.
+    ``salts`` defaults to the session's shuffle partition count.
     """
-    n = salts or int(event_fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dates = first_task_dates(tasks)
+    n = salts or int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hot = F.col("task_id").isin(list(hot_ids)) if hot_ids else F.lit(False)
     row_hash = F.xxhash64(*[F.col(c) for c in ("task_id",) + EVENT_ORDER + EVENT_TIEBREAK])
-    salted = event_fact.withColumn(
+    salted = events.withColumn(
         "_salt", F.when(F.col("task_id").isNull() | hot, F.pmod(row_hash, F.lit(n))).otherwise(F.lit(0)).cast("bigint")
     )
-    spread = dates.filter(hot).withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n - 1).cast("bigint"))))
-    keyed = dates.filter(~hot).withColumn("_salt", F.lit(0).cast("bigint")).unionByName(spread)
-    return salted.join(keyed, on=["task_id", "_salt"], how="left").select(*FCT_TASK_EVENTS_COLUMNS, "task_date")
+    spread = per_task.filter(hot).withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n - 1).cast("bigint"))))
+    keyed = per_task.filter(~hot).withColumn("_salt", F.lit(0).cast("bigint")).unionByName(spread)
+    return salted.join(keyed, on=["task_id", "_salt"], how="left").drop("_salt")
+
+
+def with_task_date(
+    event_fact: DataFrame,
+    tasks: DataFrame,
+    hot_ids: Sequence | None = None,
+    salts: int | None = None,
+) -> DataFrame:
+    """Event fact rows with the earliest ``task_date`` of their task; events
+    of unknown tasks get NULL.  ``hot_ids`` and ``salts`` as in ``join_per_task``."""
+    dated = join_per_task(event_fact, first_task_dates(tasks), hot_ids, salts)
+    return dated.select(*FCT_TASK_EVENTS_COLUMNS, "task_date")
 
 
 # --------------------------------------------------------------------------

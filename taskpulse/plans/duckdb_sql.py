@@ -862,3 +862,41 @@ SELECT strftime(hire_timestamp, '%Y-%m') AS hire_month,
 FROM firsts
 GROUP BY 1
 """
+
+#: Each event with the day its clock time falls on, counted from the last recorded day or the task's creation.
+RESTORED_EVENTS_CTES = f"""
+created AS (SELECT id, min(insert_time) AS created FROM task_base WHERE id IS NOT NULL GROUP BY id),
+told AS (
+  SELECT e.id, e.ix0, e.type, e."timestamp" AS txt, c.created,
+         CASE WHEN {is_datetime('e."timestamp"')} THEN 'recorded'
+              WHEN {is_time_only('e."timestamp"')} AND c.created IS NOT NULL THEN 'restored'
+              ELSE 'unknown' END AS origin
+  FROM task_event_raw e LEFT JOIN created c ON e.id = c.id
+),
+timed AS (
+  SELECT *, TRY_CAST(right(txt, 8) AS TIME) AS clock,
+         CASE WHEN origin = 'recorded' THEN CAST(left(txt, 10) AS DATE) END AS told_day
+  FROM told WHERE origin <> 'unknown'
+),
+steps AS (
+  SELECT *, CAST(origin = 'restored'
+                 AND clock < coalesce(lag(clock) OVER (PARTITION BY id ORDER BY ix0 NULLS FIRST, txt), CAST(created AS TIME)) AS INTEGER) AS step
+  FROM timed
+),
+stretches AS (
+  SELECT *, count(told_day) OVER (PARTITION BY id ORDER BY ix0 NULLS FIRST, txt) AS stretch FROM steps
+),
+restored_events AS (
+  SELECT id AS task_id, ix0 AS event_sequence, type AS event_type, txt AS event_timestamp,
+         CASE WHEN origin = 'recorded' THEN CAST(txt AS TIMESTAMP)
+              ELSE coalesce(max(told_day) OVER (PARTITION BY id, stretch), CAST(created AS DATE))
+                   + CAST(sum(step) OVER (PARTITION BY id, stretch ORDER BY ix0 NULLS FIRST, txt) AS INTEGER)
+                   + clock END AS event_at,
+         origin
+  FROM stretches
+  UNION ALL
+  SELECT id, ix0, type, txt, NULL, origin FROM told WHERE origin = 'unknown'
+)
+"""
+
+RESTORE_EVENT_DATES = f"WITH {RESTORED_EVENTS_CTES} SELECT * FROM restored_events"

@@ -6,9 +6,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from taskpulse.operators import lifecycle
+from taskpulse.operators import event_times, lifecycle
 from taskpulse.plans.checks import as_of_from_calendar
-from taskpulse.plans.models import event_fact, task_fact
+from taskpulse.plans.models import event_fact, staged_task_events, staged_tasks, task_fact
 from taskpulse.sources.readers import read_source
 
 
@@ -43,3 +43,9 @@ def stuck_tasks(
     as_of = as_of or as_of_from_calendar(spark, source_dir)
     text = as_of.strftime("%Y-%m-%d %H:%M:%S") if isinstance(as_of, dt.datetime) else str(as_of)
     return lifecycle.stuck_tasks(task_fact(spark, source_dir), text, min_age_days)
+
+
+def restored_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every task event with its full moment, also where the export gives only
+    a clock time."""
+    return event_times.restore_event_dates(staged_task_events(spark, source_dir), staged_tasks(spark, source_dir))

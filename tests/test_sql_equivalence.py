@@ -79,6 +79,7 @@ CASES = [
     (lifecycle.transition_times, sql.TRANSITION_TIMES),
     (lifecycle.project_registrations, sql.PROJECT_REGISTRATIONS),
     (lifecycle.stuck_tasks, sql.STUCK_TASKS),
+    (lifecycle.restored_events, sql.RESTORE_EVENT_DATES),
     (marts.quality_test_suite, sql.QUALITY_TEST_SUITE),
     (marts.build_all_marts, sql.BUILD_ALL_MARTS),
     (reports.worker_task_output, sql.WORKER_TASK_OUTPUT),
