@@ -24,7 +24,8 @@ def materialize_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as it takes it."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
@@ -32,7 +33,7 @@ def _fs(spark: SparkSession, path: str):
 
 def list_versions(spark: SparkSession, root: str) -> list[int]:
     """Complete versions stored under ``root`` (those with a success marker)."""
-    fs, hroot = _fs(spark, root)
+    fs, hroot = file_system(spark, root)
     if not fs.exists(hroot):
         return []
     versions = []
@@ -46,7 +47,7 @@ def list_versions(spark: SparkSession, root: str) -> list[int]:
 
 
 def _all_version_numbers(spark: SparkSession, root: str) -> list[int]:
-    fs, hroot = _fs(spark, root)
+    fs, hroot = file_system(spark, root)
     if not fs.exists(hroot):
         return []
     return sorted(
@@ -124,38 +125,18 @@ def write_clustered(df: DataFrame, root: str, by: Sequence[str]) -> str:
     return write_version(df, root, cluster_by=by)
 
 
-def incremental_rows(source: DataFrame, target: DataFrame | None, col: str = "insert_time") -> DataFrame:
-    """Source rows strictly newer than the newest ``col`` in the target.
-
-    A missing target, an empty one or one without a non-NULL mark loads every
-    source row.  The mark is one scalar, read first and applied as a literal
-    filter, so it reaches the source scan as a pushed-down predicate and
-    Parquet skips the row groups that hold only older rows.  Rows created at
-    or before the mark are not loaded, by design.
-    """
-    if target is None:
-        return source
-    mark = target.agg(F.max(col).alias("_mark")).first()["_mark"]
-    if mark is None:
-        return source
-    return source.filter(F.col(col) > F.lit(mark))
-
-
 def split_upsert_candidates(candidates: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Split candidate rows into (accepted, quarantined).
 
     A candidate is quarantined when its key is NULL or appears more than once
     among the candidates, since an upsert by that key would be ambiguous.
     """
-    counted = candidates.join(
-        candidates.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n")),
-        on=key,
-        how="left",
-    )
-    ok = F.col(key).isNotNull() & (F.col("_n") == 1)
-    accepted = counted.filter(ok).drop("_n").select(*candidates.columns)
-    quarantined = counted.filter(~F.coalesce(ok, F.lit(False))).drop("_n").select(*candidates.columns)
-    return accepted, quarantined
+    # Rows without a key are known to be rejected; in the join they would all meet in one partition.
+    keyed = candidates.filter(F.col(key).isNotNull())
+    counted = keyed.join(keyed.groupBy(key).agg(F.count(F.lit(1)).alias("_n")), on=key)
+    accepted = counted.filter(F.col("_n") == 1).select(*candidates.columns)
+    repeated = counted.filter(F.col("_n") > 1).select(*candidates.columns)
+    return accepted, repeated.unionByName(candidates.filter(F.col(key).isNull()))
 
 
 def merge_upsert(target: DataFrame | None, updates: DataFrame, key: str) -> DataFrame:

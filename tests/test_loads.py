@@ -7,8 +7,8 @@ import os
 
 from pyspark.sql import functions as F
 
-from taskpulse.operators import marts, sinks, staging
-from taskpulse.plans.loads import incremental_load, read_fact_table
+from taskpulse.operators import marts, partitions, sinks, staging
+from taskpulse.plans.loads import LoadResult, incremental_load, read_fact_table, repair_days, store_fact
 from taskpulse.streaming.fct_task_events_stream import (
     EventFactStreamWriter,
     EventStreamLayout,
@@ -49,24 +49,71 @@ def test_quarantine_of_ambiguous_keys(spark):
     assert quarantined.count() == 3
 
 
+def _staged(spark, tasks=None, events=None):
+    return staging.stg_tasks(tasks_df(spark, tasks)), staging.stg_task_events(events_df(spark, events))
+
+
+def _files(root):
+    return {os.path.join(folder, f) for folder, _, files in os.walk(root) for f in files if f.endswith(".parquet")}
+
+
 def test_incremental_load_two_runs_and_rerun(spark, scratch_dir):
     target = os.path.join(scratch_dir, "fct")
-    source = _fact(spark)
-    first = incremental_load(spark, source.filter(F.col("insert_time") < F.lit("2025-12-02").cast("timestamp_ntz")), target)
+    tasks, events = _staged(spark)
+    first = incremental_load(spark, tasks.filter(F.col("insert_time") < F.lit("2025-12-02").cast("timestamp_ntz")), events, target)
     assert first.loaded == 3  # tasks 1, 2 and 5 were created on the first day
-    second = incremental_load(spark, source, target)
-    assert second.loaded == 4
-    again = incremental_load(spark, source, target)
-    assert again.loaded == 0 and again.target_path == second.target_path  # nothing new: no new version
-    assert as_multiset(read_fact_table(spark, target).collect()) == as_multiset(source.collect())
+    stored = _files(target)
+    assert incremental_load(spark, tasks, events, target).loaded == 4
+    assert stored < _files(target)
+    folders = partitions.current_folders(spark, target)
+    assert folders[dt.date(2025, 12, 1)].startswith(first.path)  # the stored day was left in place
+    again = incremental_load(spark, tasks, events, target)
+    assert again == LoadResult(None, 0, 0) and partitions.current_folders(spark, target) == folders
+    assert as_multiset(read_fact_table(spark, target).collect()) == as_multiset(_fact(spark).collect())
 
 
-def test_incremental_load_skips_late_rows_by_design(spark, scratch_dir):
+def test_incremental_load_moves_a_task_to_its_new_day(spark, scratch_dir):
+    target = os.path.join(scratch_dir, "fct")
+    incremental_load(spark, *_staged(spark), target)
+    moved = (3, 20, 101, "2026-02-01 09:00:00", 2, 1, 6.0, None)  # made up: task 3, alone on its day, exported again
+    doubtful = [(60, 1, 1, "2026-02-02 00:00:00", 1, 1, 1.0, None)] * 2 + [(None, 1, 1, "2026-02-02 00:00:00", 1, 1, 1.0, None)]
+    result = incremental_load(spark, *_staged(spark, [*TASKS, moved, *doubtful]), target)
+    assert (result.loaded, result.quarantined) == (1, 3)
+    days = partitions.current_folders(spark, target)
+    assert dt.date(2025, 12, 31) not in days and dt.date(2026, 2, 1) in days
+    expected = _fact(spark, [t for t in TASKS if t[0] != 3] + [moved])
+    assert as_multiset(read_fact_table(spark, target).collect()) == as_multiset(expected.collect())
+
+
+def test_late_rows_are_skipped_and_then_repaired(spark, scratch_dir):
+    target = os.path.join(scratch_dir, "fct")
+    incremental_load(spark, *_staged(spark), target)
+    # made-up late rows: a task, a task without creation time, and a submission
+    late = [*TASKS, (50, 10, 200, "2025-11-01 00:00:00", 1, 1, 3.0, None), (51, 10, 200, None, 1, 1, None, None)]
+    late_events = [*EVENTS, (6, 1, "SUBMITTED", "08:05:00", None, None)]
+    incremental_load(spark, *_staged(spark, late, late_events), target)
+    assert read_fact_table(spark, target).filter("task_id >= 50").count() == 0
+
+    before = partitions.current_folders(spark, target)
+    report = repair_days(spark, *_staged(spark, late, late_events), target).collect()
+    assert {tuple(r) for r in report} == {
+        (dt.date(2025, 11, 1), 0, 0, 1, 1),
+        (None, 0, 0, 1, 1),
+        (dt.date(2025, 12, 2), 2, 1, 1, 2),
+    }
+    after = partitions.current_folders(spark, target)
+    assert {day for day in after if after[day] != before.get(day)} == {r["task_date"] for r in report}
+    assert as_multiset(read_fact_table(spark, target).collect()) == as_multiset(_fact(spark, late, late_events).collect())
+    assert repair_days(spark, *_staged(spark, late, late_events), target).count() == 0
+    assert partitions.current_folders(spark, target) == after
+
+
+def test_repair_pairs_equal_rows_one_to_one_and_empties_days(spark, scratch_dir):
     target = os.path.join(scratch_dir, "fct")
-    incremental_load(spark, _fact(spark), target)
-    late = list(TASKS) + [(50, 10, 200, "2025-11-01 00:00:00", 1, 1, 3.0, None)]  # made-up late task
-    incremental_load(spark, _fact(spark, tasks=late), target)
-    assert read_fact_table(spark, target).filter("task_id = 50").count() == 0
+    store_fact(_fact(spark, [TASKS[0], TASKS[0], TASKS[2]]), target)
+    report = repair_days(spark, *_staged(spark, [TASKS[0]]), target).collect()
+    assert {tuple(r) for r in report} == {(dt.date(2025, 12, 1), 2, 1, 0, 1), (dt.date(2025, 12, 31), 1, 1, 0, 0)}
+    assert read_fact_table(spark, target).count() == 1
 
 
 def _land(spark, rows, schema_df, folder):
