@@ -11,14 +11,17 @@ written by two queries at once.  For each micro-batch:
    every raw row stored so far, read only from the touched buckets; touched
    ids whose events match no stored task are skipped, since they add no
    rows, so the stored events of a damaged id are never re-read;
-3. the target keeps the same bucket layout; the new content of the touched
-   buckets (old rows of untouched ids plus the rebuilt rows) is staged and
-   then swapped in by dynamic partition overwrite, so untouched buckets are
-   never rewritten; the batch then removes its staged copy.
+3. the rebuilt rows, and nothing else, are written to a folder of the batch.
+
+So a batch writes in proportion to the rows it touches.  Readers merge: of each
+task id, the rows that the newest batch wrote count.  Every so many batches the
+merged rows are stored as a new base, which readers start from.  A batch that is
+retried writes its own folder again, and readers take no folder that is not
+complete.  Older folders stay for running readers; removing them is up to the
+operator of the storage.
 
 A task row with a NULL id can match no event, so it is added once, as it
-arrives, to a bucket of its own; its batch id makes a retried batch replace
-rather than repeat it.  The streaming checkpoint records which files were
+arrives, and rows without an id are never merged.  The streaming checkpoint records which files were
 processed, so a restart resumes without loss or double counting, and late
 events for old tasks or events that arrive before their task are reflected
 when they (or the task) arrive.  Events of ids with no task never add rows.
@@ -27,23 +30,17 @@ when they (or the task) arrive.  Events of ids with no task never add rows.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from taskpulse.operators.marts import FCT_TASKS_COLUMNS, fct_tasks
+from taskpulse.operators.sinks import file_system
 from taskpulse.operators.staging import stg_task_events, stg_tasks
 from taskpulse.sources.schemas import TASK_BASE, TASK_EVENT_RAW
-from taskpulse.streaming.store import (
-    NULL_BUCKET,
-    bucket_of,
-    make_marker,
-    path_exists,
-    remove_staged,
-    stored_raw_schema,
-    write_buckets,
-)
+from taskpulse.streaming.store import bucket_of, path_exists, stored_raw_schema, write_buckets
 
 @dataclass(frozen=True)
 class StreamLayout:
@@ -60,12 +57,14 @@ class StreamLayout:
         return f"{self.root}/raw/task_event_raw"
 
     @property
-    def target(self) -> str:
-        return f"{self.root}/fct_tasks"
+    def changes(self) -> str:
+        """One folder per batch with the rows it rebuilt."""
+        return f"{self.root}/fct_tasks/changes"
 
     @property
-    def staging(self) -> str:
-        return f"{self.root}/staging"
+    def bases(self) -> str:
+        """The merged rows up to a batch, one folder per merge."""
+        return f"{self.root}/fct_tasks/bases"
 
     @property
     def checkpoint(self) -> str:
@@ -73,33 +72,15 @@ class StreamLayout:
 
 
 class FactStreamWriter:
-    """The ``foreachBatch`` function that folds one micro-batch into the
-    bucketed task fact."""
+    """The ``foreachBatch`` function that folds one micro-batch into the task
+    fact, and stores a new base after every ``merge_every`` batches."""
 
-    def __init__(self, layout: StreamLayout, buckets: int):
+    def __init__(self, layout: StreamLayout, buckets: int, merge_every: int = 50):
         self.layout = layout
         self.buckets = buckets
+        self.merge_every = merge_every
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        """Stage the new content of the touched buckets, then swap it in.
-
-        A swap that stops half way leaves buckets missing from the target, so
-        once the staged copy is complete a retry only repeats the swap and
-        never computes from the target again.
-        """
-        spark = batch.sparkSession
-        staged = f"{self.layout.staging}/batch={batch_id}"
-        complete = f"{staged}/complete"
-        if not path_exists(spark, complete):
-            if not self._stage(batch, batch_id, f"{staged}/content"):
-                return
-            make_marker(spark, complete)
-        write_buckets(spark.read.parquet(f"{staged}/content"), self.layout.target, ["bucket"])
-        remove_staged(spark, complete)
-        remove_staged(spark, staged)
-
-    def _stage(self, batch: DataFrame, batch_id: int, path: str) -> bool:
-        """Write the new content of all touched buckets; False if there are none."""
         spark = batch.sparkSession
         lay = self.layout
         tag = F.lit(batch_id).cast("bigint")
@@ -129,11 +110,6 @@ class FactStreamWriter:
             .distinct()
         )
         buckets = [r["bucket"] for r in touched.select("bucket").distinct().collect()]
-        has_null_tasks = not this_tasks.filter(F.col("id").isNull()).isEmpty()
-        if has_null_tasks:
-            buckets.append(NULL_BUCKET)
-        if not buckets:
-            return False
 
         # Only ids with a stored task row can have fact rows; an id whose
         # events match no task (however many it carries) is not re-read.
@@ -143,23 +119,26 @@ class FactStreamWriter:
         rebuilt = fct_tasks(stg_tasks(keyed_tasks), stg_task_events(keyed_events))
         no_events = spark.createDataFrame([], TASK_EVENT_RAW)
         null_rows = fct_tasks(stg_tasks(this_tasks.filter(F.col("id").isNull())), stg_task_events(no_events))
-        fresh = rebuilt.unionByName(null_rows).select(
-            *FCT_TASKS_COLUMNS,
-            bucket_of(F.col("task_id"), self.buckets).alias("bucket"),
-            tag.alias("_batch"),
-        )
+        rebuilt.unionByName(null_rows).write.mode("overwrite").parquet(f"{lay.changes}/batch={batch_id}")
+        if (batch_id + 1) % self.merge_every == 0:
+            merge_changes(spark, lay.root)
 
-        if path_exists(spark, lay.target):
-            old = spark.read.parquet(lay.target).filter(F.col("bucket").isin(buckets))
-            keep = old.join(ids.withColumnRenamed("id", "task_id"), on="task_id", how="left_anti").filter(
-                F.col("_batch") != tag
-            )
-            content = keep.select(*fresh.columns).unionByName(fresh)
-        else:
-            content = fresh
 
-        content.write.mode("overwrite").parquet(path)
-        return True
+def _complete(spark: SparkSession, path: str) -> dict[int, str]:
+    """The completely written folders ``<name>=<number>`` in ``path``, by number."""
+    fs, folder = file_system(spark, path)
+    found = [s.getPath() for s in fs.listStatus(folder)] if fs.exists(folder) else []
+    paths = {int(p.getName().split("=")[1]): f"{path}/{p.getName()}" for p in found}
+    return {number: p for number, p in sorted(paths.items()) if path_exists(spark, f"{p}/_SUCCESS")}
+
+
+def merge_changes(spark: SparkSession, store_root: str) -> None:
+    """Store the current task fact as a new base, so that readers merge less,
+    unless there is one for the newest batch."""
+    layout = StreamLayout(store_root.rstrip("/"))
+    newest = max(_complete(spark, layout.changes), default=None)
+    if newest is not None and newest not in _complete(spark, layout.bases):
+        read_stream_target(spark, store_root).write.mode("overwrite").parquet(f"{layout.bases}/through={newest}")
 
 
 def arrivals(spark: SparkSession, tasks_dir: str, events_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -191,6 +170,7 @@ def start_fct_tasks_stream(
     available_now: bool = True,
     processing_time: str | None = None,
     max_files_per_trigger: int | None = None,
+    merge_every: int = 50,
 ) -> StreamingQuery:
     """Start the stream that keeps ``<store_root>/fct_tasks`` current.
 
@@ -201,7 +181,7 @@ def start_fct_tasks_stream(
     layout = StreamLayout(store_root.rstrip("/"))
     writer = (
         arrivals(spark, tasks_dir, events_dir, max_files_per_trigger)
-        .writeStream.foreachBatch(FactStreamWriter(layout, buckets))
+        .writeStream.foreachBatch(FactStreamWriter(layout, buckets, merge_every))
         .option("checkpointLocation", layout.checkpoint)
     )
     if available_now:
@@ -213,4 +193,15 @@ def start_fct_tasks_stream(
 
 def read_stream_target(spark: SparkSession, store_root: str) -> DataFrame:
     """The task fact kept by the stream, in fact column order."""
-    return spark.read.parquet(StreamLayout(store_root.rstrip("/")).target).select(*FCT_TASKS_COLUMNS)
+    layout = StreamLayout(store_root.rstrip("/"))
+    bases, changes = _complete(spark, layout.bases), _complete(spark, layout.changes)
+    through = max(bases, default=-1)
+    if through >= 0:
+        changes = {through: bases[through], **{n: path for n, path in changes.items() if n > through}}
+    if not changes:
+        raise FileNotFoundError(f"the stream has stored nothing under {store_root}")
+    parts = [spark.read.parquet(path).withColumn("_batch", F.lit(n)) for n, path in changes.items()]
+    rows = reduce(DataFrame.unionByName, parts)
+    newest = F.max("_batch").over(Window.partitionBy("task_id"))
+    merged = rows.filter(F.col("task_id").isNotNull()).withColumn("_newest", newest).filter(F.col("_batch") == F.col("_newest"))
+    return merged.drop("_newest").unionByName(rows.filter(F.col("task_id").isNull())).select(*FCT_TASKS_COLUMNS)

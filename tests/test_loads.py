@@ -140,7 +140,6 @@ def test_stream_equals_batch_fact_after_late_and_early_arrivals(spark, scratch_d
     all_events = EVENTS + waves[3][1]
     expected = _fact(spark, all_tasks, all_events)
     assert as_multiset(read_stream_target(spark, store).collect()) == as_multiset(expected.collect())
-    assert not os.listdir(os.path.join(store, "staging"))  # every batch removed its staged copy
     # a restart with nothing new changes nothing
     start_fct_tasks_stream(spark, f"{land_t}/*", f"{land_e}/*", store, buckets=4).awaitTermination()
     assert as_multiset(read_stream_target(spark, store).collect()) == as_multiset(expected.collect())
@@ -194,27 +193,30 @@ def test_timestamps_of_fixture_are_naive():
     assert TASKS[0][3] == "2025-12-01 10:00:00" and dt.datetime.fromisoformat(TASKS[0][3]).tzinfo is None
 
 
-def test_task_stream_retry_after_an_interrupted_swap(spark, scratch_dir):
-    """A swap that stopped after it had removed target buckets is repeated
-    from the staged copy, and no task is lost."""
+def _micro_batch(spark, tasks, events):
+    tasks, events = tasks_df(spark, tasks), events_df(spark, events)
+    return tasks.select(F.lit("task").alias("_source"), F.struct("*").alias("task")).unionByName(
+        events.select(F.lit("event").alias("_source"), F.struct("*").alias("event")), allowMissingColumns=True
+    )
+
+
+def test_task_stream_batches_write_what_they_touch_and_can_be_retried(spark, scratch_dir):
     layout = StreamLayout(os.path.join(scratch_dir, "store"))
-    writer = FactStreamWriter(layout, buckets=2)
-    half = len(TASKS) // 2
-    for number, rows in enumerate((TASKS[:half], TASKS[half:])):
-        tasks, events = tasks_df(spark, rows), events_df(spark, EVENTS if number else [])
-        batch = tasks.select(F.lit("task").alias("_source"), F.struct("*").alias("task")).unionByName(
-            events.select(F.lit("event").alias("_source"), F.struct("*").alias("event")), allowMissingColumns=True
-        )
-        if number:
-            staged = f"{layout.staging}/batch=1"
-            assert writer._stage(batch, 1, f"{staged}/content")
-            os.mkdir(f"{staged}/complete")
-            os.rename(f"{layout.target}/bucket=0", os.path.join(scratch_dir, "lost"))
-        writer(batch, number)
-    writer(batch, 1)  # retried after it was applied
-    expected = marts.fct_tasks(staging.stg_tasks(tasks_df(spark, TASKS)), staging.stg_task_events(events_df(spark, EVENTS)))
-    assert as_multiset(read_stream_target(spark, layout.root).collect()) == as_multiset(expected.collect())
-    assert not os.listdir(layout.staging)
+    writer = FactStreamWriter(layout, buckets=2, merge_every=3)
+    null_task = (None, 10, 300, "2025-12-03 10:00:00", 1, 1, 1.0, None)  # made-up task without id
+    late = [(6, 1, "SUBMITTED", "08:05:00", None, None)]
+    waves = [([*TASKS, null_task], EVENTS), ([], late), ([null_task], []), ([TASKS[0]], [])]
+    tasks, events = [], []
+    for number, wave in enumerate(waves):
+        tasks, events = tasks + wave[0], events + wave[1]
+        for _ in range(2):  # each batch is retried after it was applied
+            writer(_micro_batch(spark, *wave), number)
+        stored = read_stream_target(spark, layout.root)
+        assert as_multiset(stored.collect()) == as_multiset(_fact(spark, tasks, events).collect())
+    assert [spark.read.parquet(f"{layout.changes}/batch={n}").count() for n in range(4)] == [8, 1, 1, 2]
+    assert os.listdir(layout.bases) == ["through=2"]
+    os.remove(f"{layout.changes}/batch=3/_SUCCESS")  # as if the last batch had not finished
+    assert read_stream_target(spark, layout.root).count() == 9
 
 
 def test_tasks_without_id_stay_out_of_the_join(spark):
