@@ -495,10 +495,9 @@ def latest_cycle(workers: DataFrame) -> DataFrame:
     )
 
 
-def classify_workers(current: DataFrame) -> DataFrame:
-    """Status, termination category and rehire flag from the current cycle."""
-    reason = F.col("current_fire_reason")
-    category = (
+def termination_category(reason: Column) -> Column:
+    """Category of a cycle's exact fire reason; a cycle without one is active."""
+    return (
         F.when(reason.isNull(), F.lit("active"))
         .when(reason == F.lit("FAILED_EXAM"), F.lit("failed_exam"))
         .when(reason == F.lit("FIRED"), F.lit("fired"))
@@ -506,9 +505,14 @@ def classify_workers(current: DataFrame) -> DataFrame:
         .when(reason == F.lit("UNKNOWN"), F.lit("unknown"))
         .otherwise(F.lit("other"))
     )
+
+
+def classify_workers(current: DataFrame) -> DataFrame:
+    """Status, termination category and rehire flag from the current cycle."""
+    reason = F.col("current_fire_reason")
     return (
         current.withColumn("worker_status", F.when(reason.isNull(), F.lit("active")).otherwise(F.lit("inactive")))
-        .withColumn("termination_category", category)
+        .withColumn("termination_category", termination_category(reason))
         .withColumn("is_rehired_worker", flag(F.col("total_employment_cycles") > 1))
     )
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from taskpulse.functions.expressions import nan_to_null, percent
+from taskpulse.operators.ranking import exact_quantiles
 
 
 def _is_missing(df: DataFrame, name: str) -> Column:
@@ -149,29 +150,27 @@ def group_sizes(df: DataFrame, key: str, label: str = "events") -> DataFrame:
 def describe_numeric(df: DataFrame, col: str, approx: bool = False, accuracy: int = 10000) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max of a numeric
     column, NULL and NaN ignored.  Quartiles interpolate between order
-    statistics; ``approx=True`` uses ``percentile_approx`` whose memory is
-    bounded by ``accuracy`` instead of the number of distinct values."""
+    statistics, found by rank so that no task holds all values;
+    ``approx=True`` uses ``percentile_approx``, which needs no sort."""
     x = nan_to_null(F.col(col).cast("double"))
-    if approx:
-        q = F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy)
-    else:
-        q = F.percentile(x, [0.25, 0.5, 0.75])
+    shares = [0.25, 0.5, 0.75]
     wide = df.agg(
         F.count(x).alias("count"),
         F.avg(x).alias("mean"),
         F.stddev_samp(x).alias("std"),
         F.min(x).alias("min"),
-        q.alias("_q"),
         F.max(x).alias("max"),
+        *([F.percentile_approx(x, shares, accuracy).alias("_q")] if approx else []),
     )
+    if not approx:  # joins one row to one row, or to none if there are no values
+        quartiles = exact_quantiles(df.select(x.alias("_x")), "_x", shares).select(F.lit(1).alias("_row"), F.col("quantiles").alias("_q"))
+        wide = wide.withColumn("_row", F.lit(1)).join(quartiles, "_row", "left")
     return wide.select(
         "count",
         "mean",
         "std",
         "min",
-        F.col("_q")[0].cast("double").alias("p25"),
-        F.col("_q")[1].cast("double").alias("p50"),
-        F.col("_q")[2].cast("double").alias("p75"),
+        *[F.col("_q")[i].cast("double").alias(name) for i, name in enumerate(("p25", "p50", "p75"))],
         "max",
     )
 

@@ -77,6 +77,7 @@ def write_version(
     root: str,
     partition_by: Sequence[str] = (),
     cluster_by: Sequence[str] = (),
+    files: int | None = None,
 ) -> str:
     """Write ``df`` as the next version of the table at ``root``.
 
@@ -99,7 +100,7 @@ def write_version(
         if partition_by:
             out = out.hint("rebalance", *partition_by)
         else:
-            out = out.repartitionByRange(*order, F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]))
+            out = out.repartitionByRange(*([files] if files else []), *order, F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]))
         out = out.sortWithinPartitions(*order)
     writer = out.write.mode("errorifexists")
     if partition_by:
@@ -119,10 +120,19 @@ def write_partitioned(df: DataFrame, root: str, by: Sequence[str]) -> str:
     return write_version(df, root, partition_by=by)
 
 
-def write_clustered(df: DataFrame, root: str, by: Sequence[str]) -> str:
+def write_clustered(df: DataFrame, root: str, by: Sequence[str], files: int | None = None) -> str:
     """Store a new version with rows clustered (range partitioned and
     sorted) by ``by``."""
-    return write_version(df, root, cluster_by=by)
+    return write_version(df, root, cluster_by=by, files=files)
+
+
+def file_key_ranges(spark: SparkSession, path: str, key: str) -> DataFrame:
+    """One row per stored file: its name, rows, rows without ``key``, and the
+    smallest and largest ``key`` in it."""
+    stored = spark.read.parquet(path)
+    return stored.groupBy(F.col("_metadata.file_name").alias("file")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col(key).isNull()).alias("null_keys"), F.min(key).alias("first_key"), F.max(key).alias("last_key")
+    )
 
 
 def split_upsert_candidates(candidates: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:

@@ -38,7 +38,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from taskpulse.functions.expressions import ratio
-from taskpulse.operators.marts import submitted_task_ids
+from taskpulse.operators.marts import submitted_task_ids, termination_category
+from taskpulse.operators.ranking import exact_quantiles
 from taskpulse.operators.sizing import broadcast_if_small, hot_keys
 
 EMPLOYED = "employed"
@@ -379,3 +380,39 @@ def first_task_ramp(
         .withColumn("task_start_rate", ratio(F.col("cycles_with_task"), F.col("cycles")))
         .select(*FIRST_TASK_RAMP_COLUMNS)
     )
+
+
+def rehire_outcomes(workers: DataFrame) -> DataFrame:
+    """What follows the end of an employment cycle, per termination category.
+
+    Staged rows that share worker and cycle form one cycle, with the earliest
+    hire, the latest end and the greatest reason.  ``ended`` cycles have a
+    reason; a cycle's next one is the worker's next higher cycle present.
+    Returns ended and rehired cycles, their share, the median days from the end
+    to the next hire, and rehired cycles whose next one failed the exam.
+    """
+    cycles = (
+        workers.filter(F.col("worker_id").isNotNull() & F.col("employment_cycle").isNotNull())
+        .groupBy("worker_id", "employment_cycle")
+        .agg(F.min("hire_timestamp").alias("hired"), F.max("fire_timestamp").alias("fired"), F.max("fire_reason").alias("reason"))
+    )
+    following = F.lead(F.struct("hired", "reason")).over(Window.partitionBy("worker_id").orderBy("employment_cycle"))
+    ended = cycles.withColumn("next", following).filter(F.col("reason").isNotNull())
+    ended = ended.select(
+        termination_category(F.col("reason")).alias("termination_category"),
+        F.col("next").isNotNull().alias("rehired"),
+        F.datediff(F.col("next.hired"), F.col("fired")).alias("days"),
+        (F.col("next.reason") == F.lit("FAILED_EXAM")).alias("failed"),
+    )
+    counts = ended.groupBy("termination_category").agg(
+        F.count(F.lit(1)).alias("ended"), F.count_if("rehired").alias("rehired"), F.count_if("failed").alias("failed_next")
+    )
+    days = exact_quantiles(ended, "days", [0.5], ["termination_category"])
+    return counts.join(days, "termination_category", "left").select(
+        "termination_category",
+        "ended",
+        "rehired",
+        ratio(F.col("rehired"), F.col("ended")).alias("rehired_share"),
+        F.col("quantiles")[0].alias("median_days_to_rehire"),
+        "failed_next",
+    )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +12,10 @@ from taskpulse.functions.expressions import KNOWN_EVENT_TYPES, parse_datetime_te
 from taskpulse.operators import monitors, quality
 from taskpulse.operators.sizing import hot_keys
 from taskpulse.plans.models import staged_tasks, task_fact, worker_dim
+from taskpulse.sources.calendar import dim_dates
 from taskpulse.sources.readers import read_source, read_sources, try_read_source
 from taskpulse.sources.schemas import SOURCE_KEYS, SOURCE_SCHEMAS, expected_columns
+from taskpulse.sources.workbooks import SOURCE_SCHEMAS_FULL
 
 #: Statuses the worker dimension may hold.
 WORKER_STATUSES = ("active", "inactive")
@@ -23,6 +26,10 @@ def _slices(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+#: The time the monitors and reports refer to unless told otherwise: the morning the exports end.
+AS_OF = dt.datetime(2026, 1, 8)
+
+
 def calendar_anchor(dates: DataFrame) -> DataFrame:
     """The earliest calendar date whose age is 0 (the as-of day), or no row."""
     return dates.filter(F.col("age_days") == 0).agg(F.min("date").alias("date")).filter(F.col("date").isNotNull())
@@ -34,8 +41,7 @@ def calendar_anchor_date(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def as_of_from_calendar(spark: SparkSession, source_dir: str) -> dt.datetime:
-    """Midnight of the calendar's as-of day: the reference time of the
-    monitors when none is given.  Reads one value."""
+    """Midnight of the calendar's as-of day.  Reads one value."""
     row = calendar_anchor_date(spark, source_dir).first()
     if row is None:
         raise ValueError("the calendar has no day with age 0; pass as_of explicitly")
@@ -128,12 +134,10 @@ def check_timestamp_format(spark: SparkSession, source_dir: str) -> DataFrame:
 def monitor_freshness(
     spark: SparkSession,
     source_dir: str,
-    as_of: dt.datetime | str | None = None,
+    as_of: dt.datetime | str = AS_OF,
     max_age_minutes: int = 1440,
 ) -> DataFrame:
-    """Newest time, age and stale flag of each source.  ``as_of`` defaults
-    to midnight of the calendar's as-of day."""
-    as_of = as_of or as_of_from_calendar(spark, source_dir)
+    """Newest time, age and stale flag of each source at ``as_of``."""
     tasks = read_source(spark, source_dir, "task_base")
     events = read_source(spark, source_dir, "task_event_raw")
     workers = read_source(spark, source_dir, "worker_base")
@@ -209,3 +213,25 @@ def id_integrity(task_base: DataFrame, task_event_raw: DataFrame) -> DataFrame:
 def id_integrity_gate(spark: SparkSession, source_dir: str) -> DataFrame:
     """The id gate evaluated on a source folder."""
     return id_integrity(read_source(spark, source_dir, "task_base"), read_source(spark, source_dir, "task_event_raw"))
+
+
+def rebuild_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The calendar generated anew over the span and as-of day of the supplied
+    one; a warning lists days on which the two differ.  No rows if no day of
+    the supplied calendar has age 0."""
+    supplied = read_source(spark, source_dir, "dim_dates", schema=SOURCE_SCHEMAS_FULL["dim_dates"])
+    as_of = calendar_anchor(supplied).first()
+    span = supplied.agg(F.min("date").alias("first"), F.max("date").alias("last")).first()
+    if as_of is None:
+        return dim_dates(spark, AS_OF.date(), AS_OF.date(), AS_OF.date()).limit(0)
+    rebuilt = dim_dates(spark, span["first"], span["last"], as_of["date"])
+    differing = [str(r["date"]) for r in differing_days(rebuilt, supplied).orderBy("date").collect()]
+    if differing:
+        warnings.warn(f"the supplied calendar differs on {len(differing)} days: {', '.join(differing)}", stacklevel=2)
+    return rebuilt
+
+
+def differing_days(rebuilt: DataFrame, supplied: DataFrame) -> DataFrame:
+    """Days whose rows are not the same in both calendars."""
+    supplied = supplied.select(rebuilt.columns)
+    return rebuilt.exceptAll(supplied).unionByName(supplied.exceptAll(rebuilt)).select("date").distinct()

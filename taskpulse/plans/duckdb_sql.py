@@ -900,3 +900,79 @@ restored_events AS (
 """
 
 RESTORE_EVENT_DATES = f"WITH {RESTORED_EVENTS_CTES} SELECT * FROM restored_events"
+
+WORKER_PACE = FACT_CTES + """,
+paced AS (
+  SELECT worker_id, time_to_submit_minutes / estimated_task_time AS r FROM fct_tasks
+  WHERE is_submitted AND NOT is_batch_task AND time_to_submit_minutes > 0
+    AND worker_id IS NOT NULL AND isfinite(estimated_task_time) AND estimated_task_time > 0
+)
+SELECT worker_id, count(*) AS tasks, quantile_cont(r, 0.5) AS median_ratio,
+       count(*) FILTER (WHERE r > 1) / CAST(count(*) AS DOUBLE) AS over_estimate_share,
+       quantile_cont(r, 0.5) / (SELECT quantile_cont(r, 0.5) FROM paced) AS relative_pace
+FROM paced GROUP BY worker_id
+"""
+
+SUBMISSION_MATURITY = f"""WITH {RESTORED_EVENTS_CTES},
+first_submissions AS (
+  SELECT task_id, min(event_at) AS first_at FROM restored_events WHERE event_type = 'SUBMITTED' GROUP BY task_id
+),
+due AS (
+  SELECT CAST(date_trunc('week', t.insert_time) AS DATE) AS week_start, h.minutes AS horizon_minutes, f.first_at,
+         t.insert_time + to_minutes(h.minutes) AS due
+  FROM task_base t CROSS JOIN (VALUES (5), (15), (60), (1440)) h(minutes)
+  LEFT JOIN first_submissions f ON f.task_id = t.id
+  WHERE t.id IS NOT NULL AND t.insert_time IS NOT NULL AND NOT coalesce(t.task_submission_count > 1, false)
+)
+SELECT week_start, horizon_minutes, count(*) AS matured, count(*) FILTER (WHERE first_at <= due) AS submitted,
+       count(*) FILTER (WHERE first_at <= due) / CAST(count(*) AS DOUBLE) AS share
+FROM due WHERE due <= TIMESTAMP '2026-01-08 00:00:00' GROUP BY ALL
+"""
+
+TRACE_SUBMITTED_COUNT = f"""WITH reported AS ({TASKS_SUBMITTED}),
+e1 AS (SELECT * FROM task_event_raw WHERE upper(trim(type, ' ')) = 'SUBMITTED'),
+e2 AS (SELECT * FROM e1 WHERE type = 'SUBMITTED'),
+e3 AS (SELECT * FROM e2 WHERE "timestamp" IS NOT NULL),
+e4 AS (SELECT * FROM e3 WHERE id IN (SELECT id FROM task_base WHERE id IS NOT NULL)),
+e5 AS (SELECT * FROM e4 WHERE id IN (
+  SELECT id FROM task_base WHERE id IS NOT NULL AND CAST(insert_time AS DATE) IN (SELECT date FROM dim_dates))),
+steps AS (
+  SELECT 1 AS step, 'named' AS stage, count(*) AS event_rows, count(DISTINCT id) AS tasks FROM e1
+  UNION ALL SELECT 2, 'typed', count(*), count(DISTINCT id) FROM e2
+  UNION ALL SELECT 3, 'timed', count(*), count(DISTINCT id) FROM e3
+  UNION ALL SELECT 4, 'matched', count(*), count(DISTINCT id) FROM e4
+  UNION ALL SELECT 5, 'in_calendar', count(*), count(DISTINCT id) FROM e5
+  UNION ALL SELECT 6, 'reported', (SELECT count(*) FROM e5), coalesce(CAST(sum(total_tasks_submitted) AS BIGINT), 0) FROM reported
+)
+SELECT step, stage, event_rows, coalesce(lag(event_rows) OVER (ORDER BY step) - event_rows, 0) AS lost_rows, tasks FROM steps
+"""
+
+REHIRE_OUTCOMES = """WITH cycles AS (
+  SELECT id, ix0, min(hire_timestamp) AS hired, max(fire_timestamp) AS fired, max(fire_reason) AS reason
+  FROM worker_base WHERE id IS NOT NULL AND ix0 IS NOT NULL GROUP BY id, ix0
+),
+linked AS (
+  SELECT c.*, n.ix0 IS NOT NULL AS rehired, n.hired AS next_hired, n.reason AS next_reason
+  FROM cycles c LEFT JOIN cycles n
+    ON n.id = c.id AND n.ix0 = (SELECT min(m.ix0) FROM cycles m WHERE m.id = c.id AND m.ix0 > c.ix0)
+  WHERE c.reason IS NOT NULL
+)
+SELECT CASE WHEN reason IN ('FAILED_EXAM', 'FIRED', 'QUIT', 'UNKNOWN') THEN lower(reason) ELSE 'other' END AS termination_category,
+       count(*) AS ended, count(*) FILTER (WHERE rehired) AS rehired,
+       count(*) FILTER (WHERE rehired) / CAST(count(*) AS DOUBLE) AS rehired_share,
+       CAST(quantile_cont(date_diff('day', CAST(fired AS DATE), CAST(next_hired AS DATE)), 0.5) AS DOUBLE) AS median_days_to_rehire,
+       count(*) FILTER (WHERE next_reason = 'FAILED_EXAM') AS failed_next
+FROM linked GROUP BY 1
+"""
+
+REBUILD_CALENDAR = """WITH given AS (
+  SELECT min(date) AS a, max(date) AS b, min(date) FILTER (WHERE age_days = 0) AS t FROM dim_dates
+),
+days AS (SELECT CAST(unnest(generate_series(CAST(a AS TIMESTAMP), CAST(b AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS d, t FROM given WHERE t IS NOT NULL)
+SELECT d AS date, CAST(year(d) AS INTEGER) AS year, CAST(quarter(d) AS INTEGER) AS quarter, CAST(month(d) AS INTEGER) AS month,
+       CAST(weekofyear(d) AS INTEGER) AS week, CAST(isodow(d) AS INTEGER) AS day_of_week, CAST(day(d) AS INTEGER) AS day_of_month,
+       dayname(d) AS day_name, isodow(d) > 5 AS is_weekend, strftime(d, '%Y-%m') AS billing_month, strftime(d, '%Y-%m') AS year_month,
+       d BETWEEN date_trunc('year', t) AND t AS is_ytd, d BETWEEN date_trunc('quarter', t) AND t AS is_qtd,
+       CAST(date_diff('day', d, t) AS INTEGER) AS age_days
+FROM days
+"""

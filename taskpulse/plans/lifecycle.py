@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from taskpulse.operators import event_times, lifecycle
-from taskpulse.plans.checks import as_of_from_calendar
+from taskpulse.plans.checks import AS_OF
 from taskpulse.plans.models import event_fact, staged_task_events, staged_tasks, task_fact
 from taskpulse.sources.readers import read_source
 
@@ -35,12 +35,11 @@ def project_registrations(spark: SparkSession, source_dir: str) -> DataFrame:
 def stuck_tasks(
     spark: SparkSession,
     source_dir: str,
-    as_of: dt.datetime | str | None = None,
+    as_of: dt.datetime | str = AS_OF,
     min_age_days: int = 7,
 ) -> DataFrame:
     """Acquired, never submitted tasks at least ``min_age_days`` old at
-    ``as_of`` (midnight of the calendar's as-of day unless given)."""
-    as_of = as_of or as_of_from_calendar(spark, source_dir)
+    ``as_of``."""
     text = as_of.strftime("%Y-%m-%d %H:%M:%S") if isinstance(as_of, dt.datetime) else str(as_of)
     return lifecycle.stuck_tasks(task_fact(spark, source_dir), text, min_age_days)
 

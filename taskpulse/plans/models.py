@@ -87,6 +87,22 @@ def build_fct_tasks(spark: SparkSession, source_dir: str, output_root: str | Non
     return spark.read.parquet(path).select(*marts.FCT_TASKS_COLUMNS)
 
 
+#: Rows of a stored file of the clustered task fact, and the fewest files.
+CLUSTERED_FILE_ROWS = 5_000_000
+MIN_CLUSTERED_FILES = 8
+
+
+def cluster_fct_tasks(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
+    """Store the task fact so that each file holds its own range of workers,
+    and report what each file holds: a filter on one worker opens few files."""
+    files = max(staged_tasks(spark, source_dir).count() // CLUSTERED_FILE_ROWS, MIN_CLUSTERED_FILES)
+    root = _root(spark, output_root, "fct_tasks_by_worker")
+    path = sinks.write_clustered(task_fact(spark, source_dir), root, ["worker_id"], files)
+    return sinks.file_key_ranges(spark, path, "worker_id").withColumnsRenamed(
+        {"null_keys": "null_workers", "first_key": "first_worker", "last_key": "last_worker"}
+    )
+
+
 def build_fct_task_events(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
     """Build and store the event fact, laid out by the earliest task_date of
     each event's task (events of unknown tasks under a NULL date)."""

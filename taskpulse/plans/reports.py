@@ -5,8 +5,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from taskpulse.operators import metrics, workforce
-from taskpulse.plans.checks import as_of_from_calendar
+from taskpulse.operators import metrics, submissions, workforce
+from taskpulse.plans.checks import AS_OF, as_of_from_calendar
+from taskpulse.plans.lifecycle import restored_events
 from taskpulse.plans.models import (
     calendar,
     staged_task_events,
@@ -114,3 +115,25 @@ def first_task_ramp(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per month of hire: employment cycles, those in which the worker
     created a task, and the median days from hire to the first such task."""
     return workforce.first_task_ramp(staged_tasks(spark, source_dir), staged_workers(spark, source_dir))
+
+
+def worker_pace(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How long each worker's tasks take against their estimates."""
+    return submissions.worker_pace(task_fact(spark, source_dir))
+
+
+def submission_maturity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of tasks submitted within fixed times, per week of creation."""
+    return submissions.submission_maturity(staged_tasks(spark, source_dir), restored_events(spark, source_dir), AS_OF)
+
+
+def trace_submitted_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Submissions left at each step from the raw events to the reported metric."""
+    return submissions.trace_submitted_count(
+        staged_tasks(spark, source_dir), staged_task_events(spark, source_dir), calendar(spark, source_dir)
+    )
+
+
+def rehire_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rehires after ended employment cycles, per termination category."""
+    return workforce.rehire_outcomes(staged_workers(spark, source_dir))

@@ -87,6 +87,11 @@ CASES = [
     (reports.daily_headcount, sql.DAILY_HEADCOUNT),
     (reports.exam_batch_outcomes, sql.EXAM_BATCH_OUTCOMES),
     (reports.first_task_ramp, sql.FIRST_TASK_RAMP),
+    (reports.worker_pace, sql.WORKER_PACE),
+    (reports.submission_maturity, sql.SUBMISSION_MATURITY),
+    (reports.trace_submitted_count, sql.TRACE_SUBMITTED_COUNT),
+    (reports.rehire_outcomes, sql.REHIRE_OUTCOMES),
+    (checks.rebuild_calendar, sql.REBUILD_CALENDAR),
 ]
 
 
