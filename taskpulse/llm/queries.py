@@ -76,8 +76,8 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     never learnt from, so that the scores can be tested on them."""
     docs = _table(spark, source_dir, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    labels = _table(spark, source_dir, "labels").filter("toxic is not null").select("doc_id", F.col("toxic").alias("label"))
-    model = toxicity.fit(docs.join(labels.filter(~held_out), "doc_id"))
+    labels = _table(spark, source_dir, "labels").filter(~held_out).select("doc_id", F.col("toxic").alias("label"))
+    model = toxicity.fit(docs, labels)
     scored = toxicity.score_toxicity(docs, model)
     return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", "predicted")
 

@@ -1,25 +1,33 @@
 """Toxicity scores from character n-grams with naive Bayes scaling.
 
 Texts become sets of hashed character n-grams.  Each n-gram is scaled by its
-naive Bayes log-count ratio between toxic and clean labelled texts, counted
-over all of them, and a logistic regression on the scaled features is fitted
-to a bounded sample of the labelled texts.
+naive Bayes log-count ratio between toxic and clean labelled texts, and a
+logistic regression is fitted to the scaled features.  Both learn from a bounded
+number of labelled texts, so training costs the same at any size of the corpus;
+every text is scored.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from taskpulse.session import shared_dir
+
 ORDERS = (4, 6, 8)
 FEATURES = 1 << 20
-#: Labelled texts of each class that the regression is fitted to; the log-count ratios use all.
+#: Labelled texts of each class that the log-count ratios are counted over.
+LABELLED_ROWS = 20_000
+#: Labelled texts of each class that the regression is fitted to.
 SAMPLE_ROWS = 1500
+#: Tasks that count the labelled texts; each sends its counts to the driver, some megabytes.
+COUNTING_TASKS = 12
 #: Features with a smaller absolute log-count ratio tell the classes too little apart to keep.
 MIN_RATIO = 1.0
 #: Features in fewer labelled texts are left out.
@@ -51,47 +59,67 @@ def features(text: str | None) -> np.ndarray:
     return np.unique(np.concatenate([*found, np.zeros(0, np.uint32)])).astype(np.int32)
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``doc_id``, ``text`` and ``label`` of at most about ``LABELLED_ROWS``
+    labelled texts of each class, chosen by a hash of the id.
+
+    The chosen labels are few enough to be broadcast at any size of the corpus,
+    so texts without a label are not shuffled; the others are stored once.
+    """
+    known = labels.filter(F.col("label").isin(0, 1) & F.col("doc_id").isNotNull())
+    sizes = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
+    limit = F.when(F.col("label") == 1, LABELLED_ROWS / sizes.get(1, 1)).otherwise(LABELLED_ROWS / sizes.get(0, 1))
+    chosen = F.broadcast(known.filter(_place(5) < limit).select("doc_id", "label"))
+    texts = docs.select(F.col(f"`{id_col}`").alias("doc_id"), F.col(f"`{text_col}`").alias("text"))
+    return texts.join(chosen, "doc_id").repartition(COUNTING_TASKS, "doc_id").checkpoint()
+
+
+def _place(seed: int) -> Column:
+    """A share from 0 to 1 that the id gives."""
+    return F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1_000_000)) / 1e6
+
+
 def log_count_ratios(labelled: DataFrame) -> np.ndarray:
     """Log ratio of every feature's share among toxic and clean texts of
     ``labelled`` (``text``, ``label``); zero for features that are left out."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = np.zeros((2, FEATURES), np.int64)
+        held = np.zeros((2, FEATURES), np.int32)
         for batch in batches:
             for text, label in zip(batch["text"], batch["label"]):
                 held[int(label), features(text)] += 1
-        at = np.flatnonzero(held.any(axis=0))
-        yield pd.DataFrame({"feature": at.astype(np.int32), "clean": held[0, at], "toxic": held[1, at]})
+        yield pd.DataFrame({"held": [zlib.compress(held.tobytes(), 1)]})
 
-    counted = labelled.mapInPandas(count, "feature int, clean long, toxic long")
-    total = counted.groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toArrow().to_pandas()
     counts = np.ones((2, FEATURES))
-    counts[:, total["feature"].to_numpy(np.int64)] += total[["clean", "toxic"]].to_numpy(float).T
+    for row in labelled.select("text", "label").mapInPandas(count, "held binary").collect():  # one row per counting task
+        counts += np.frombuffer(zlib.decompress(row["held"]), np.int32).reshape(counts.shape)
     shares = counts / counts.sum(axis=1, keepdims=True)
     ratios = np.log(shares[1] / shares[0])
     ratios[(np.abs(ratios) < MIN_RATIO) | (counts.sum(axis=0) < MIN_TEXTS + 2)] = 0
     return ratios
 
 
-def fit(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Model:
-    """Fit to ``labelled`` (``doc_id``, ``text``, ``label`` 0 or 1).
+def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", sample_rows: int = SAMPLE_ROWS) -> Model:
+    """Fit to the texts of ``docs`` that ``labels`` (``doc_id``, ``label`` 0 or
+    1) names.  Other labels, and labels of unknown ids, are left out.
 
-    The regression sees at most about ``sample_rows`` texts of each class,
-    chosen by a hash of the id, weighted so that both classes count alike.
-    Without texts of both classes the model is empty.
+    The ratios come from at most about ``LABELLED_ROWS`` texts of each class,
+    the regression from ``sample_rows`` of these, weighted so that both classes
+    count alike.  Without texts of both classes the model is empty.
     """
+    shared_dir(docs.sparkSession)
+    labelled = labelled_texts(docs, labels, id_col, text_col)
     sizes = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
     if not sizes.get(0) or not sizes.get(1):
         return Model(np.zeros(0), 0.0)
-    ratios = log_count_ratios(labelled.select("text", "label"))
+    ratios = log_count_ratios(labelled)
 
     @F.pandas_udf("array<int>")
     def telling(texts: pd.Series) -> pd.Series:
         return pd.Series([found[ratios[found] != 0] for found in map(features, texts)])
 
-    place = F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(1_000_000)) / 1e6
     share = F.when(F.col("label") == 1, sample_rows / sizes[1]).otherwise(sample_rows / sizes[0])
-    sample = labelled.filter(place < share).select("label", telling("text").alias("found")).toArrow().to_pandas()
+    sample = labelled.filter(_place(6) < share).select("label", telling("text").alias("found")).toArrow().to_pandas()
     label = sample["label"].to_numpy(float)
     rows = sample["found"].tolist()
     # Scores of texts that a fit has not seen set the scale and the bias.
