@@ -17,10 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROUNDS = 8
-#: In this order; a match belongs to the first that fits it whole.
+#: In this order; a match belongs to the first that fits it whole.  Domain names have at most 127 parts.
 PATTERNS = {
-    "email": r"(?<![\w.+-])[\w+-]++(?:\.[\w+-]++)*+@[A-Za-z0-9](?:[A-Za-z0-9-]*[A-Za-z0-9])?(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
-    "date": r"(?<![\w.,/-])(?:\d{4}-\d{2}-\d{2}|\d{4}/\d{2}/\d{2}|\d{2}\.\d{2}\.\d{4}|\d{2}/\d{2}/\d{4})(?![\w/-])",
+    "email": r"(?<![\w.+-])[\w+-]++(?:\.[\w+-]++)*+@[A-Za-z0-9](?:[A-Za-z0-9-]*[A-Za-z0-9])?(?:\.[A-Za-z0-9-]++){0,125}\.[A-Za-z]{2,}",
+    "date": r"(?<![\w.,/-])(?:\d{4}-\d{2}-\d{2}|\d{4}/\d{2}/\d{2}|\d{1,2}\.\d{1,2}\.\d{4}|\d{2}/\d{2}/\d{4})(?:(?=T\d)|(?![\w/-]))",
     "ip": r"(?<![\w.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?!\.?\d)",
     "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "phone": r"(?<!\w)\+\d{1,3}(?:[ .-]?\(?\d{1,4}\)?){2,5}(?!\w)|(?<!\w)\(\d{3}\) ?\d{3}-\d{4}(?!\w)|(?<![\w-])\d{3}[-.]\d{3}[-.]\d{4}(?![\w-])",
@@ -33,7 +33,16 @@ PATTERNS["card"] = rf"(?<![\w-])(?=\d(?:[ -]?\d){{12}})\d++{_END}(?:[ -](?!{'|'.
 USUAL_CARD = r"(?<!\d)(?=((?:(?!19|20)\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{4}|\d{4}[ -]\d{6}[ -]\d{5}|\d{13,19})(?!\d)))"
 GROUPED_CARD = r"(?<![\w-])(\d(?:[ -]?\d){12,18})(?![\w-])"
 #: Layouts of a date, by the pattern that tells them apart.
-DATE_LAYOUTS = {r"^\d{4}-": "yyyy-MM-dd", r"^\d{4}/": "yyyy/MM/dd", r"^\d\d\.": "dd.MM.yyyy", r"^\d\d/": "dd/MM/yyyy"}
+DATE_LAYOUTS = {
+    r"^\d{4}-": "yyyy-MM-dd",
+    r"^\d{4}/": "yyyy/MM/dd",
+    r"^\d\d\.\d\d\.": "dd.MM.yyyy",
+    r"^(?!\d\d\.\d\d\.)\d\d?\.": "d.M.yyyy",
+    r"^\d\d/(?:0|1[0-2])": "dd/MM/yyyy",
+    r"^\d\d/(?:1[3-9]|[23])": "MM/dd/yyyy",
+}
+#: Steps that almost surely lead to a day after the 12th, as three in five are.
+DAY_STEPS = 60
 #: The Gregorian calendar repeats after 146,097 days, which is 189 times 773.
 FIRST_DAY, DAY_FACTORS = "1800-01-01", (189, 773)
 
@@ -111,6 +120,15 @@ def _with_cards(match: Column, secret: str) -> Column:
     return F.aggregate(F.filter(F.array_distinct(cards), is_card), start, put, kind)
 
 
+def _permuted_day(day: Column, secret: str) -> Column:
+    """Another day of the calendar's cycle, both counted from its first."""
+    return feistel(day, F.lit(DAY_FACTORS[0]), F.lit(DAY_FACTORS[1]), secret, "date")
+
+
+def _date(day: Column) -> Column:
+    return F.date_add(F.lit(FIRST_DAY).cast("date"), day.cast("int"))
+
+
 def _pseudonym(match: Column, secret: str) -> Column:
     """``kind`` and replacement of one match, and how many values it held; no
     kind if a check fails."""
@@ -122,10 +140,12 @@ def _pseudonym(match: Column, secret: str) -> Column:
     date = F.lit(None).cast("string")
     for start, layout in DATE_LAYOUTS.items():
         day = F.datediff(F.try_to_timestamp(match, F.lit(layout)).cast("date"), F.lit(FIRST_DAY).cast("date")).cast("long")
-        high, low = map(F.lit, DAY_FACTORS)
-        moved = F.date_add(F.lit(FIRST_DAY).cast("date"), feistel(day, high, low, secret, "date").cast("int"))
+        moved = _permuted_day(day, secret)
+        if layout == "MM/dd/yyyy":  # only days after the 12th tell this layout from the one before
+            again = lambda d, _: F.when(F.dayofmonth(_date(d)) > 12, d).otherwise(_permuted_day(d, secret))
+            moved = F.aggregate(F.sequence(F.lit(1), F.lit(DAY_STEPS)), moved, again)
         inside = day.between(0, DAY_FACTORS[0] * DAY_FACTORS[1] - 1)
-        date = F.when(match.rlike(start), F.when(inside, F.date_format(moved, layout))).otherwise(date)
+        date = F.when(match.rlike(start), F.when(inside, F.date_format(_date(moved), layout))).otherwise(date)
 
     octets = F.transform(F.split(match, r"\."), lambda o: o.cast("long"))
     number = F.aggregate(octets, F.lit(0).cast("long"), lambda n, o: n * 256 + o)

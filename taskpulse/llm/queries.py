@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,9 +55,11 @@ def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     return packing.pack_documents(_table(spark, source_dir, "documents"))
 
 
-def pseudonymised_documents(spark: SparkSession, source_dir: str, secret: str = "replace-this-key") -> DataFrame:
-    """Every document with pseudonyms for personal numbers and dates."""
-    return pseudonyms.pseudonymise(_table(spark, source_dir, "documents"), secret)
+def pseudonymised_documents(spark: SparkSession, source_dir: str, secret: str | None = None) -> DataFrame:
+    """Every document with pseudonyms for personal numbers and dates.  Without
+    a ``secret`` of your own, the key is drawn anew and values stay linked
+    within this run only."""
+    return pseudonyms.pseudonymise(_table(spark, source_dir, "documents"), secret or secrets.token_hex(16))
 
 
 def without_repeated_bytes(spark: SparkSession, source_dir: str) -> DataFrame:

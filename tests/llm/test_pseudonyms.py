@@ -65,6 +65,25 @@ def test_cards_beside_other_numbers(spark):
     assert (rows[6].n_phone, rows[6].n_date, rows[6].n_ip) == (1, 1, 1)
 
 
+def test_dates_in_other_layouts(spark):
+    texts = ["2024-02-29T10:00:00Z", "12/31/1999", "31/12/1999", "1.2.2024", "01.02.2024", "13/32/1999", "v1.2.3"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    new = {r.doc_id: r.text for r in pseudonymise(docs, "secret").collect()}
+    assert re.fullmatch(r"(?!2024-02-29)\d{4}-\d\d-\d\dT10:00:00Z", new[0])
+    month, day, year = map(int, new[1].split("/"))
+    assert date(year, month, day) != date(1999, 12, 31) and day > 12
+    assert new[2] != texts[2] and int(new[2].split("/")[1]) <= 12
+    assert [int(x) for x in new[3].split(".")] == [int(x) for x in new[4].split(".")] != [1, 2, 2024]
+    assert [new[5], new[6]] == texts[5:]
+
+
+def test_long_names_like_domains(spark):
+    texts = ["a@" + "b." * 50_000 + "1", "a@" + "b." * 50_000 + "com", "x@" + "mail." * 20 + "example.com."]
+    rows = pseudonymise(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "secret").orderBy("doc_id").collect()
+    assert rows[0].text == texts[0] and rows[1].text == texts[1]  # too long to be an address
+    assert rows[2].n_email == 1 and rows[2].text.endswith("@" + "mail." * 20 + "example.com.")
+
+
 def test_the_permutation_is_one_to_one(spark):
     moved = spark.range(189 * 77).select(feistel(F.col("id"), F.lit(189), F.lit(77), "secret", "test").alias("v"))
     assert moved.agg(F.countDistinct("v"), F.min("v"), F.max("v")).first()[:] == (189 * 77, 0, 189 * 77 - 1)
