@@ -15,7 +15,9 @@ windows with one key travel together as a single packed string.
    that occur in more than one place.  A string that shares its key with no
    other and holds its minimiser once needs no search.  Keys that hold many
    strings are split by a second minimiser, so a frequent phrase does not fill
-   one bucket.
+   one bucket.  A passage that many texts share between words of their own keeps
+   its strings on one key even so; these are cut into single windows, which are
+   counted by content before they are shuffled.
 4. The covered runs return to the texts by a hash of the whole text.
 """
 
@@ -41,6 +43,8 @@ SLICE_UNITS = 1 << 16
 HELD_ROWS, HELD_BYTES = 50_000, 16_000_000
 #: Bytes of strings in a bucket on average.
 BUCKET_BYTES = 200_000
+#: Strings of one key that are searched in one task; more are cut into windows.
+KEY_STRINGS = 2_000
 RUNS = "array<struct<a:int,b:int>>"
 
 
@@ -170,6 +174,26 @@ def _joined(runs: np.ndarray) -> list[dict]:
     return [{"a": x, "b": y} for x, y in zip(a[first].tolist(), ends.tolist())]
 
 
+def _runs_by_window(strings: DataFrame, units: Units) -> DataFrame:
+    """``string_id`` and the ``runs`` of its repeated windows, found by counting
+    every window of ``strings`` by its content."""
+
+    def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for string_id, n, string in zip(batch["string_id"], batch["n"], batch["string"]):
+                codes, pack = units.codes(string)
+                for first in range(0, len(codes) - units.window + 1, HELD_ROWS):
+                    starts = range(first, min(first + HELD_ROWS, len(codes) - units.window + 1))
+                    found = [hashlib.md5(pack(a, a + units.window)).digest() for a in starts]
+                    yield pd.DataFrame({"string_id": [string_id] * len(found), "a": starts, "content": found, "n": n})
+
+    cut = strings.select("string_id", "n", "string").mapInPandas(windows, "string_id binary, a int, content binary, n int")
+    often = cut.groupBy("content").agg(F.sum("n").alias("n")).filter("n > 1").select("content")
+    repeated = join_salted(cut.select("string_id", "a", "content"), often, "content", salts=8)
+    run = F.struct("a", (F.col("a") + units.window).alias("b"))
+    return repeated.groupBy("string_id").agg(F.collect_set(run).alias("runs"))
+
+
 def repeated_runs(docs: DataFrame, units: Units, text_col: str = "text") -> DataFrame:
     """``text_id`` (the MD5 of a whole text) and ``runs``, the ranges of units
     that repeated windows cover, for every text that has any."""
@@ -210,6 +234,11 @@ def repeated_runs(docs: DataFrame, units: Units, text_col: str = "text") -> Data
     keyed.mapInPandas(strings, schema).write.option("compression", "zstd").parquet(path)
     strings_at = spark.read.parquet(path)
     packed = strings_at.filter("string is not null").drop("text_id", "start")
+    # At most 100,000 keys can each hold over a 100,000th of all strings.
+    per_key = packed.groupBy("key").agg(F.count("*").alias("held"))
+    most = max(KEY_STRINGS, packed.count() // 100_000)
+    full = F.broadcast(per_key.filter(F.col("held") > most).select("key").checkpoint())
+    crowded, packed = packed.join(full, "key", "left_semi"), packed.join(full, "key", "left_anti")
     buckets = int((packed.agg(F.sum(F.length("string"))).first()[0] or 0) // BUCKET_BYTES) + 1
 
     def covered(bucket: pd.DataFrame) -> pd.DataFrame:
@@ -228,6 +257,7 @@ def repeated_runs(docs: DataFrame, units: Units, text_col: str = "text") -> Data
 
     bucket = F.pmod(F.xxhash64("key"), F.lit(buckets))
     runs = packed.groupBy(bucket.alias("bucket")).applyInPandas(covered, f"string_id binary, runs {RUNS}")
+    runs = runs.unionByName(_runs_by_window(crowded, units))
     found = join_salted(strings_at.select("text_id", "start", "string_id"), runs, "string_id", salts=3)
     found = found.select("text_id", "start", F.inline("runs"))
     placed = found.select("text_id", (F.col("start") + F.col("a")).alias("a"), (F.col("start") + F.col("b")).alias("b")).distinct()

@@ -82,6 +82,22 @@ def test_bytes_match_brute_force(spark):
     assert drop_repeated_bytes(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("drop, split, window", [(drop_repeated_words, str.split, 35), (drop_repeated_bytes, str.encode, 400)])
+def test_a_passage_between_own_words_of_many_texts(spark, monkeypatch, drop, split, window):
+    """All strings with the passage share a key, so they are counted by window."""
+    rng = random.Random(6)
+    own = lambda: " ".join(f"v{rng.randrange(10**6)}" for _ in range(50))
+    passage = " ".join(f"w{rng.randrange(10**6)}" for _ in range(70))
+    texts = [f"{own()} {passage} {own()}" for _ in range(60)] + [own()] * 2
+    monkeypatch.setattr(repeats, "KEY_STRINGS", 10)
+    groups = []
+    by_window = repeats._runs_by_window
+    monkeypatch.setattr(repeats, "_runs_by_window", lambda strings, units: groups.append(strings.count()) or by_window(strings, units))
+    got = {r["doc_id"]: r["n_removed"] for r in drop(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert groups[0] > 10
+    assert got == {i: sum(mask) for i, mask in enumerate(covered([split(t) for t in texts], window))}
+
+
 def test_long_texts_are_cut_into_overlapping_slices(monkeypatch):
     texts = made_up_texts()
     for units in (WORDS, BYTES):
