@@ -34,7 +34,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from taskpulse.functions.expressions import ratio
@@ -382,22 +382,50 @@ def first_task_ramp(
     )
 
 
+def employment_cycles(workers: DataFrame) -> DataFrame:
+    """Staged rows that share worker and cycle as one cycle, with the earliest
+    hire, the latest end and the greatest reason; rows without a key drop out."""
+    return (
+        workers.filter(F.col("worker_id").isNotNull() & F.col("employment_cycle").isNotNull())
+        .groupBy("worker_id", "employment_cycle")
+        .agg(F.min("hire_timestamp").alias("hired"), F.max("fire_timestamp").alias("fired"), F.max("fire_reason").alias("reason"))
+    )
+
+
+def worker_status_history(workers: DataFrame) -> DataFrame:
+    """Every state of a worker with the period it was valid, without gaps from
+    the first hire on.
+
+    A worker's current cycle is the highest one hired by then.  It is active, or
+    with a fire reason inactive from its end on, or from its hire if the end is
+    NULL or earlier.  States that last no time are left out; the last one is open.
+    """
+    cycles = employment_cycles(workers.filter(F.col("hire_timestamp").isNotNull()))
+    higher = Window.partitionBy("worker_id").orderBy(F.desc("employment_cycle")).rowsBetween(Window.unboundedPreceding, -1)
+    cycles = cycles.withColumn("until", F.min("hired").over(higher))
+    # NULL without a reason, when the cycle never turns inactive.
+    ended = F.when(F.col("reason").isNotNull(), F.greatest("hired", "fired"))
+
+    def state(status: str, category: Column, start: Column, end: Column) -> Column:
+        return F.struct(
+            F.lit(status).alias("worker_status"), category.alias("termination_category"), start.alias("valid_from"), end.alias("valid_to")
+        )
+
+    active = state("active", F.lit("active"), F.col("hired"), F.least(ended, F.col("until")))
+    inactive = state("inactive", termination_category(F.col("reason")), ended, F.col("until"))
+    states = cycles.select("worker_id", "employment_cycle", F.inline(F.array(active, inactive)))
+    return states.filter("valid_from is not null and (valid_to is null or valid_from < valid_to)")
+
+
 def rehire_outcomes(workers: DataFrame) -> DataFrame:
     """What follows the end of an employment cycle, per termination category.
 
-    Staged rows that share worker and cycle form one cycle, with the earliest
-    hire, the latest end and the greatest reason.  ``ended`` cycles have a
-    reason; a cycle's next one is the worker's next higher cycle present.
+    ``ended`` cycles have a reason; a cycle's next one is the worker's next higher cycle present.
     Returns ended and rehired cycles, their share, the median days from the end
     to the next hire, and rehired cycles whose next one failed the exam.
     """
-    cycles = (
-        workers.filter(F.col("worker_id").isNotNull() & F.col("employment_cycle").isNotNull())
-        .groupBy("worker_id", "employment_cycle")
-        .agg(F.min("hire_timestamp").alias("hired"), F.max("fire_timestamp").alias("fired"), F.max("fire_reason").alias("reason"))
-    )
     following = F.lead(F.struct("hired", "reason")).over(Window.partitionBy("worker_id").orderBy("employment_cycle"))
-    ended = cycles.withColumn("next", following).filter(F.col("reason").isNotNull())
+    ended = employment_cycles(workers).withColumn("next", following).filter(F.col("reason").isNotNull())
     ended = ended.select(
         termination_category(F.col("reason")).alias("termination_category"),
         F.col("next").isNotNull().alias("rehired"),

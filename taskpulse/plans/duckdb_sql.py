@@ -976,3 +976,28 @@ SELECT d AS date, CAST(year(d) AS INTEGER) AS year, CAST(quarter(d) AS INTEGER)
        CAST(date_diff('day', d, t) AS INTEGER) AS age_days
 FROM days
 """
+
+WORKER_STATUS_HISTORY = """WITH cycles AS (
+  SELECT id, ix0, min(hire_timestamp) AS hired, max(fire_timestamp) AS fired, max(fire_reason) AS reason
+  FROM worker_base WHERE id IS NOT NULL AND ix0 IS NOT NULL AND hire_timestamp IS NOT NULL GROUP BY id, ix0
+),
+moments AS (
+  SELECT id, hired AS moment FROM cycles
+  UNION SELECT id, fired FROM cycles WHERE reason IS NOT NULL AND fired > hired
+),
+current AS (
+  SELECT m.id, m.moment, max(c.ix0) AS ix0 FROM moments m JOIN cycles c ON c.id = m.id AND c.hired <= m.moment GROUP BY m.id, m.moment
+),
+states AS (
+  SELECT u.id, u.ix0, u.moment, CASE WHEN c.reason IS NULL OR c.fired > u.moment THEN 'active' ELSE 'inactive' END AS status, c.reason
+  FROM current u JOIN cycles c ON c.id = u.id AND c.ix0 = u.ix0
+),
+periods AS (
+  SELECT id, ix0, status, reason, min(moment) AS valid_from FROM states GROUP BY id, ix0, status, reason
+)
+SELECT id AS worker_id, ix0 AS employment_cycle, status AS worker_status,
+       CASE WHEN status = 'active' THEN 'active'
+            WHEN reason IN ('FAILED_EXAM', 'FIRED', 'QUIT', 'UNKNOWN') THEN lower(reason) ELSE 'other' END AS termination_category,
+       valid_from, lead(valid_from) OVER (PARTITION BY id ORDER BY valid_from) AS valid_to
+FROM periods
+"""

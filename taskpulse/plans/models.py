@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from taskpulse.operators import marts, sinks, sizing, staging
+from taskpulse.operators import marts, sinks, sizing, staging, workforce
 from taskpulse.session import default_output_root
 from taskpulse.sources.readers import read_source
 
@@ -124,3 +124,10 @@ def build_dim_workers(spark: SparkSession, source_dir: str, output_root: str | N
     return sinks.materialize_table(worker_dim(spark, source_dir), _root(spark, output_root, "dim_workers")).select(
         *marts.DIM_WORKERS_COLUMNS
     )
+
+
+def build_worker_status_history(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
+    """Store every state of every worker with its period, to read headcount as
+    of any past moment."""
+    history = workforce.worker_status_history(staged_workers(spark, source_dir))
+    return sinks.materialize_table(history, _root(spark, output_root, "worker_status_history"))

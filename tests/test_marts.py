@@ -7,6 +7,7 @@ import os
 import pytest
 
 from taskpulse.operators import quality, sinks
+from taskpulse.operators.staging import stg_task_events, stg_tasks
 from taskpulse.plans import marts
 from taskpulse.plans.loads import incremental_load
 from tests.fixtures import EVENTS, events_df, tasks_df, workers_df
@@ -57,14 +58,15 @@ def test_a_broken_data_test_leaves_the_others_running(spark, scratch_dir, monkey
 
 
 def test_quarantine_keeps_every_rejected_row_once(spark, scratch_dir):
-    schema = "task_id long, insert_time int, task_date int, worker_id int"
     target, quarantine = os.path.join(scratch_dir, "t"), os.path.join(scratch_dir, "t_quarantine")
-    rows = [(1, 1, 1, 1), (None, 5, 1, 1)]
+    events = stg_task_events(events_df(spark))
+    row = lambda task_id, day: (task_id, 1, 1, f"2025-12-{day} 10:00:00", 1, 1, 1.0, None)
+    rows = [row(1, "01"), row(None, "05")]
     for _ in range(2):
-        incremental_load(spark, spark.createDataFrame(rows, schema), target)
+        incremental_load(spark, stg_tasks(tasks_df(spark, rows)), events, target)
         assert sinks.list_versions(spark, quarantine) == [1]
-    rows += [(2, 6, 1, 1), (None, 7, 1, 1)]
-    assert incremental_load(spark, spark.createDataFrame(rows, schema), target).quarantined == 1
+    rows += [row(2, "06"), row(None, "07")]
+    assert incremental_load(spark, stg_tasks(tasks_df(spark, rows)), events, target).quarantined == 1
     assert sinks.read_table(spark, quarantine).count() == 2
 
 

@@ -91,6 +91,7 @@ CASES = [
     (reports.submission_maturity, sql.SUBMISSION_MATURITY),
     (reports.trace_submitted_count, sql.TRACE_SUBMITTED_COUNT),
     (reports.rehire_outcomes, sql.REHIRE_OUTCOMES),
+    (models.build_worker_status_history, sql.WORKER_STATUS_HISTORY),
     (checks.rebuild_calendar, sql.REBUILD_CALENDAR),
 ]
 
