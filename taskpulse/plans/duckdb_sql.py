@@ -1001,3 +1001,24 @@ SELECT id AS worker_id, ix0 AS employment_cycle, status AS worker_status,
        valid_from, lead(valid_from) OVER (PARTITION BY id ORDER BY valid_from) AS valid_to
 FROM periods
 """
+
+QUARANTINE_SOURCES = f"""WITH w AS (
+  SELECT id, ix0, CASE WHEN id IS NULL OR ix0 IS NULL THEN 'missing_key'
+                       WHEN fire_reason IS NOT NULL AND hire_timestamp >= fire_timestamp THEN 'fire_not_after_hire' END AS reason
+  FROM worker_base
+),
+minutes AS (SELECT DISTINCT task_id FROM ({BUILD_FCT_TASKS}) WHERE time_to_submit_minutes < 0),
+t AS (
+  SELECT id, CASE WHEN id IS NULL OR user_id IS NULL THEN 'missing_key'
+                  WHEN user_id NOT IN (SELECT id FROM w WHERE reason IS NULL) THEN 'unknown_worker'
+                  WHEN id IN (SELECT task_id FROM minutes WHERE task_id IS NOT NULL) THEN 'negative_duration' END AS reason
+  FROM task_base
+)
+SELECT 'worker_base' AS table_name, id, reason, count(*) AS rows FROM w WHERE reason IS NOT NULL GROUP BY ALL
+UNION ALL SELECT 'worker_base', id, 'repeated', CAST(sum(n - 1) AS BIGINT) FROM (SELECT id, ix0, count(*) AS n FROM w WHERE reason IS NULL GROUP BY ALL)
+  GROUP BY id HAVING sum(n - 1) > 0
+UNION ALL SELECT 'task_base', id, reason, count(*) FROM t WHERE reason IS NOT NULL GROUP BY ALL
+UNION ALL SELECT 'task_base', id, 'repeated', count(*) - 1 FROM t WHERE reason IS NULL GROUP BY id HAVING count(*) > 1
+UNION ALL SELECT 'task_event_raw', id, 'orphan', count(*) FROM task_event_raw
+  WHERE id IS NULL OR id NOT IN (SELECT id FROM t WHERE reason IS NULL) GROUP BY id
+"""
