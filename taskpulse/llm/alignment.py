@@ -16,9 +16,9 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+from array import array
 from collections.abc import Callable, Iterator
 from functools import cache
-from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -34,7 +34,7 @@ from taskpulse.llm.packing import LONG_BLANK, PATTERN
 from taskpulse.session import shared_dir
 
 #: Windows remembered by a worker, and the most ids that such a window has.
-MEMO_WINDOWS = 200_000
+MEMO_WINDOWS = 400_000
 MEMO_IDS = 24
 #: Counted pairs that are broadcast at a time, at 13 bytes each.
 TABLE_PAIRS = 4_000_000
@@ -79,11 +79,10 @@ class PieceTokens:
 
 
 class Aligned(NamedTuple):
-    """A window's ``groups`` as text, how many there are, and the linked id pairs."""
+    """The ``groups`` of a window or a text, and its linked id pairs, packed."""
 
     groups: str
-    n_groups: int
-    pairs: tuple[int, ...]
+    pairs: bytes
 
 
 class Aligner:
@@ -95,42 +94,54 @@ class Aligner:
         self.sizes = [np.array(lengths, np.int64) for lengths in self.lengths]
         self.names = [str(i) for i in range(PAIR_BASE)]
         self.spaced = [np.array([t.startswith(b" ") for t in v.tokens]) for v in (a, b)]
-        self.memo: dict[tuple, Aligned] = {}
+        self.memo: dict[bytes, Aligned] = {}
 
-    def align(self, text: str | None) -> tuple[int, int, list[Aligned]]:
-        """Number of A and B tokens and the aligned windows of a whole text.
-        A text that either tokenizer changes has no tokens."""
+    def align(self, text: str | None) -> tuple[int, int, Aligned]:
+        """Number of A and B tokens and the alignment of a whole text.  A text
+        that either tokenizer changes has no tokens."""
         if not text:
-            return 0, 0, []
-        spaced = b" " + text.encode("utf-8", "replace")
+            return 0, 0, Aligned("", b"")
         ids = [v.encode(text) for v in (self.a, self.b)]
-        if b"".join(map(self.b.tokens.__getitem__, ids[1])) != spaced:  # byte-level tokens always give the text back
-            return 0, 0, []
-        cuts = [[*at.tolist(), len(found)] for at, found in zip(self._anchors(ids), ids)]
-        sides = [map(tuple(found).__getitem__, map(slice, cut, cut[1:])) for found, cut in zip(ids, cuts)]
-        windows = list(zip(*sides))
+        # Byte-level tokens always give the text back, so only the pieces are compared.
+        if b"".join(map(self.b.tokens.__getitem__, ids[1])) != b" " + text.encode("utf-8", "replace"):
+            return 0, 0, Aligned("", b"")
+        windows = self._windows(*[np.array(found, np.int32) for found in ids])
         known = list(map(self.memo.get, windows))  # most words were met before
-        return len(ids[0]), len(ids[1]), [k or self._aligned(*w) for k, w in zip(known, windows)]
-
-    def _anchors(self, ids: list[list[int]]) -> list[np.ndarray]:
+        if None in known:
+            known = [k or self._aligned(w) for k, w in zip(known, windows)]
+        groups, pairs = zip(*known)
+        return len(ids[0]), len(ids[1]), Aligned(";".join(groups), b"".join(pairs))
+
+    def _windows(self, a: np.ndarray, b: np.ndarray) -> list[bytes]:
+        """The windows between anchors, each as its A ids and then its B ids,
+        the latter raised by ``PAIR_BASE`` to tell them apart."""
+        cuts = [np.append(at, len(found)) for at, found in zip(self._anchors(a, b), (a, b))]
+        mixed = np.empty(len(a) + len(b), np.int32)
+        mixed[np.arange(len(a)) + np.repeat(cuts[1][:-1], np.diff(cuts[0]))] = a
+        mixed[np.arange(len(b)) + np.repeat(cuts[0][1:], np.diff(cuts[1]))] = b + PAIR_BASE
+        packed, ends = mixed.tobytes(), (4 * (cuts[0] + cuts[1])).tolist()
+        return [packed[start:end] for start, end in zip(ends, ends[1:])]
+
+    def _anchors(self, *ids: np.ndarray) -> list[np.ndarray]:
         """Per tokenizer, the places of the tokens that start with a space at a
         byte where the other one has such a token too.  The first token is one."""
-        starts, places = [], []
-        for found, size, spaced in zip(ids, self.sizes, self.spaced):
-            at = np.array(found, np.int64)
-            place = np.flatnonzero(spaced[at])
-            starts.append((np.cumsum(size[at]) - size[at])[place])
-            places.append(place)
-        _, in_a, in_b = np.intersect1d(*starts, assume_unique=True, return_indices=True)
-        return [places[0][in_a], places[1][in_b]]
-
-    def _aligned(self, a: tuple[int, ...], b: tuple[int, ...]) -> Aligned:
+        places = [np.flatnonzero(spaced[found]) for found, spaced in zip(ids, self.spaced)]
+        starts = [(np.cumsum(size[found]) - size[found])[place] for found, size, place in zip(ids, self.sizes, places)]
+        shared = np.zeros(max(start[-1] for start in starts) + 1, np.int8)
+        for start in starts:
+            shared[start] += 1
+        return [place[shared[start] == 2] for start, place in zip(starts, places)]
+
+    def _aligned(self, window: bytes) -> Aligned:
         """Walk over both sides' tokens, which cover the same bytes, and remember
         the outcome unless it was just worked out or the window is long."""
-        if (a, b) in self.memo:
-            return self.memo[a, b]
+        if window in self.memo:
+            return self.memo[window]
+        ids = memoryview(window).cast("i").tolist()
         size_a, size_b = self.lengths
         name = self.names
+        first_b = next(i for i, token in enumerate(ids) if token >= PAIR_BASE)
+        a, b = ids[:first_b], [token - PAIR_BASE for token in ids[first_b:]]
         groups, pairs, i, j = [], [], 0, 0
         x, y = a[0], b[0]
         end_a, end_b, group_a, group_b = size_a[x], size_b[y], name[x], name[y]
@@ -154,11 +165,11 @@ class Aligner:
                     break
                 x, y = a[i], b[j]
                 end_a, end_b, group_a, group_b = end_a + size_a[x], end_b + size_b[y], name[x], name[y]
-        aligned = Aligned(";".join(groups), len(groups), tuple(pairs))
-        if len(a) + len(b) <= MEMO_IDS:
+        aligned = Aligned(";".join(groups), array("I", pairs).tobytes())
+        if len(ids) <= MEMO_IDS:
             if len(self.memo) >= MEMO_WINDOWS:
                 self.memo.clear()
-            self.memo[a, b] = aligned
+            self.memo[window] = aligned
         return aligned
 
 
@@ -187,12 +198,10 @@ def aligned_texts(
             for at in range(0, len(batch), 256):
                 out = []
                 for doc_id, text in zip(batch["doc_id"][at : at + 256], batch["text"][at : at + 256]):
-                    n_a, n_b, windows = aligner.align(text)
-                    groups = ";".join([w.groups for w in windows])
-                    links = np.fromiter(chain.from_iterable([w.pairs for w in windows]), "<u4")
-                    links.sort()
-                    digest = hashlib.sha256(groups.encode()).hexdigest() if windows else ""
-                    row = (doc_id, n_a, n_b, sum(w.n_groups for w in windows), len(links), digest, links.tobytes())
+                    n_a, n_b, (groups, pairs) = aligner.align(text)
+                    links = np.sort(np.frombuffer(pairs, "<u4"))
+                    digest = hashlib.sha256(groups.encode()).hexdigest() if groups else ""
+                    row = (doc_id, n_a, n_b, groups.count("|"), len(links), digest, links.tobytes())
                     out.append((*row, groups) if with_groups else row)
                 frame = pd.DataFrame(out, columns=[c.split()[0] for c in kind])
                 yield frame.astype({"doc_id": batch["doc_id"].dtype})
