@@ -5,8 +5,9 @@ windows and words that repeat the one before.  Texts that fail plain limits on t
 rest, the transformed statistics of each language and source are described by
 a minimum-covariance-determinant estimate: centre and covariance of the
 tightest three quarters of its rows, found by concentration steps that start
-from the medians.  Rows too far from the centre in Mahalanobis distance are
-rejected.  All rows take part in every step; a step is one aggregate, and the
+from the medians.  A group's estimate is blended with that of its language, and
+this with that of all rows, by their numbers of rows, so that small groups are
+judged too.  Rows too far from the centre in Mahalanobis distance are rejected.  All rows take part in every step; a step is one aggregate, and the
 rows of a large group stay spread over all tasks.
 """
 
@@ -18,10 +19,10 @@ from operator import eq
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from taskpulse.llm.joins import join_lookup, without_ids
+from taskpulse.llm.joins import as_rows, join_lookup
 from taskpulse.session import shared_dir
 
 MIN_WORDS = 20
@@ -29,8 +30,10 @@ MAX_REPEAT_PERCENT = 30
 WINDOW_WORDS = 8
 SYMBOLS = "#*$%&|<>"
 
-#: Smallest group that gets an estimate of its own; smaller ones are pooled.
-MIN_GROUP = 300
+#: A group of so many rows counts as much as the wider group around it.
+PRIOR_ROWS = 50
+#: Spread that is expected before any row is seen, as a multiple of ``_FLOORS``.
+PRIOR_SPREAD = 3.0
 #: Share of a group's rows that the estimate describes.
 CORE_SHARE = 0.75
 CONCENTRATION_STEPS = 5
@@ -93,15 +96,21 @@ def text_counts(text: str | None) -> tuple[int, ...]:
 
 
 def text_statistics(docs: DataFrame, id_col: str, text_col: str, lang_col: str, source_col: str) -> DataFrame:
-    """Counts of every text beside its id, language and source."""
+    """Counts of every text beside its id, language and source, and a
+    ``row_key`` that tells rows with the same id apart."""
 
     @F.pandas_udf(", ".join(f"{c} long" for c in _COUNTS))
     def counts(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([text_counts(t) for t in texts], columns=list(_COUNTS), dtype="int64")
 
+    text, lang, source = (F.col(f"`{c}`") for c in (text_col, lang_col, source_col))
     return docs.select(
-        F.col(id_col).alias("doc_id"), F.col(lang_col).alias("lang"), F.col(source_col).alias("source"), counts(text_col).alias("c")
-    ).select("doc_id", "lang", "source", "c.*")
+        F.col(f"`{id_col}`").alias("doc_id"), _row_key(text, lang, source).alias("row_key"), lang.alias("lang"), source.alias("source"), counts(text).alias("c")
+    ).select("doc_id", "row_key", "lang", "source", "c.*")
+
+
+def _row_key(text: Column, lang: Column, source: Column) -> Column:
+    return F.xxhash64(text, F.lit(0), lang, F.lit(1), source)
 
 
 def _transformed() -> Column:
@@ -114,16 +123,10 @@ def _transformed() -> Column:
     )
 
 
-def _with_groups(rows: DataFrame, min_group: int) -> DataFrame:
-    """Add ``grp``: language and source, or for groups under ``min_group`` rows
-    the small ones of the language together, or those of all languages."""
-    fine, coarse = F.to_json(F.struct("lang", "source")), F.to_json(F.struct("lang"))
-    sizes = rows.groupBy(fine.alias("fine"), coarse.alias("coarse")).agg(F.count("*").alias("n"))
-    small = F.when(F.col("n") < min_group, F.col("n")).otherwise(0)
-    sizes = sizes.withColumn("pooled", F.sum(small).over(Window.partitionBy("coarse")))
-    grp = F.when(F.col("n") >= min_group, F.col("fine")).when(F.col("pooled") >= min_group, F.col("coarse")).otherwise("all")
-    groups = sizes.select("fine", grp.alias("grp")).checkpoint()
-    return join_lookup(rows.withColumn("fine", fine), groups, "fine", groups.count()).drop("fine")
+def _levels() -> list[Column]:
+    """Keys of the groups that a row belongs to, from the widest: all rows, its
+    language, and its language and source."""
+    return [F.lit("all"), F.concat(F.lit("lang "), F.to_json(F.struct("lang"))), F.concat(F.lit("source "), F.to_json(F.struct("lang", "source")))]
 
 
 def _distance() -> Column:
@@ -174,37 +177,69 @@ def estimates(rows: DataFrame) -> DataFrame:
     return found.join(scale, "grp").checkpoint()
 
 
-def judge_quality(
-    docs: DataFrame,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-    lang_col: str = "lang",
-    source_col: str = "source",
-    min_group: int = MIN_GROUP,
-) -> DataFrame:
-    """One row per row of ``docs``: its id, counts, ``base_failed``, ``kept``
-    and ``distance`` (Mahalanobis distance over the rejection limit).
+def _blended(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Centre and inverse covariance of each group from those of its levels."""
+    expected = np.diag(np.square(PRIOR_SPREAD * np.array(list(_FLOORS.values()))))
+    for batch in batches:
+        out = []
+        for grp, levels in zip(batch["grp"], batch["levels"]):
+            mean = None
+            for level in levels:
+                _, size, scale = level[:3]
+                center, inverse = level[3 : 3 + _DIM], level[3 + _DIM :].reshape(_DIM, _DIM)
+                if mean is None:
+                    mean, square = center, expected + np.outer(center, center)
+                own = size / (size + PRIOR_ROWS)
+                mean = own * center + (1 - own) * mean
+                square = own * (scale * np.linalg.inv(inverse) + np.outer(center, center)) + (1 - own) * square
+            out.append((grp, mean.tolist(), np.linalg.inv(square - np.outer(mean, mean)).ravel().tolist()))
+        yield pd.DataFrame(out, columns=["grp", "center", "inverse"])
 
-    Empty and NULL texts fail the plain limits.  NULL languages and sources
-    are groups like any other.  If even all small groups together have fewer
-    than ``min_group`` rows, those rows are judged by the plain limits alone.
-    """
+
+def blended_estimates(rows: DataFrame) -> DataFrame:
+    """``grp``, ``center`` and ``inverse`` for every language and source of
+    ``rows`` (``lang``, ``source``, ``x``)."""
+    found = estimates(rows.select("x", F.explode(F.array(*_levels())).alias("grp")))
+    pairs = rows.select("lang", "source").distinct().select(_levels()[-1].alias("own"), F.posexplode(F.array(*_levels())).alias("level", "grp"))
+    described = F.concat(F.array(*[F.col(c).cast("double") for c in ("level", "size", "scale")]), "center", "inverse")
+    levels = join_lookup(pairs, found, "grp", found.count()).groupBy(F.col("own").alias("grp"))
+    levels = levels.agg(F.sort_array(F.collect_list(described)).alias("levels"))
+    return levels.mapInPandas(_blended, "grp string, center array<double>, inverse array<double>").checkpoint()
+
+
+def _verdicts(docs: DataFrame, id_col: str, text_col: str, lang_col: str, source_col: str) -> DataFrame:
     shared_dir(docs.sparkSession)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     stats = text_statistics(docs, id_col, text_col, lang_col, source_col).withColumn("base_failed", failed).checkpoint()
-    rows = _with_groups(stats.filter("not base_failed"), min_group).withColumn("x", _transformed())
+    rows = stats.filter("not base_failed").withColumn("x", _transformed())
     limit = _DIM * (1 - 2 / (9 * _DIM) + LIMIT_Z * (2 / (9 * _DIM)) ** 0.5) ** 3  # chi-squared quantile
-    share = F.sqrt(_distance() / F.col("scale") / limit)
-    found = estimates(rows.select("grp", "x"))
-    judged = join_lookup(rows, found, "grp", found.count()).withColumn("distance", F.when(F.col("size") >= min_group, share))
+    found = blended_estimates(rows)
+    judged = join_lookup(rows.withColumn("grp", _levels()[-1]), found, "grp", found.count())
+    judged = judged.withColumn("distance", F.sqrt(_distance() / limit))
     columns = ["doc_id", *_COUNTS[:5], "base_failed"]
-    return judged.select(*columns, F.coalesce(F.col("distance") <= 1, F.lit(True)).alias("kept"), "distance").unionByName(
-        stats.filter("base_failed").select(*columns, F.lit(False).alias("kept"), F.lit(None).cast("double").alias("distance"))
+    return judged.select(*columns, (F.col("distance") <= 1).alias("kept"), "distance", "row_key").unionByName(
+        stats.filter("base_failed").select(*columns, F.lit(False).alias("kept"), F.lit(None).cast("double").alias("distance"), "row_key")
     )
 
 
-def drop_low_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """``docs`` without the rejected rows, columns unchanged.  Rows that repeat
-    an id stay if any of them is kept."""
-    verdicts = judge_quality(docs, id_col, text_col, **options)
-    return without_ids(docs, id_col, verdicts.groupBy("doc_id").agg(F.bool_or("kept").alias("kept")).filter("not kept"))
+def judge_quality(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", source_col: str = "source"
+) -> DataFrame:
+    """One row per row of ``docs``: its id, counts, ``base_failed``, ``kept``
+    and ``distance`` (Mahalanobis distance over the rejection limit).
+
+    Empty and NULL texts fail the plain limits.  NULL languages and sources
+    are groups like any other.  Repeated rows each count and get one verdict.
+    """
+    return _verdicts(docs, id_col, text_col, lang_col, source_col).drop("row_key")
+
+
+def drop_low_quality(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", source_col: str = "source"
+) -> DataFrame:
+    """``docs`` without the rejected rows, columns unchanged.  Rows that share
+    an id, or have none, are judged one by one."""
+    row = F.col("row")
+    rejected = _verdicts(docs, id_col, text_col, lang_col, source_col).filter("not kept").select("doc_id", "row_key").distinct()
+    same_text = _row_key(*[row.getField(c) for c in (text_col, lang_col, source_col)]) == rejected["row_key"]
+    return as_rows(docs).join(rejected, same_text & row.getField(id_col).eqNullSafe(rejected["doc_id"]), "left_anti").select("row.*")

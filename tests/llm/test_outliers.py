@@ -52,3 +52,20 @@ def test_stuttering_texts_are_rejected(spark):
     docs = spark.createDataFrame([(*r, "en", "a") for r in rows], "doc_id long, text string, lang string, source string")
     verdicts = judge_quality(docs).collect()
     assert {r.doc_id for r in verdicts if not r.kept} == {1000, 1001} and not any(r.base_failed for r in verdicts)
+
+
+def test_small_groups_are_judged_by_their_own_estimate(spark):
+    """Shouted texts are ordinary in a source that holds nothing else, and
+    outliers in one where they are rare."""
+    rng = random.Random(4)
+    shout = lambda: ordinary(rng).upper()
+    rows = [(i, ordinary(rng), "a") for i in range(400)] + [(i, shout(), "b") for i in range(400, 480)] + [(1000, shout(), "a")]
+    docs = spark.createDataFrame([(*r, "en") for r in rows], "doc_id long, text string, source string, lang string")
+    assert {r.doc_id for r in judge_quality(docs).collect() if not r.kept} == {1000}
+
+
+def test_rows_without_an_id_are_judged_one_by_one(spark):
+    rng = random.Random(5)
+    rows = [(None if i % 2 else 7, ordinary(rng)) for i in range(60)] + [(None, "short"), (7, None)]
+    docs = spark.createDataFrame([(*r, "en", "a") for r in rows], "doc_id long, text string, lang string, source string")
+    assert sorted(r.text for r in drop_low_quality(docs).collect()) == sorted(t for _, t in rows[:60])
