@@ -149,7 +149,8 @@ def _shards(docs: DataFrame) -> int:
 
 def mix_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", shards: int | None = None, seed: int = 11) -> DataFrame:
     """One row per row of ``docs``: its id, ``size`` in words, the size and
-    target of its source, and ``taken``, the words that the mix takes of it.
+    target of its source, ``taken``, the words that the mix takes of it, and
+    ``shards``, the output shard of each time that it is taken.
 
     NULL texts have size zero; NULL sources form one source.  A row is taken
     whole, at most twice.
@@ -157,7 +158,7 @@ def mix_counts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     sized = _sized(docs, id_col, text_col, source_col, seed)
     mix = plan_mix(sized, shards or _shards(docs), seed=seed)
     return _with_draws(sized, mix).join(F.broadcast(mix.totals), "key").select(
-        "doc_id", "size", "source_size", "target", (F.col("size") * F.size("taken")).alias("taken")
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.size("taken")).alias("taken"), F.col("taken.shard").alias("shards")
     )
 
 

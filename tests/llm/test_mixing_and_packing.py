@@ -46,6 +46,16 @@ def test_mix_meets_its_targets(docs):
     assert {(r.doc_id, r.taken) for r in rows} == {(r.doc_id, r.taken) for r in mix_counts(docs).collect()}
 
 
+def test_every_shard_gets_its_part_of_each_source(docs):
+    per_shard = defaultdict(Counter)
+    for r in mix_counts(docs, shards=4).collect():
+        assert len(r.shards) * r.size == r.taken
+        per_shard[r.source_size].update(r.shards)
+    for shards in per_shard.values():
+        if sum(shards.values()) > 500:
+            assert set(shards) == {0, 1, 2, 3} and max(shards.values()) < 1.5 * min(shards.values())
+
+
 def test_mixed_documents_repeat_as_counted(docs):
     mixed = mix_documents(docs, shards=5)
     assert mixed.columns == docs.columns
