@@ -48,17 +48,6 @@ def median(c: Column) -> Column:
     return F.percentile(c, F.lit(0.5))
 
 
-def _active_workers() -> Column:
-    return F.count_distinct(F.when(_sub(), F.col("worker_id")))
-
-
-def _worker_task_pairs() -> Column:
-    """Sum over workers (a NULL worker included) of their distinct submitted
-    tasks, which equals the number of distinct (worker, task) pairs."""
-    pair = F.struct(F.col("worker_id"), F.col("task_id"))
-    return F.count_distinct(F.when(_sub() & F.col("task_id").isNotNull(), pair))
-
-
 def _non_batch_submission_rate() -> Column:
     return ratio(F.count_if(_sub() & ~_batch()), F.count_if(~_batch()))
 
@@ -94,9 +83,14 @@ def tasks_per_active_worker(fct: DataFrame, by: Sequence[str] = ()) -> DataFrame
     """Workers with a submitted task, their distinct submitted tasks (a NULL
     worker's tasks added to the total but the worker not counted) and the
     average per worker."""
-    out = _narrowed(fct, _sub(), by).groupBy(*by).agg(
-        _active_workers().alias("active_workers"),
-        _worker_task_pairs().alias("total_tasks"),
+    pairs = _narrowed(fct, _sub(), by).groupBy(*by, "worker_id", "task_id").agg(F.bool_or(_sub()).alias("submitted"))
+    workers = pairs.groupBy(*by, "worker_id").agg(
+        F.bool_or("submitted").alias("active"),
+        F.count_if(F.col("submitted") & F.col("task_id").isNotNull()).alias("tasks"),
+    )
+    out = workers.groupBy(*by).agg(
+        F.count_if(F.col("active") & F.col("worker_id").isNotNull()).alias("active_workers"),
+        F.coalesce(F.sum("tasks"), F.lit(0)).cast("long").alias("total_tasks"),
     )
     return out.withColumn("tasks_per_worker", ratio(F.col("total_tasks"), F.col("active_workers")))
 
