@@ -8,7 +8,7 @@ import zlib
 
 from pyspark.sql import functions as F
 
-from taskpulse.llm.sharding import place_documents, text_key, write_shards
+from taskpulse.llm.sharding import find_cuts, place_documents, text_key, write_shards
 
 
 def smallest(sizes, shards):
@@ -58,6 +58,29 @@ def test_a_hot_text_has_a_shard_of_its_own(spark):
     assert all(190 <= n <= 210 for _, n, copied in shards if not copied)
 
 
+def test_a_large_text_leaves_many_possible_cuts(spark):
+    small = spark.range(60_000).select(F.col("id").alias("key"), F.lit(10).cast("long").alias("size"))
+    groups = small.select(F.xxhash64("key").alias("key"), "size")
+    large = spark.createDataFrame([(5, 70_000)], "key long, size long")
+    cuts = find_cuts(groups.unionByName(large).checkpoint(), 8)
+    sizes = dict(map(tuple, groups.unionByName(large).collect()))
+    filled = [0] * 8
+    for key, size in sizes.items():
+        filled[sum(key > last for last in cuts.last)] += size
+    ordered, best = [sizes[k] for k in sorted(sizes)], max(filled)
+    assert not cuts.own and len(cuts.last) == 7
+
+    def shards_needed(capacity):
+        needed, room = 1, capacity
+        for size in ordered:
+            if size > room:
+                needed, room = needed + 1, capacity
+            room -= size
+        return needed
+
+    assert shards_needed(best) <= 8 < shards_needed(best - 1)
+
+
 def test_odd_tables(spark):
     docs = spark.createDataFrame([(1, "a"), (1, "a"), (None, "b"), (None, None)], "doc_id long, text string")
     assert place_documents(docs, 8).count() == 4
