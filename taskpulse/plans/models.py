@@ -87,8 +87,8 @@ def build_fct_tasks(spark: SparkSession, source_dir: str, output_root: str | Non
     return spark.read.parquet(path).select(*marts.FCT_TASKS_COLUMNS)
 
 
-#: Rows of a stored file of the clustered task fact, and the fewest files.
-CLUSTERED_FILE_ROWS = 5_000_000
+#: Rows of a stored file of the clustered task fact, which one task sorts, and the fewest files.
+CLUSTERED_FILE_ROWS = 1_000_000
 MIN_CLUSTERED_FILES = 8
 
 
