@@ -120,9 +120,21 @@ def event_summary(events: DataFrame) -> DataFrame:
     event counts per type and the greatest project id (compared as text)."""
     etype = F.col("event_type")
     ts = F.col("event_timestamp")
-    return (
+    # The least and greatest texts need sorted rows.  Gathered by a hash of the id first, each task
+    # sorts a part of bounded size instead of a whole input split, and a hot id's rows are still divided.
+    gathered = (
         events.filter(F.col("task_id").isNotNull())
-        .groupBy("task_id")
+        .select(
+            "task_id",
+            "event_type",
+            F.when(etype.isin("ACQUIRED", "SUBMITTED"), ts).alias("event_timestamp"),
+            "project_id",
+            F.pmod(F.xxhash64("task_id"), F.lit(65_536)).cast("int").alias("_part"),
+        )
+        .hint("rebalance", "_part")
+    )
+    return (
+        gathered.groupBy("task_id")
         .agg(
             F.min(F.when(etype == F.lit("ACQUIRED"), ts)).alias("acquired_at"),
             F.max(F.when(etype == F.lit("SUBMITTED"), ts)).alias("submitted_at"),

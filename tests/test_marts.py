@@ -7,6 +7,7 @@ import os
 import pytest
 
 from taskpulse.operators import quality, sinks
+from taskpulse.operators.marts import event_summary
 from taskpulse.operators.staging import stg_task_events, stg_tasks
 from taskpulse.plans import marts
 from taskpulse.plans.loads import incremental_load
@@ -82,3 +83,13 @@ def test_clustered_files_hold_separate_key_ranges(spark, scratch_dir):
     lows = {r["f"]: r["min(k)"] for r in spark.read.parquet(path).selectExpr("_metadata.file_name AS f", "k").groupBy("f").min("k").collect()}
     assert len(spans) > 1
     assert all(r["max(k)"] - lows[r["f"]] + 1 == r["count(1)"] for r in spans)
+
+
+def test_event_summary_sorts_gathered_parts_not_input_splits(spark):
+    columns = "task_id long, event_type string, event_timestamp string, project_id string"
+    rows = [(1, "ACQUIRED", "09:00", None), (1, "ACQUIRED", "08:00", None), (1, "SUBMITTED", "10:00", None)]
+    rows += [(1, "PROJECT_REGISTRATION", "07:00", "p2"), (2, "RESULTS_RELEASED", "11:00", None), (None, "SUBMITTED", "12:00", None)]
+    summary = event_summary(spark.createDataFrame(rows, columns))
+    plan = summary._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("partial_min") < plan.index("REBALANCE")  # children stand below their parents
+    assert sorted(map(tuple, summary.collect())) == [(1, "08:00", "10:00", 4, 1, 1, 0, "p2"), (2, None, None, 1, 0, 0, 1, None)]
