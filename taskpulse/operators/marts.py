@@ -16,10 +16,9 @@ Plan shapes, chosen for very large inputs with hot keys:
   is broadcast.  Ordinary tasks stay whole and cost one lookup per row.  The
   slice is a pure function of the row, so recomputing a lost partition gives
   the same answer.
-* laying the event fact out by its task's date is one join on (task id,
-  salt): rows of hot ids and NULL ids are salted by a hash of the row and
-  the hot ids' date rows repeated per salt, so a damaged id is spread over
-  all partitions and the event fact is computed once.
+* laying the event fact out by its task's date joins on the slice and task by
+  which the events are already dealt out; a hot task's date is repeated per
+  slice, so a damaged id stays spread and the events are shuffled once.
 * ``dim_workers`` aggregates cycle statistics per worker and joins them back
   to the cycle rows, which lets adaptive execution split a hot worker's rows.
 """
@@ -28,11 +27,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from taskpulse.functions.expressions import flag, minutes_between_text, zero_if_null
-from taskpulse.operators.sizing import broadcast_if_small
+from taskpulse.operators.sizing import broadcast_if_small, hot_keys
 
 FCT_TASKS_COLUMNS = (
     "task_id",
@@ -114,37 +113,43 @@ EVENT_TIEBREAK = ("description", "additional_description")
 # --------------------------------------------------------------------------
 
 
-def event_summary(events: DataFrame) -> DataFrame:
+#: Event types that the summary tells apart; rows carry their place here, as text takes more room in a shuffle.
+_SUMMARY_TYPES = ("ACQUIRED", "SUBMITTED", "PROJECT_REGISTRATION", "RESULTS_RELEASED")
+
+
+def _summarise(rows: DataFrame) -> DataFrame:
+    acquired, submitted, registered, released = [F.col("_type") == i for i in range(len(_SUMMARY_TYPES))]
+    return rows.groupBy("task_id").agg(
+        F.min(F.when(acquired, F.col("event_timestamp"))).alias("acquired_at"),
+        F.max(F.when(submitted, F.col("event_timestamp"))).alias("submitted_at"),
+        F.count(F.lit(1)).alias("total_event_count"),
+        F.count_if(submitted).alias("submit_event_count"),
+        F.count_if(registered).alias("project_reg_count"),
+        F.count_if(released).alias("results_released_count"),
+        F.max("project_id").alias("project_id"),
+    )
+
+
+def event_summary(events: DataFrame, hot_ids: Sequence = ()) -> DataFrame:
     """One row per non-NULL task id of staged events: first acquisition and
     final submission (smallest and largest time text of exact-type rows),
-    event counts per type and the greatest project id (compared as text)."""
+    event counts per type and the greatest project id (compared as text).
+
+    ``hot_ids`` are ids that hold a large share of all events; their rows are
+    reduced where they are read, so that no task gathers them."""
     etype = F.col("event_type")
-    ts = F.col("event_timestamp")
-    # The least and greatest texts need sorted rows.  Gathered by a hash of the id first, each task
-    # sorts a part of bounded size instead of a whole input split, and a hot id's rows are still divided.
-    gathered = (
-        events.filter(F.col("task_id").isNotNull())
-        .select(
-            "task_id",
-            "event_type",
-            F.when(etype.isin("ACQUIRED", "SUBMITTED"), ts).alias("event_timestamp"),
-            "project_id",
-            F.pmod(F.xxhash64("task_id"), F.lit(65_536)).cast("int").alias("_part"),
-        )
-        .hint("rebalance", "_part")
-    )
-    return (
-        gathered.groupBy("task_id")
-        .agg(
-            F.min(F.when(etype == F.lit("ACQUIRED"), ts)).alias("acquired_at"),
-            F.max(F.when(etype == F.lit("SUBMITTED"), ts)).alias("submitted_at"),
-            F.count(F.lit(1)).alias("total_event_count"),
-            F.count_if(etype == F.lit("SUBMITTED")).alias("submit_event_count"),
-            F.count_if(etype == F.lit("PROJECT_REGISTRATION")).alias("project_reg_count"),
-            F.count_if(etype == F.lit("RESULTS_RELEASED")).alias("results_released_count"),
-            F.max("project_id").alias("project_id"),
-        )
+    rows = events.filter(F.col("task_id").isNotNull()).select(
+        "task_id",
+        F.coalesce(*[F.when(etype == name, F.lit(i)) for i, name in enumerate(_SUMMARY_TYPES)]).alias("_type"),
+        F.when(etype.isin("ACQUIRED", "SUBMITTED"), F.col("event_timestamp")).alias("event_timestamp"),
+        "project_id",
     )
+    # The least and greatest texts need sorted rows.  Gathered by id first, each task sorts a part of
+    # bounded size instead of a whole input split, and the summary needs no further shuffle.
+    if not hot_ids:
+        return _summarise(rows.hint("rebalance", "task_id"))
+    hot = F.col("task_id").isin(list(hot_ids))
+    return _summarise(rows.filter(~hot).hint("rebalance", "task_id")).unionByName(_summarise(rows.filter(hot)))
 
 
 def submitted_task_ids(events: DataFrame) -> DataFrame:
@@ -177,13 +182,25 @@ def task_status_flags(joined: DataFrame) -> DataFrame:
     )
 
 
-def fct_tasks(tasks: DataFrame, events: DataFrame) -> DataFrame:
+def fct_tasks(tasks: DataFrame, events: DataFrame, hot_ids: Sequence | None = None) -> DataFrame:
     """Task fact: every staged task row (repeats and NULL ids kept) with the
     lifecycle of its events pivoted in.  Tasks without events keep zero counts
-    and NULL times; events of unknown tasks are dropped."""
+    and NULL times; events of unknown tasks are dropped.
+
+    ``hot_ids`` are the ids that hold a large share of all events; they are
+    found from a bounded sample of ``events`` unless given."""
+    if hot_ids is None:
+        hot_ids = hot_keys(events, "task_id", int(events.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     # Rows without an id match no event; in the join they would all meet in one partition.
-    known = tasks.filter(F.col("task_id").isNotNull()).join(event_summary(events), on="task_id", how="left")
-    joined = known.unionByName(tasks.filter(F.col("task_id").isNull()), allowMissingColumns=True)
+    known = tasks.filter(F.col("task_id").isNotNull())
+    if hot_ids:  # joined apart, as a union of both summaries would have to be shuffled again
+        hot = F.col("task_id").isin(list(hot_ids))
+        ordinary = known.filter(~hot).join(event_summary(events.filter(~hot)), on="task_id", how="left")
+        crowded = F.broadcast(event_summary(events.filter(hot), hot_ids))
+        joined = ordinary.unionByName(known.filter(hot).join(crowded, on="task_id", how="left"))
+    else:
+        joined = known.join(event_summary(events), on="task_id", how="left")
+    joined = joined.unionByName(tasks.filter(F.col("task_id").isNull()), allowMissingColumns=True)
     return task_status_flags(joined).select(*FCT_TASKS_COLUMNS)
 
 
@@ -256,6 +273,16 @@ def hot_task_splits(
     return splits
 
 
+def _hot_tasks(spark: SparkSession, splits: dict) -> DataFrame:
+    """The split points of each hot task and the number of its first slice."""
+    point_type = "struct<event_sequence:int, event_timestamp:string, event_type:string>"
+    rows, base = [], 0
+    for task, points in splits.items():
+        rows.append((task, base, [dict(zip(EVENT_ORDER, p)) for p in points]))
+        base += len(points) + 1
+    return spark.createDataFrame(rows, f"_hot_id bigint, _base int, _points array<{point_type}>")
+
+
 def with_slice(events: DataFrame, splits: dict) -> DataFrame:
     """Add ``_slice``: -1 for events of ordinary tasks (a task stays whole),
     and for a hot task a slice number counted from its split points, with the
@@ -267,13 +294,7 @@ def with_slice(events: DataFrame, splits: dict) -> DataFrame:
     """
     if not splits:
         return events.withColumn("_slice", F.lit(-1))
-    spark = events.sparkSession
-    point_type = "struct<event_sequence:int, event_timestamp:string, event_type:string>"
-    rows, base = [], 0
-    for task, points in splits.items():
-        rows.append((task, base, [dict(zip(EVENT_ORDER, p)) for p in points]))
-        base += len(points) + 1
-    hot = spark.createDataFrame(rows, f"_hot_id bigint, _base int, _points array<{point_type}>")
+    hot = _hot_tasks(events.sparkSession, splits)
     joined = events.join(F.broadcast(hot), events["task_id"].eqNullSafe(hot["_hot_id"]), "left")
     key = F.struct(*[F.col(c) for c in EVENT_ORDER])
     position = F.size(F.filter(F.col("_points"), lambda p: p <= key))
@@ -293,10 +314,14 @@ def previous_event(events: DataFrame, slices: int | None = None, samples_per_sli
     partition count.  ``samples_per_slice`` sets the sample size.  The result
     depends on neither.
     """
-    spark = events.sparkSession
-    n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = slices or int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return _with_previous(events, hot_task_splits(events, n, samples_per_slice)).drop("_slice")
+
+
+def _with_previous(events: DataFrame, splits: dict) -> DataFrame:
+    """``previous_event`` for known ``splits``; keeps ``_slice``."""
     order = EVENT_ORDER + EVENT_TIEBREAK
-    sliced = with_slice(events, hot_task_splits(events, n, samples_per_slice))
+    sliced = with_slice(events, splits)
 
     in_slice = Window.partitionBy("_slice", "task_id").orderBy(*_asc(order))
     local = (
@@ -333,15 +358,16 @@ def previous_event(events: DataFrame, slices: int | None = None, samples_per_sli
             "prev_event_timestamp",
             F.when(continues, F.col("_carry.event_timestamp")).otherwise(F.col("prev_event_timestamp")),
         )
-        .drop("_slice", "_slice_head", "_carry")
+        .drop("_slice_head", "_carry")
     )
 
 
-def _event_fact_columns(with_prev: DataFrame) -> DataFrame:
+def _event_fact_columns(with_prev: DataFrame, *more: str) -> DataFrame:
     return with_prev.select(
         *[c for c in FCT_TASK_EVENTS_COLUMNS[:9]],
         minutes_between_text("prev_event_timestamp", "event_timestamp").alias("minutes_since_prev_event"),
         F.col("prev_event_type").isNull().alias("is_first_event"),
+        *more,
     )
 
 

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from taskpulse.functions.expressions import flag, is_datetime_text, is_time_text
 from taskpulse.operators.sizing import hot_keys
 
+#: Missing parent values that are broadcast to find their rows; for more, the rows are shuffled.
+BROADCAST_VALUES = 1_000_000
+
 
 def check_first_event(task_event_raw: DataFrame) -> DataFrame:
     """Whether every event at position 0 is an exact ``ACQUIRED``; a NULL or
@@ -96,9 +99,15 @@ def check_relationship(
     keep: Sequence[str],
     hot_values: Sequence | None = None,
 ) -> DataFrame:
-    """Child rows whose non-NULL ``col`` matches no parent ``field``;
-    ``hot_values`` are decided without a shuffle (see ``rows_without_parent``)."""
+    """Child rows whose non-NULL ``col`` matches no parent ``field``.
+
+    Few missing values are looked up first and broadcast, so that the child
+    rows stay where they are; else ``hot_values`` are decided without a
+    shuffle (see ``rows_without_parent``)."""
     keys = parent.select(F.col(field).alias(col)).filter(F.col(col).isNotNull()).distinct()
+    missing = child.select(col).filter(F.col(col).isNotNull()).distinct().join(keys, on=col, how="left_anti")
+    if missing.limit(BROADCAST_VALUES + 1).count() <= BROADCAST_VALUES:
+        return child.join(F.broadcast(missing), on=col, how="left_semi").select(*keep)
     return rows_without_parent(child, col, keys, hot_values).select(*keep)
 
 

@@ -51,10 +51,12 @@ def store_fact(fact: DataFrame, target_root: str) -> str:
 
 
 def fact_of(tasks: DataFrame, events: DataFrame) -> DataFrame:
-    """The task fact of a few tasks: events are cut to their ids before they
-    are summarised."""
-    ids = broadcast_if_small(tasks.select("task_id").filter("task_id is not null").distinct(), BROADCAST_IDS)
-    return marts.fct_tasks(tasks, events.join(ids, "task_id", "left_semi"))
+    """The task fact of some tasks.  If they are few, events are cut to their
+    ids before they are summarised; if not, that would only shuffle them twice."""
+    ids = tasks.select("task_id").filter("task_id is not null").distinct()
+    if ids.limit(BROADCAST_IDS + 1).count() <= BROADCAST_IDS:
+        events = events.join(F.broadcast(ids), "task_id", "left_semi")
+    return marts.fct_tasks(tasks, events)
 
 
 def newest_insert_time(spark: SparkSession, target_root: str) -> dt.datetime | None:

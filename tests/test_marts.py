@@ -93,3 +93,20 @@ def test_event_summary_sorts_gathered_parts_not_input_splits(spark):
     plan = summary._jdf.queryExecution().executedPlan().toString()
     assert plan.rindex("partial_min") < plan.index("REBALANCE")  # children stand below their parents
     assert sorted(map(tuple, summary.collect())) == [(1, "08:00", "10:00", 4, 1, 1, 0, "p2"), (2, None, None, 1, 0, 0, 1, None)]
+
+
+def test_event_summary_shuffles_events_once(spark):
+    columns = "task_id long, event_type string, event_timestamp string, project_id string"
+    # made-up events: task 1 holds most of them
+    rows = [(1, "ACQUIRED", f"08:{i:02}", None) for i in range(50)] + [(2, "SUBMITTED", "10:00", None), (None, "SUBMITTED", "12:00", None)]
+    events = spark.createDataFrame(rows, columns)
+    assert event_summary(events)._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    plain = sorted(map(tuple, event_summary(events).collect()))
+    assert plain == sorted(map(tuple, event_summary(events, [1]).collect())) and len(plain) == 2
+
+
+def test_rows_without_parent_stay_where_they_are(spark):
+    child = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d")], "k long, v string")
+    orphans = quality.check_relationship(child, "k", spark.createDataFrame([(2,)], "id long"), "id", ["k", "v"])
+    assert sorted(map(tuple, orphans.collect())) == [(1, "a"), (1, "b")]
+    assert "BroadcastHashJoin" in orphans._jdf.queryExecution().executedPlan().toString()
