@@ -13,6 +13,10 @@ written by two queries at once.  For each micro-batch:
    rows, so the stored events of a damaged id are never re-read;
 3. the rebuilt rows, and nothing else, are written to a folder of the batch.
 
+A large batch that holds a good part of all stored rows touches most tasks; it
+builds the whole fact anew from the raw rows, as a new base (see below), which
+costs less than to pick and later merge the touched ones.
+
 So a batch writes in proportion to the rows it touches.  Readers merge: of each
 task id, the rows that the newest batch wrote count.  Every so many batches the
 merged rows are stored as a new base, which readers start from.  A batch that is
@@ -39,6 +43,7 @@ from pyspark.sql.streaming import StreamingQuery
 from taskpulse.operators.marts import FCT_TASKS_COLUMNS, fct_tasks
 from taskpulse.operators.sinks import file_system
 from taskpulse.operators.staging import stg_task_events, stg_tasks
+from taskpulse.plans.loads import fact_of
 from taskpulse.sources.schemas import TASK_BASE, TASK_EVENT_RAW
 from taskpulse.streaming.store import bucket_of, path_exists, stored_raw_schema, write_buckets
 
@@ -73,12 +78,15 @@ class StreamLayout:
 
 class FactStreamWriter:
     """The ``foreachBatch`` function that folds one micro-batch into the task
-    fact, and stores a new base after every ``merge_every`` batches."""
+    fact, and stores a new base after every ``merge_every`` batches.  A batch of
+    more than ``rebuild_rows`` rows and a tenth of all stored ones builds the
+    whole fact anew."""
 
-    def __init__(self, layout: StreamLayout, buckets: int, merge_every: int = 50):
+    def __init__(self, layout: StreamLayout, buckets: int, merge_every: int = 50, rebuild_rows: int = 1_000_000):
         self.layout = layout
         self.buckets = buckets
         self.merge_every = merge_every
+        self.rebuild_rows = rebuild_rows
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -103,6 +111,12 @@ class FactStreamWriter:
         this_tasks = raw_tasks.filter(F.col("batch_id") == tag)
         this_events = raw_events.filter(F.col("batch_id") == tag)
 
+        arrived = this_tasks.count() + this_events.count()
+        if arrived > self.rebuild_rows and arrived * 10 > raw_tasks.count() + raw_events.count():
+            whole = fct_tasks(stg_tasks(raw_tasks), stg_task_events(raw_events))
+            whole.write.mode("overwrite").parquet(f"{lay.bases}/through={batch_id}")
+            return
+
         touched = (
             this_tasks.select("id", "bucket")
             .unionByName(this_events.select("id", "bucket"))
@@ -111,14 +125,12 @@ class FactStreamWriter:
         )
         buckets = [r["bucket"] for r in touched.select("bucket").distinct().collect()]
 
-        # Only ids with a stored task row can have fact rows; an id whose
-        # events match no task (however many it carries) is not re-read.
+        # Events of an id without a stored task row (however many it carries) add no rows.
         keyed_tasks = raw_tasks.filter(F.col("bucket").isin(buckets)).join(touched.select("id"), on="id", how="left_semi")
-        ids = keyed_tasks.filter(F.col("id").isNotNull()).select("id").distinct()
-        keyed_events = raw_events.filter(F.col("bucket").isin(buckets)).join(ids, on="id", how="left_semi")
-        rebuilt = fct_tasks(stg_tasks(keyed_tasks), stg_task_events(keyed_events))
+        keyed_events = raw_events.filter(F.col("bucket").isin(buckets))
+        rebuilt = fact_of(stg_tasks(keyed_tasks), stg_task_events(keyed_events))
         no_events = spark.createDataFrame([], TASK_EVENT_RAW)
-        null_rows = fct_tasks(stg_tasks(this_tasks.filter(F.col("id").isNull())), stg_task_events(no_events))
+        null_rows = fct_tasks(stg_tasks(this_tasks.filter(F.col("id").isNull())), stg_task_events(no_events), [])
         rebuilt.unionByName(null_rows).write.mode("overwrite").parquet(f"{lay.changes}/batch={batch_id}")
         if (batch_id + 1) % self.merge_every == 0:
             merge_changes(spark, lay.root)
@@ -136,8 +148,8 @@ def merge_changes(spark: SparkSession, store_root: str) -> None:
     """Store the current task fact as a new base, so that readers merge less,
     unless there is one for the newest batch."""
     layout = StreamLayout(store_root.rstrip("/"))
-    newest = max(_complete(spark, layout.changes), default=None)
-    if newest is not None and newest not in _complete(spark, layout.bases):
+    newest = max(_complete(spark, layout.changes), default=-1)
+    if newest > max(_complete(spark, layout.bases), default=-1):
         read_stream_target(spark, store_root).write.mode("overwrite").parquet(f"{layout.bases}/through={newest}")
 
 
@@ -200,6 +212,8 @@ def read_stream_target(spark: SparkSession, store_root: str) -> DataFrame:
         changes = {through: bases[through], **{n: path for n, path in changes.items() if n > through}}
     if not changes:
         raise FileNotFoundError(f"the stream has stored nothing under {store_root}")
+    if len(changes) == 1:
+        return spark.read.parquet(*changes.values()).select(*FCT_TASKS_COLUMNS)
     parts = [spark.read.parquet(path).withColumn("_batch", F.lit(n)) for n, path in changes.items()]
     rows = reduce(DataFrame.unionByName, parts)
     newest = F.max("_batch").over(Window.partitionBy("task_id"))

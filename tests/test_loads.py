@@ -219,6 +219,20 @@ def test_task_stream_batches_write_what_they_touch_and_can_be_retried(spark, scr
     assert read_stream_target(spark, layout.root).count() == 9
 
 
+def test_task_stream_builds_the_fact_anew_for_large_batches(spark, scratch_dir):
+    layout = StreamLayout(os.path.join(scratch_dir, "store"))
+    large, small = FactStreamWriter(layout, buckets=2, rebuild_rows=0), FactStreamWriter(layout, buckets=2)
+    waves = [(large, TASKS[:3], EVENTS[::2]), (small, TASKS[3:4], []), (large, TASKS[4:], EVENTS[1::2]), (small, [TASKS[0]], [])]
+    tasks, events = [], []
+    for number, (writer, *wave) in enumerate(waves):
+        tasks, events = tasks + list(wave[0]), events + list(wave[1])
+        for _ in range(2):  # each batch is retried after it was applied
+            writer(_micro_batch(spark, *wave), number)
+        assert as_multiset(read_stream_target(spark, layout.root).collect()) == as_multiset(_fact(spark, tasks, events).collect())
+    assert sorted(os.listdir(layout.bases)) == ["through=0", "through=2"]
+    assert sorted(n for n in os.listdir(layout.changes)) == ["batch=1", "batch=3"]
+
+
 def test_tasks_without_id_stay_out_of_the_join(spark):
     rows = [(None, *t[1:]) for t in TASKS] * 3 + list(TASKS)
     fact = marts.fct_tasks(staging.stg_tasks(tasks_df(spark, rows)), staging.stg_task_events(events_df(spark, EVENTS)))
