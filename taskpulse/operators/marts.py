@@ -501,6 +501,27 @@ def with_task_date(
     return dated.select(*FCT_TASK_EVENTS_COLUMNS, "task_date")
 
 
+def dated_task_events(events: DataFrame, tasks: DataFrame, slices: int | None = None) -> DataFrame:
+    """``fct_task_events`` with the earliest ``task_date`` of each event's
+    task; events of unknown tasks get NULL.
+
+    The dates are dealt out like the events (by slice and task, a hot task's
+    date once per slice), so the events are shuffled once for both."""
+    n = slices or int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    splits = hot_task_splits(events, n)
+    dates = tasks.filter(F.col("task_id").isNotNull()).select("task_id", "task_date")
+    if splits:
+        hot = _hot_tasks(events.sparkSession, splits)
+        own = F.sequence(F.col("_base"), F.col("_base") + F.size("_points"))
+        dates = dates.join(F.broadcast(hot), dates["task_id"] == hot["_hot_id"], "left").select(
+            "task_id", "task_date", F.explode(F.when(F.col("_base").isNull(), F.array(F.lit(-1))).otherwise(own)).alias("_slice")
+        )
+    else:
+        dates = dates.withColumn("_slice", F.lit(-1))
+    dates = dates.groupBy("_slice", "task_id").agg(F.min("task_date").alias("task_date"))
+    return _event_fact_columns(_with_previous(events, splits).join(dates, ["_slice", "task_id"], "left"), "task_date")
+
+
 # --------------------------------------------------------------------------
 # Worker dimension
 # --------------------------------------------------------------------------

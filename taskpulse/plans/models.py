@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from taskpulse.operators import marts, sinks, sizing, staging, workforce
+from taskpulse.operators import marts, sinks, staging, workforce
 from taskpulse.session import default_output_root
 from taskpulse.sources.readers import read_source
 
@@ -106,12 +106,8 @@ def cluster_fct_tasks(spark: SparkSession, source_dir: str, output_root: str | N
 def build_fct_task_events(spark: SparkSession, source_dir: str, output_root: str | None = None) -> DataFrame:
     """Build and store the event fact, laid out by the earliest task_date of
     each event's task (events of unknown tasks under a NULL date)."""
-    staged = staged_task_events(spark, source_dir)
-    slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    hot = sizing.hot_keys(staged, "task_id", slices)
-    dated = marts.with_task_date(marts.fct_task_events(staged), staged_tasks(spark, source_dir), hot)
     path = sinks.write_version(
-        dated,
+        marts.dated_task_events(staged_task_events(spark, source_dir), staged_tasks(spark, source_dir)),
         _root(spark, output_root, "fct_task_events"),
         partition_by=("task_date",),
         cluster_by=("task_id", "event_sequence"),

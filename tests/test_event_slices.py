@@ -140,3 +140,22 @@ def test_in_order_arrivals_relink_only_the_tail(spark):
     assert [(r.prev_event_type, r.prev_event_timestamp, r.minutes_since_prev_event, r.is_first_event) for r in got] == [
         ("SUBMITTED", "10:24:00", 1.0, False)
     ]
+
+
+@pytest.mark.parametrize("slices", [1, 40])
+def test_dates_are_dealt_out_like_the_events(spark, slices):
+    events = staging.stg_task_events(spark.createDataFrame(_events(5), TASK_EVENT_RAW))
+    # made-up tasks: the hot id 7 twice with different days, and a NULL id
+    rows = [(7, "2025-06-02"), (7, "2025-06-01"), (1, "2025-06-03"), (None, "2025-06-04")]
+    tasks = spark.createDataFrame(rows, "task_id bigint, task_date string").withColumn("task_date", F.to_date("task_date"))
+    got = marts.dated_task_events(events, tasks, slices)
+    assert as_multiset(got.collect()) == as_multiset(marts.with_task_date(marts.fct_task_events(events), tasks, [7], 5).collect())
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        plan = marts.dated_task_events(events, tasks, slices)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(setting, before)
+    joined = plan[plan.index("SortMergeJoin") :]
+    assert joined.index("Window") < joined.index("Exchange hashpartitioning")  # no shuffle between the two
