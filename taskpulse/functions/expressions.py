@@ -78,7 +78,7 @@ def is_datetime_text(text: Column | str) -> Column:
     date and time; false otherwise, also on NULL."""
     t = _col(text)
     shaped = t.rlike(_DATETIME_TEXT)
-    real_date = F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd").isNotNull()
+    real_date = F.substring(t, 1, 10).try_cast("date").isNotNull()
     return flag(shaped & real_date & _clock_ok(t, 12))
 
 
@@ -106,7 +106,7 @@ def text_minute_index(text: Column | str) -> Column:
     """
     t = _col(text)
     full = (
-        F.unix_date(F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd")).cast("bigint") * MINUTES_PER_DAY
+        F.unix_date(F.substring(t, 1, 10).try_cast("date")).cast("bigint") * MINUTES_PER_DAY
         + F.substring(t, 12, 2).try_cast("bigint") * 60
         + F.substring(t, 15, 2).try_cast("bigint")
     )

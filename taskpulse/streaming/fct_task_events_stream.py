@@ -7,13 +7,15 @@ feeds one ``foreachBatch``.  For each micro-batch:
    with the batch id (overwriting that batch's folders, so a retried batch
    stores them once); the raw store keeps every arrival, so the fact can be
    rebuilt from it;
-2. the stored fact rows of the touched buckets are read and the new events
+2. if the batch touches many tasks, the touched buckets are built anew from the
+   raw store and written straight to the target, which can be repeated at will;
+   if few, the stored fact rows of the touched buckets are read and the new events
    are added with ``add_events_to_fact``: per touched task only the rows at
    or after its earliest new event are re-linked, with the last earlier row
    as their predecessor, so a late event inserted mid-task relinks its
    successor while a task's older history is not recomputed (NULL ids form
    one task, as in the fact);
-3. the target keeps the same bucket layout; the new content of the touched
+3. the target keeps the same bucket layout; added content of the touched
    buckets is staged and then swapped in by dynamic partition overwrite, so
    untouched buckets are never rewritten; a marker then records the batch as
    applied and the batch removes its staged copy (markers older than the
@@ -76,11 +78,13 @@ class EventStreamLayout:
 
 class EventFactStreamWriter:
     """The ``foreachBatch`` function that folds one micro-batch of raw events
-    into the bucketed event fact."""
+    into the bucketed event fact.  Batches that touch more than ``relink_tasks``
+    tasks build the touched buckets anew."""
 
-    def __init__(self, layout: EventStreamLayout, buckets: int):
+    def __init__(self, layout: EventStreamLayout, buckets: int, relink_tasks: int = 100_000):
         self.layout = layout
         self.buckets = buckets
+        self.relink_tasks = relink_tasks
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -111,7 +115,8 @@ class EventFactStreamWriter:
 
     def _stage(self, batch: DataFrame, batch_id: int, staged: str) -> bool:
         """Store the batch's raw rows and write the new content of the
-        touched target buckets to ``staged``; False when the batch is empty."""
+        touched target buckets to ``staged``; False when nothing is left to swap
+        in, as the batch is empty or its buckets were built anew."""
         spark = batch.sparkSession
         lay = self.layout
         tag = F.lit(batch_id).cast("bigint")
@@ -128,6 +133,10 @@ class EventFactStreamWriter:
             return False
 
         new_events = stg_task_events(arrived.drop("bucket", "batch_id"))
+        if new_events.select("task_id").distinct().limit(self.relink_tasks + 1).count() > self.relink_tasks:
+            events = stg_task_events(raw.filter(F.col("bucket").isin(buckets)))
+            write_buckets(self._with_bucket(fct_task_events(events)), lay.target, ["bucket"])
+            return False
         if path_exists(spark, lay.target):
             old = spark.read.parquet(lay.target).filter(F.col("bucket").isin(buckets))
             kept, to_link = split_for_new_events(old, new_events)
@@ -137,12 +146,13 @@ class EventFactStreamWriter:
             content = kept.unionByName(linked)
         else:
             content = fct_task_events(new_events)
-        content.select(
-            *FCT_TASK_EVENTS_COLUMNS, bucket_of(F.col("task_id"), self.buckets).alias("bucket")
-        ).write.mode("overwrite").parquet(f"{staged}/content")
+        self._with_bucket(content).write.mode("overwrite").parquet(f"{staged}/content")
         make_marker(spark, f"{staged}/complete")
         return True
 
+    def _with_bucket(self, fact: DataFrame) -> DataFrame:
+        return fact.select(*FCT_TASK_EVENTS_COLUMNS, bucket_of(F.col("task_id"), self.buckets).alias("bucket"))
+
 
 def start_fct_task_events_stream(
     spark: SparkSession,

@@ -189,6 +189,19 @@ def test_event_stream_batch_retries_add_events_once(spark, scratch_dir):
     assert sorted(os.listdir(layout.applied)) == ["batch=2", "batch=3"]
 
 
+def test_event_stream_builds_buckets_anew_when_many_tasks_are_touched(spark, scratch_dir):
+    layout = EventStreamLayout(os.path.join(scratch_dir, "store"))
+    writer = EventFactStreamWriter(layout, buckets=4, relink_tasks=0)
+    null_event = (None, 0, "ACQUIRED", "08:00:00", None, None)  # made-up event without a task id
+    for number, wave in enumerate([EVENTS[::2], [*EVENTS[1::2], null_event]]):
+        writer(events_df(spark, wave), number)
+        os.rmdir(f"{layout.applied}/batch={number}")  # stopped before the batch was marked, so it runs again
+        writer(events_df(spark, wave), number)
+    expected = marts.fct_task_events(staging.stg_task_events(events_df(spark, [*EVENTS, null_event])))
+    assert as_multiset(read_event_stream_target(spark, layout.root).collect()) == as_multiset(expected.collect())
+    assert not os.path.exists(layout.staging)
+
+
 def test_timestamps_of_fixture_are_naive():
     assert TASKS[0][3] == "2025-12-01 10:00:00" and dt.datetime.fromisoformat(TASKS[0][3]).tzinfo is None
 
