@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from taskpulse.functions.expressions import flag, minutes_between_text, zero_if_null
-from taskpulse.operators.sizing import broadcast_if_small, hot_keys
+from taskpulse.operators.sizing import broadcast_if_small, hot_keys, sort_partitions
 
 FCT_TASKS_COLUMNS = (
     "task_id",
@@ -130,13 +130,14 @@ def _summarise(rows: DataFrame) -> DataFrame:
     )
 
 
-def event_summary(events: DataFrame, hot_ids: Sequence = ()) -> DataFrame:
+def event_summary(events: DataFrame, hot_ids: Sequence = (), partitions: int | None = None) -> DataFrame:
     """One row per non-NULL task id of staged events: first acquisition and
     final submission (smallest and largest time text of exact-type rows),
     event counts per type and the greatest project id (compared as text).
 
     ``hot_ids`` are ids that hold a large share of all events; their rows are
-    reduced where they are read, so that no task gathers them."""
+    reduced where they are read, so that no task gathers them.  The others are
+    dealt to ``partitions`` (see ``sort_partitions``), or as Spark chooses."""
     etype = F.col("event_type")
     rows = events.filter(F.col("task_id").isNotNull()).select(
         "task_id",
@@ -146,10 +147,10 @@ def event_summary(events: DataFrame, hot_ids: Sequence = ()) -> DataFrame:
     )
     # The least and greatest texts need sorted rows.  Gathered by id first, each task sorts a part of
     # bounded size instead of a whole input split, and the summary needs no further shuffle.
-    if not hot_ids:
-        return _summarise(rows.hint("rebalance", "task_id"))
-    hot = F.col("task_id").isin(list(hot_ids))
-    return _summarise(rows.filter(~hot).hint("rebalance", "task_id")).unionByName(_summarise(rows.filter(hot)))
+    hot = F.col("task_id").isin(list(hot_ids)) if hot_ids else F.lit(False)
+    ordinary = rows.filter(~hot)
+    summary = _summarise(ordinary.repartition(partitions, "task_id") if partitions else ordinary.hint("rebalance", "task_id"))
+    return summary.unionByName(_summarise(rows.filter(hot))) if hot_ids else summary
 
 
 def submitted_task_ids(events: DataFrame) -> DataFrame:
@@ -189,17 +190,19 @@ def fct_tasks(tasks: DataFrame, events: DataFrame, hot_ids: Sequence | None = No
 
     ``hot_ids`` are the ids that hold a large share of all events; they are
     found from a bounded sample of ``events`` unless given."""
+    spark, n_events = events.sparkSession, events.count()
     if hot_ids is None:
-        hot_ids = hot_keys(events, "task_id", int(events.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        hot_ids = hot_keys(events, "task_id", int(spark.conf.get("spark.sql.shuffle.partitions")), total=n_events)
+    partitions = sort_partitions(spark, n_events + tasks.count())
     # Rows without an id match no event; in the join they would all meet in one partition.
     known = tasks.filter(F.col("task_id").isNotNull())
     if hot_ids:  # joined apart, as a union of both summaries would have to be shuffled again
         hot = F.col("task_id").isin(list(hot_ids))
-        ordinary = known.filter(~hot).join(event_summary(events.filter(~hot)), on="task_id", how="left")
+        ordinary = known.filter(~hot).join(event_summary(events.filter(~hot), partitions=partitions), on="task_id", how="left")
         crowded = F.broadcast(event_summary(events.filter(hot), hot_ids))
         joined = ordinary.unionByName(known.filter(hot).join(crowded, on="task_id", how="left"))
     else:
-        joined = known.join(event_summary(events), on="task_id", how="left")
+        joined = known.join(event_summary(events, partitions=partitions), on="task_id", how="left")
     joined = joined.unionByName(tasks.filter(F.col("task_id").isNull()), allowMissingColumns=True)
     return task_status_flags(joined).select(*FCT_TASKS_COLUMNS)
 

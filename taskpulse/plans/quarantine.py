@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from taskpulse.functions.expressions import flag, minutes_between_text
 from taskpulse.operators import marts, sinks, staging
-from taskpulse.operators.sizing import broadcast_if_small, hot_keys
+from taskpulse.operators.sizing import broadcast_if_small, hot_keys, sort_partitions
 from taskpulse.plans.marts import run_quality_suite
 from taskpulse.session import default_output_root
 from taskpulse.sources.readers import read_source
@@ -54,7 +54,8 @@ def judge_tasks(tasks: DataFrame, events: DataFrame, kept_workers: DataFrame, ho
     unknown = tasks.select("user_id").filter("user_id is not null").distinct()
     unknown = unknown.join(kept_workers.select(F.col("id").alias("user_id")), "user_id", "left_anti").checkpoint()
     timed = staging.stg_task_events(events.filter(F.col("type").isin("ACQUIRED", "SUBMITTED")))
-    backwards = marts.event_summary(timed, hot_ids).filter(minutes_between_text("acquired_at", "submitted_at") < 0)
+    summary = marts.event_summary(timed, hot_ids, sort_partitions(timed.sparkSession, timed.count()))
+    backwards = summary.filter(minutes_between_text("acquired_at", "submitted_at") < 0)
     backwards = backwards.select(F.col("task_id").alias("id")).checkpoint()
     judged = tasks.join(broadcast_if_small(unknown.withColumn("_unknown", F.lit(True)), BROADCAST_IDS), "user_id", "left")
     judged = judged.join(broadcast_if_small(backwards.withColumn("_backwards", F.lit(True)), BROADCAST_IDS), "id", "left")

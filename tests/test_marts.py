@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from taskpulse.operators import quality, sinks
+from taskpulse.operators import marts as operators
+from taskpulse.operators import quality, sinks, sizing
 from taskpulse.operators.marts import event_summary
 from taskpulse.operators.staging import stg_task_events, stg_tasks
 from taskpulse.plans import marts
@@ -105,6 +107,17 @@ def test_event_summary_shuffles_events_once(spark):
     assert plain == sorted(map(tuple, event_summary(events, [1]).collect())) and len(plain) == 2
 
 
+def test_more_rows_mean_more_tasks_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(operators, "sort_partitions", lambda session, rows: sizing.sort_partitions(session, rows, sorted_rows=300))
+    tasks = tasks_df(spark, [(i, 1, 1, "2025-12-01 10:00:00", 1, 1, 1.0, None) for i in range(3000)])
+    events = stg_task_events(events_df(spark, [(i, 0, "ACQUIRED", "2025-12-01 10:00:00", None, None) for i in range(3000)]))
+    plan = operators.fct_tasks(stg_tasks(tasks), events)._jdf.queryExecution().executedPlan().toString()
+    assert ", 20), REPARTITION_BY_NUM" in plan  # 6000 rows in all
+    parts = event_summary(events, partitions=20).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in parts) == 3000 and max(r["count"] for r in parts) < 300
+    assert sizing.sort_partitions(spark, 300, 300) is None
+
+
 def test_rows_without_parent_stay_where_they_are(spark):
     child = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d")], "k long, v string")
     orphans = quality.check_relationship(child, "k", spark.createDataFrame([(2,)], "id long"), "id", ["k", "v"])
