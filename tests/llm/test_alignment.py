@@ -85,6 +85,22 @@ def test_a_full_memo_changes_nothing(vocabularies, monkeypatch):
     assert Aligner(*vocabularies).align(text) == first
 
 
+def test_known_words_are_not_encoded_again(vocabularies, monkeypatch):
+    aligner = Aligner(*vocabularies)
+    aligner.align("new words are encoded once")
+    expected = Aligner(*vocabularies).align("once words are new")
+    encoded = []
+    monkeypatch.setattr(PieceTokens, "encode", lambda self, text: encoded.append(text))
+    assert aligner.align("once words are new") == expected and not encoded
+
+
+def test_words_give_what_the_whole_text_gives(vocabularies, monkeypatch):
+    texts = [*TEXTS[:8], "a  b \n c", " x ", "it 's\x1c y", "é ́ x"]
+    by_word = list(map(Aligner(*vocabularies).align, texts))
+    monkeypatch.setattr(vocabularies[1], "by_word", False)
+    assert list(map(Aligner(*vocabularies).align, texts)) == by_word
+
+
 def test_groups_long_texts_and_empty_table(spark):
     docs = spark.createDataFrame([(None, TEXTS[-1]), (None, "word")], "doc_id long, text string")
     long, short = aligned_texts(docs).orderBy("n_a", ascending=False).collect()
